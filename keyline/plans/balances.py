@@ -36,13 +36,15 @@ def epoch() -> F.Column:
     return F.timestamp_millis(F.lit(0))
 
 
-def transaction_records(log: DataFrame) -> DataFrame:
+def transaction_records(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct transaction records, decoded and parsed.
 
     Columns: partition, offset, timestamp, key, value, reason (null when
-    accepted), name, amount, time.
+    accepted), name, amount, time. ``dedupe=False`` leaves replayed copies to
+    the caller (a keyed streaming state that skips positions already applied).
     """
-    recs = decoded(distinct_records(log.select("key", "value", "partition", "offset", "timestamp")))
+    recs = log.select("key", "value", "partition", "offset", "timestamp")
+    recs = decoded(distinct_records(recs) if dedupe else recs)
     parsed = recs.withColumn("_p", parse_transaction(F.col("key"), F.col("value")))
     return parsed.select(
         "partition", "offset", "timestamp", "key", "value",

@@ -23,9 +23,10 @@ from keyline.sources.sinks import write_table
 VOTES = "vote_log"
 
 
-def vote_records(log: DataFrame, colours=ACCEPTED_COLOURS) -> DataFrame:
+def vote_records(log: DataFrame, colours=ACCEPTED_COLOURS, dedupe: bool = True) -> DataFrame:
     """Distinct vote records with ``reason`` (null when accepted), person and colour."""
-    recs = distinct_records(log.select("value", "partition", "offset", "timestamp"))
+    recs = log.select("value", "partition", "offset", "timestamp")
+    recs = distinct_records(recs) if dedupe else recs
     text = utf8_text("value")
     return recs.select(
         "partition",

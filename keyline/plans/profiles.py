@@ -21,9 +21,10 @@ from keyline.sources.sinks import write_records, write_table
 PROFILES = "profile_log"
 
 
-def profile_records(log: DataFrame) -> DataFrame:
+def profile_records(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct records with a key, decoded: partition, offset, timestamp, key, value."""
-    recs = distinct_records(log.select("key", "value", "partition", "offset", "timestamp"))
+    recs = log.select("key", "value", "partition", "offset", "timestamp")
+    recs = distinct_records(recs) if dedupe else recs
     return decoded(recs.where(F.col("key").isNotNull()))
 
 

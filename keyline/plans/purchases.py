@@ -31,9 +31,10 @@ from keyline.sources.sinks import write_table
 PURCHASES = "purchase_log"
 
 
-def purchase_records(log: DataFrame) -> DataFrame:
+def purchase_records(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct purchases with key and value: partition, offset, timestamp, key, value."""
-    recs = decoded(distinct_records(log.select("key", "value", "partition", "offset", "timestamp")))
+    recs = log.select("key", "value", "partition", "offset", "timestamp")
+    recs = decoded(distinct_records(recs) if dedupe else recs)
     return recs.where(F.col("key").isNotNull() & F.col("value").isNotNull())
 
 
