@@ -401,3 +401,23 @@ GROUP BY key, value HAVING count(*) > 1"""
 DEDUPLICATE_LOG_ARCHIVE_SQL = f"""
 SELECT key, value, topic, partition, "offset", {utc('timestamp')} AS timestamp, timestamp_type
 FROM {distinct('txn_log')}"""
+
+BALANCE_AS_OF_SQL = BANK_BALANCE_SQL.replace(
+    "FROM acc GROUP BY key", "FROM acc WHERE timestamp < TIMESTAMP '2024-03-15 00:00:00' GROUP BY key"
+)
+
+
+def _instant_sql(col: str) -> str:
+    ms = f"(epoch_ms({col}) % 1000)"
+    return (f"strftime({col}, '%Y-%m-%dT%H:%M:%S') || CASE WHEN {ms} = 0 THEN '' "
+            f"ELSE '.' || lpad({ms}::VARCHAR, 3, '0') END || 'Z'")
+
+
+ENCODE_BALANCES_SQL = f"""
+SELECT key, '{{"count":' || count || ',"balance":' || balance || ',"time":"' || {_instant_sql('time')} || '"}}' AS value
+FROM ({BANK_BALANCE_SQL})"""
+
+PUBLISH_TRANSACTIONS_SQL = _TXN_SQL + f"""
+SELECT partition, "offset", key,
+       '{{"name":' || to_json(key) || ',"amount":' || amount || ',"time":"' || {_instant_sql('time')} || '"}}' AS value
+FROM acc"""

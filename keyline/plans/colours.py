@@ -227,3 +227,8 @@ SELECT person, count(*)::BIGINT AS votes,
 FROM prev GROUP BY person"""
 
 FAVOURITE_COLOUR_CHOICES_SQL = PARSE_VOTES_SQL
+
+COLOUR_COUNTS_AS_OF_SQL = _VOTES_SQL.replace(
+    "FROM {distinct}".format(distinct=distinct("vote_log")),
+    "FROM {distinct} WHERE timestamp < TIMESTAMP '2024-03-15 00:00:00'".format(distinct=distinct("vote_log")),
+) + "SELECT colour, sum(delta)::BIGINT AS count FROM changes GROUP BY colour"

@@ -19,6 +19,9 @@ ORACLES = [
     ("bank_balance_resume", balances.BANK_BALANCE_RESUME_SQL),
     ("resent_transactions", balances.RESENT_TRANSACTIONS_SQL),
     ("deduplicate_log_archive", balances.DEDUPLICATE_LOG_ARCHIVE_SQL),
+    ("balance_as_of", balances.BALANCE_AS_OF_SQL),
+    ("encode_balances", balances.ENCODE_BALANCES_SQL),
+    ("publish_transactions", balances.PUBLISH_TRANSACTIONS_SQL),
 ]
 
 

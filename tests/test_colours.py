@@ -13,6 +13,7 @@ ORACLES = [
     ("favourite_colour_history", colours.FAVOURITE_COLOUR_HISTORY_SQL),
     ("colour_flips", colours.COLOUR_FLIPS_SQL),
     ("favourite_colour_choices", colours.FAVOURITE_COLOUR_CHOICES_SQL),
+    ("colour_counts_as_of", colours.COLOUR_COUNTS_AS_OF_SQL),
 ]
 
 
