@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyline.operators.ordered import DEFAULT_OFFSET_BUCKET, neighbour, offset_bucket, running
 from keyline.plans.sqltext import utc, utf8
-from keyline.sources.logs import read_table_log, utf8_text
+from keyline.sources.logs import distinct_records, read_table_log, utf8_text
 
 # The topic archives a folder of logs holds.
 ALL_LOGS = ("txn_log", "line_log", "vote_log", "profile_log", "purchase_log", "balance_log")
@@ -31,7 +31,7 @@ def union_logs(spark: SparkSession, tables_dir: str, names=ALL_LOGS) -> DataFram
 
 
 def distinct_topic_records(logs: DataFrame) -> DataFrame:
-    return logs.dropDuplicates(TOPIC_ID)
+    return distinct_records(logs, TOPIC_ID)
 
 
 def disorder(recs: DataFrame, bucket: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
