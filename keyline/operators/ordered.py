@@ -38,6 +38,13 @@ def offset_bucket(offset: Column | str = "offset", width: int = DEFAULT_OFFSET_B
     return F.floor(c / F.lit(width)).cast("bigint")
 
 
+def _sliced(df: DataFrame, bucket: Column) -> DataFrame:
+    """Add the slice column. Rows without an order position (null bucket) have no
+    place in the scan; filtering them here, once, keeps the two uses of ``df``
+    identical so Spark computes and shuffles the input only once (exchange reuse)."""
+    return df.withColumn(BUCKET, bucket).where(F.col(BUCKET).isNotNull())
+
+
 def _cols(names) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
@@ -68,7 +75,7 @@ def running(
     ``sum`` is then 0 and ``max``/``min`` null for a key's first row).
     """
     staged = {f"_kl_m_{name}": expr for name, (_, expr) in measures.items()}
-    d = df.withColumn(BUCKET, bucket).withColumns(staged)
+    d = _sliced(df, bucket).withColumns(staged)
     per_bucket = d.groupBy(*keys, BUCKET).agg(
         *[_LOCAL[op](f"_kl_m_{name}").alias(f"_kl_t_{name}") for name, (op, _) in measures.items()]
     )
@@ -105,7 +112,7 @@ def neighbour(
     """
     pay = F.struct(*[expr.alias(name) for name, expr in payload.items()])
     pos = F.struct(*_cols(order))
-    d = df.withColumns({BUCKET: bucket, "_kl_pay": pay, "_kl_pos": pos})
+    d = _sliced(df, bucket).withColumns({"_kl_pay": pay, "_kl_pos": pos})
     previous = direction == "previous"
     edge_agg = F.max_by if previous else F.min_by
     edges = d.groupBy(*keys, BUCKET).agg(edge_agg("_kl_pay", "_kl_pos").alias("_kl_edge"))
@@ -135,7 +142,7 @@ def last_seen(
     example a delete in a changelog).
     """
     pos = F.struct(*_cols(order))
-    d = df.withColumns({BUCKET: bucket, "_kl_val": value, "_kl_pos": pos})
+    d = _sliced(df, bucket).withColumns({"_kl_val": value, "_kl_pos": pos})
     edges = d.groupBy(*keys, BUCKET).agg(
         F.max_by("_kl_val", F.when(F.col("_kl_val").isNotNull(), F.col("_kl_pos"))).alias("_kl_edge")
     )
