@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from keyline.functions.instants import format_instant, parse_instant
 from keyline.functions.transactions import parse_transaction
 from keyline.operators.ordered import DEFAULT_TIME_BUCKET_MS, running, time_bucket
+from keyline.operators.records import branch
 from keyline.operators.tables import latest_per_key
 from keyline.plans.sqltext import distinct, utc, utf8
 from keyline.sources.logs import LOG_ORDER, decoded, distinct_records, read_log, read_table_log
@@ -183,15 +184,18 @@ def transaction_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Branches of the transaction router, in the order they are tested.
+ROUTES = ("rejected", "refund", "large", "regular")
+
+
 def with_route(recs: DataFrame) -> DataFrame:
     """First matching branch: rejected, refund (< 0), large (>= 1000), regular."""
-    route = (
-        F.when(F.col("reason").isNotNull(), F.lit("rejected"))
-        .when(F.col("amount") < 0, F.lit("refund"))
-        .when(F.col("amount") >= 1000, F.lit("large"))
-        .otherwise(F.lit("regular"))
+    return branch(
+        recs,
+        [("rejected", F.col("reason").isNotNull()), ("refund", F.col("amount") < 0), ("large", F.col("amount") >= 1000)],
+        default="regular",
+        label_col="route",
     )
-    return recs.withColumn("route", route)
 
 
 def route_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 Two deterministic forms of the stream-to-table join:
 
 - *lookup*: every purchase sees the final profile table, as a job started after
-  all profile changes would. The table is a finished aggregate; adaptive
-  execution broadcasts it when its measured size is small and otherwise
-  plans a shuffle join, splitting a hot buyer's partition if it is skewed.
+  all profile changes would. The table is materialised whole first and
+  broadcast only when its row count is within a bound; otherwise the join
+  shuffles both sides and adaptive execution splits a hot buyer's partition.
 - *as-of*: every purchase sees the profile as it stood when it arrived. Both
   logs are merged in the order ``(timestamp, profile first, partition,
   offset)`` and each purchase takes the latest earlier profile record of its
@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions.instants import utc_date
-from keyline.operators.ordered import DEFAULT_TIME_BUCKET_MS, last_seen, time_bucket
+from keyline.operators import joins
+from keyline.operators.ordered import DEFAULT_TIME_BUCKET_MS, time_bucket
 from keyline.plans.profiles import PROFILES, current_table, profile_records
 from keyline.plans.sqltext import distinct, utc, utf8
-from keyline.sources.logs import decoded, distinct_records, read_log, read_table_log
+from keyline.sources.logs import LOG_ORDER, decoded, distinct_records, read_log, read_table_log
 from keyline.sources.sinks import write_table
 
 PURCHASES = "purchase_log"
@@ -47,7 +48,7 @@ def enriched_text(purchase: F.Column, profile: F.Column, matched: F.Column) -> F
 def lookup_join(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
     """Left join to the final profile table: key, partition, offset, profile, matched, text."""
     table = current_table(profiles).select("key", F.col("value").alias("profile"))
-    j = purchases.join(table, "key", "left")
+    j = joins.lookup_join(purchases, table, F.col("key"), "key", "left")
     matched = F.col("profile").isNotNull()
     return j.select(
         "key", "partition", "offset", "profile", matched.alias("matched"),
@@ -57,23 +58,12 @@ def lookup_join(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def asof_join(purchases: DataFrame, profiles: DataFrame, bucket_ms: int = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
     """Left join to the profile in force at each purchase: same columns as :func:`lookup_join`."""
-    side_profile = profiles.select(
-        "key", "timestamp", "partition", "offset", F.lit(0).alias("side"),
-        F.struct(F.col("value").alias("v")).alias("change"), F.lit(None).cast("string").alias("purchase"),
-    )
-    side_purchase = purchases.select(
-        "key", "timestamp", "partition", "offset", F.lit(1).alias("side"),
-        F.lit(None).cast("struct<v:string>").alias("change"), F.col("value").alias("purchase"),
-    )
-    merged = side_profile.unionByName(side_purchase)
-    seen = last_seen(
-        merged, ["key"], ["timestamp", "side", "partition", "offset"],
-        time_bucket("timestamp", bucket_ms), F.col("change"), "in_force",
-    )
-    out = seen.where(F.col("side") == 1)
+    stream = purchases.select("key", "timestamp", "partition", "offset", F.col("value").alias("purchase"))
+    changes = profiles.select("key", "timestamp", "partition", "offset", "value")
+    seen = joins.asof_join(stream, changes, "key", LOG_ORDER, time_bucket("timestamp", bucket_ms))
     profile = F.col("in_force.v")
     matched = profile.isNotNull()
-    return out.select(
+    return seen.select(
         "key", "partition", "offset", profile.alias("profile"), matched.alias("matched"),
         enriched_text(F.col("purchase"), profile, matched).alias("text"),
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyline.plans.balances import (
+    ROUTES,
     TXNS,
     accepted_transactions,
     balance_json,
@@ -39,7 +40,6 @@ _UPDATE_STATE = "count bigint, balance bigint, time_ms bigint, ts bigint, partit
 _ORDER = ["ts", "partition", "offset"]
 TYPED_SCHEMA = "partition int, offset bigint, timestamp timestamp, key string, name string, amount bigint, time timestamp"
 REJECT_SCHEMA = "partition int, offset bigint, key string, value string, reason string"
-ROUTES = ("rejected", "refund", "large", "regular")
 
 
 def start_bank_balance_stream(source: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
