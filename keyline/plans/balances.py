@@ -308,7 +308,7 @@ def run_deduplicate_log_archive(spark: SparkSession, input_path: str, output_pat
 
 # ------------------------------------------------------ reference SQL (DuckDB)
 
-_TXN_SQL = f"""
+TRANSACTIONS_CTE_SQL = f"""
 WITH recs AS (
   SELECT partition, "offset", {utc('timestamp')} AS timestamp, {utf8('key')} AS key, {utf8('value')} AS value
   FROM {distinct('txn_log')}),
@@ -336,41 +336,41 @@ t AS (
 acc AS (SELECT partition, "offset", timestamp, key, name, amount, time FROM t WHERE reason IS NULL)
 """
 
-PARSE_TRANSACTIONS_SQL = _TXN_SQL + "SELECT * FROM acc"
+PARSE_TRANSACTIONS_SQL = TRANSACTIONS_CTE_SQL + "SELECT * FROM acc"
 
-TRANSACTION_REJECTS_SQL = _TXN_SQL + "SELECT partition, \"offset\", key, value, reason FROM t WHERE reason IS NOT NULL"
+TRANSACTION_REJECTS_SQL = TRANSACTIONS_CTE_SQL + "SELECT partition, \"offset\", key, value, reason FROM t WHERE reason IS NOT NULL"
 
-BANK_BALANCE_SQL = _TXN_SQL + """
+BANK_BALANCE_SQL = TRANSACTIONS_CTE_SQL + """
 SELECT key, count(*)::BIGINT AS count, sum(amount)::BIGINT AS balance,
        greatest(max(time), TIMESTAMP '1970-01-01') AS time
 FROM acc GROUP BY key"""
 
-BANK_BALANCE_HISTORY_SQL = _TXN_SQL + """
+BANK_BALANCE_HISTORY_SQL = TRANSACTIONS_CTE_SQL + """
 SELECT key, partition, "offset",
   count(*) OVER w::BIGINT AS count, sum(amount) OVER w::BIGINT AS balance,
   greatest(max(time) OVER w, TIMESTAMP '1970-01-01') AS time
 FROM acc
 WINDOW w AS (PARTITION BY key ORDER BY timestamp, partition, "offset" ROWS UNBOUNDED PRECEDING)"""
 
-LATE_TRANSACTIONS_SQL = _TXN_SQL + """
+LATE_TRANSACTIONS_SQL = TRANSACTIONS_CTE_SQL + """
 SELECT key, partition, "offset", time, prior_max_time,
        (epoch_ms(prior_max_time) - epoch_ms(time))::BIGINT AS lateness_ms
 FROM (SELECT *, max(time) OVER (PARTITION BY key ORDER BY timestamp, partition, "offset"
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_time FROM acc)
 WHERE time < prior_max_time"""
 
-TRANSACTION_EXTREMES_SQL = _TXN_SQL + """
+TRANSACTION_EXTREMES_SQL = TRANSACTIONS_CTE_SQL + """
 SELECT key, min(amount)::BIGINT AS min_amount, max(amount)::BIGINT AS max_amount,
        arg_min(amount, (timestamp, partition, "offset"))::BIGINT AS first_amount,
        arg_max(amount, (timestamp, partition, "offset"))::BIGINT AS last_amount
 FROM acc GROUP BY key"""
 
-ROUTE_TRANSACTIONS_SQL = _TXN_SQL + """
+ROUTE_TRANSACTIONS_SQL = TRANSACTIONS_CTE_SQL + """
 SELECT partition, "offset", CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN amount < 0 THEN 'refund'
                                  WHEN amount >= 1000 THEN 'large' ELSE 'regular' END AS route
 FROM t"""
 
-NEGATIVE_BALANCE_ACCOUNTS_SQL = _TXN_SQL + """
+NEGATIVE_BALANCE_ACCOUNTS_SQL = TRANSACTIONS_CTE_SQL + """
 , h AS (SELECT key, timestamp, partition, "offset",
           sum(amount) OVER (PARTITION BY key ORDER BY timestamp, partition, "offset" ROWS UNBOUNDED PRECEDING) AS balance
         FROM acc)
@@ -421,7 +421,7 @@ ENCODE_BALANCES_SQL = f"""
 SELECT key, '{{"count":' || count || ',"balance":' || balance || ',"time":"' || {_instant_sql('time')} || '"}}' AS value
 FROM ({BANK_BALANCE_SQL})"""
 
-PUBLISH_TRANSACTIONS_SQL = _TXN_SQL + f"""
+PUBLISH_TRANSACTIONS_SQL = TRANSACTIONS_CTE_SQL + f"""
 SELECT partition, "offset", key,
        '{{"name":' || to_json(key) || ',"amount":' || amount || ',"time":"' || {_instant_sql('time')} || '"}}' AS value
 FROM acc"""
