@@ -32,7 +32,16 @@ from keyline.plans.balances import (
 from keyline.session import new_run_dir
 from keyline.sources.logs import read_log_stream
 from keyline.sources.sinks import write_batch
-from keyline.streaming.common import after, gather, latest_versions, read_versioned, run, start, versioned_writer
+from keyline.streaming.common import (
+    after,
+    latest_versions,
+    read_versioned,
+    rows_in_order,
+    run,
+    select_rows,
+    start,
+    versioned_writer,
+)
 
 BALANCE_SCHEMA = "key string, count bigint, balance bigint, time timestamp, value string"
 UPDATE_SCHEMA = "key string, partition int, offset bigint, count bigint, balance bigint, time_ms bigint"
@@ -65,21 +74,21 @@ def read_balances(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def _balance_updates(key, pdfs, state):
-    pdf = gather(pdfs, _ORDER, ["partition", "offset"])
+    rows = rows_in_order(pdfs, _ORDER, ["partition", "offset"])
     if state.exists:
         count, balance, time_ms, *last = state.get
         last = tuple(last)
     else:
         count, balance, time_ms, last = 0, 0, 0, None
-    pdf = pdf[after(pdf, _ORDER, last)]
-    if len(pdf):
-        counts = count + np.arange(1, len(pdf) + 1, dtype="int64")
-        balances = balance + pdf["amount"].cumsum().to_numpy(dtype="int64")
-        times = np.maximum(time_ms, np.maximum.accumulate(pdf["time_ms"].to_numpy(dtype="int64")))
-        tail = pdf.iloc[-1]
-        state.update((int(counts[-1]), int(balances[-1]), int(times[-1]), int(tail.ts), int(tail.partition),
-                      int(tail.offset)))
-        yield pd.DataFrame({"key": key[0], "partition": pdf["partition"].astype("int32"), "offset": pdf["offset"],
+    rows = select_rows(rows, after(rows, _ORDER, last))
+    n = len(rows["ts"])
+    if n:
+        counts = count + np.arange(1, n + 1, dtype="int64")
+        balances = balance + np.cumsum(rows["amount"].astype("int64"))
+        times = np.maximum(time_ms, np.maximum.accumulate(rows["time_ms"].astype("int64")))
+        state.update((int(counts[-1]), int(balances[-1]), int(times[-1]), int(rows["ts"][-1]),
+                      int(rows["partition"][-1]), int(rows["offset"][-1])))
+        yield pd.DataFrame({"key": key[0], "partition": rows["partition"].astype("int32"), "offset": rows["offset"],
                             "count": counts, "balance": balances, "time_ms": times})
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from keyline.plans.colours import VOTES, accepted_votes, read_choices, vote_records
 from keyline.session import new_run_dir
 from keyline.sources.logs import read_log_stream, utf8_text
-from keyline.streaming.common import after, gather, latest_versions, run, start, versioned_writer
+from keyline.streaming.common import after, latest_versions, rows_in_order, run, select_rows, start, versioned_writer
 
 CHANGE_SCHEMA = "partition int, offset bigint, ts bigint, step int, person string, colour string, delta int"
 _PERSON_STATE = "colour string, ts bigint, partition int, offset bigint"
@@ -30,27 +30,35 @@ _ORDER = ["ts", "partition", "offset"]
 
 
 def _person_changes(key, pdfs, state):
-    pdf = gather(pdfs, _ORDER, ["partition", "offset"])
+    rows = rows_in_order(pdfs, _ORDER, ["partition", "offset"])
     if state.exists:
         prev, *last = state.get
         last = tuple(last)
     else:
         prev, last = None, None
-    pdf = pdf[after(pdf, _ORDER, last)]
-    if len(pdf):
-        colours = pdf["colour"].to_numpy(dtype=object)
+    rows = select_rows(rows, after(rows, _ORDER, last))
+    n = len(rows["ts"])
+    if n:
+        colours = rows["colour"].astype(object)
         before = np.concatenate([np.array([prev], dtype=object), colours[:-1]])
-        base = {"partition": pdf["partition"].astype("int32").to_numpy(), "offset": pdf["offset"].to_numpy(),
-                "ts": pdf["ts"].to_numpy()}
-        retract = pd.DataFrame({**base, "step": 0, "colour": before, "delta": -1})
-        add = pd.DataFrame({**base, "step": 1, "colour": colours, "delta": 1})
-        out = pd.concat([retract[pd.notna(before)], add], ignore_index=True)
-        out["person"] = key[0]
-        out = out.sort_values(["ts", "partition", "offset", "step"], kind="mergesort")
-        tail = pdf.iloc[-1]
-        state.update((str(tail.colour), int(tail.ts), int(tail.partition), int(tail.offset)))
-        yield out.astype({"step": "int32", "delta": "int32"})[
-            ["partition", "offset", "ts", "step", "person", "colour", "delta"]]
+        has_before = np.array([c is not None for c in before], dtype=bool)
+        # Interleave: for each vote, its retraction (if any) then its addition.
+        steps = np.concatenate([np.zeros(n, dtype="int32"), np.ones(n, dtype="int32")])
+        take = np.concatenate([has_before, np.ones(n, dtype=bool)])
+        idx = np.concatenate([np.arange(n), np.arange(n)])
+        order = np.lexsort((steps, idx))
+        order = order[take[order]]
+        pick = idx[order]
+        yield pd.DataFrame({
+            "partition": rows["partition"][pick].astype("int32"),
+            "offset": rows["offset"][pick],
+            "ts": rows["ts"][pick],
+            "step": steps[order],
+            "person": key[0],
+            "colour": np.concatenate([before, colours])[order],
+            "delta": np.where(steps[order] == 0, -1, 1).astype("int32"),
+        })
+        state.update((str(colours[-1]), int(rows["ts"][-1]), int(rows["partition"][-1]), int(rows["offset"][-1])))
 
 
 def signed_change_stream(source: DataFrame) -> DataFrame:
@@ -80,19 +88,20 @@ def start_vote_changes_stream(source: DataFrame, changes_path: str, checkpoint:
 
 def _colour_counts(key, pdfs, state):
     order = ["ts", "partition", "offset", "step"]
-    pdf = gather(pdfs, order, ["partition", "offset", "step"])
+    rows = rows_in_order(pdfs, order, ["partition", "offset", "step"])
     if state.exists:
         count, *last = state.get
         last = tuple(last)
     else:
         count, last = 0, None
-    pdf = pdf[after(pdf, order, last)]
-    if len(pdf):
-        counts = count + pdf["delta"].cumsum().to_numpy(dtype="int64")
-        tail = pdf.iloc[-1]
-        state.update((int(counts[-1]), int(tail.ts), int(tail.partition), int(tail.offset), int(tail.step)))
-        yield pd.DataFrame({"partition": pdf["partition"].astype("int32"), "offset": pdf["offset"],
-                            "step": pdf["step"].astype("int32"), "colour": key[0], "count": counts})
+    rows = select_rows(rows, after(rows, order, last))
+    n = len(rows["ts"])
+    if n:
+        counts = count + np.cumsum(rows["delta"].astype("int64"))
+        state.update((int(counts[-1]), int(rows["ts"][-1]), int(rows["partition"][-1]), int(rows["offset"][-1]),
+                      int(rows["step"][-1])))
+        yield pd.DataFrame({"partition": rows["partition"].astype("int32"), "offset": rows["offset"],
+                            "step": rows["step"].astype("int32"), "colour": key[0], "count": counts})
 
 
 def start_colour_history_stream(changes: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):

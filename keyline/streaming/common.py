@@ -76,24 +76,45 @@ def latest_versions(spark: SparkSession, path: str, schema: str, keys: list[str]
     return out.drop(BATCH_COL)
 
 
-def after(pdf: pd.DataFrame, cols: list[str], last: tuple | None) -> np.ndarray:
-    """Mask of rows whose ``cols`` tuple sorts strictly after ``last``."""
+def rows_in_order(pdfs, order: list[str], ident: list[str]) -> dict[str, np.ndarray]:
+    """A group's rows as column arrays, sorted by ``order``, replayed copies removed.
+
+    ``ident`` must be part of ``order``, so copies of one record end up adjacent.
+    Works on NumPy arrays: state functions run once per key and micro-batch, and
+    per-call pandas overhead would dominate for the many small groups.
+    """
+    chunks = list(pdfs)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    cols = {c: pdf[c].to_numpy() for c in pdf.columns}
+    n = len(pdf)
+    if n > 1:
+        idx = np.lexsort([cols[c] for c in reversed(order)])
+        cols = {c: a[idx] for c, a in cols.items()}
+        dup = np.ones(n - 1, dtype=bool)
+        for c in ident:
+            dup &= cols[c][1:] == cols[c][:-1]
+        if dup.any():
+            keep = np.concatenate([[True], ~dup])
+            cols = {c: a[keep] for c, a in cols.items()}
+    return cols
+
+
+def after(cols: dict[str, np.ndarray], order: list[str], last: tuple | None) -> np.ndarray:
+    """Mask of rows whose ``order`` tuple sorts strictly after ``last`` (all rows when None)."""
+    n = len(cols[order[0]])
     if last is None or any(v is None for v in last):
-        return np.ones(len(pdf), dtype=bool)
-    greater = np.zeros(len(pdf), dtype=bool)
-    equal = np.ones(len(pdf), dtype=bool)
-    for c, v in zip(cols, last):
-        col = pdf[c].to_numpy()
+        return np.ones(n, dtype=bool)
+    greater = np.zeros(n, dtype=bool)
+    equal = np.ones(n, dtype=bool)
+    for c, v in zip(order, last):
+        col = cols[c]
         greater |= equal & (col > v)
         equal &= col == v
     return greater
 
 
-def gather(pdfs, order: list[str], ident: list[str]) -> pd.DataFrame:
-    """Concatenate a group's chunks, drop replayed copies and sort by ``order``."""
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf.drop_duplicates(subset=ident)
-    return pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
+def select_rows(cols: dict[str, np.ndarray], mask: np.ndarray) -> dict[str, np.ndarray]:
+    return cols if mask.all() else {c: a[mask] for c, a in cols.items()}
 
 
 def epoch_micros(col: str = "timestamp"):

@@ -23,7 +23,16 @@ from keyline.plans.purchases import PURCHASES, lookup_join, purchase_records
 from keyline.session import new_run_dir
 from keyline.sources.logs import read_log, read_log_stream, table_path
 from keyline.sources.sinks import write_batch
-from keyline.streaming.common import after, gather, latest_versions, read_versioned, run, start, versioned_writer
+from keyline.streaming.common import (
+    after,
+    latest_versions,
+    read_versioned,
+    rows_in_order,
+    run,
+    select_rows,
+    start,
+    versioned_writer,
+)
 
 ENRICHED_SCHEMA = "key string, partition int, offset bigint, matched boolean, text string"
 _ENRICH_STATE = "profile string, ts bigint, side int, partition int, offset bigint"
@@ -43,30 +52,30 @@ def read_profile_table(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def _enrich(key, pdfs, state):
-    pdf = gather(pdfs, _MERGED_ORDER, ["side", "partition", "offset"])
+    rows = rows_in_order(pdfs, _MERGED_ORDER, ["side", "partition", "offset"])
     if state.exists:
         profile, *last = state.get
         last = tuple(last)
     else:
         profile, last = None, None
-    pdf = pdf[after(pdf, _MERGED_ORDER, last)].reset_index(drop=True)
-    if len(pdf):
-        is_profile = (pdf["side"] == 0).to_numpy()
-        idx = np.where(is_profile, np.arange(len(pdf)), -1)
-        last_profile_row = np.maximum.accumulate(idx)
-        values = pdf["value"].to_numpy(dtype=object)
+    rows = select_rows(rows, after(rows, _MERGED_ORDER, last))
+    n = len(rows["ts"])
+    if n:
+        is_profile = rows["side"] == 0
+        last_profile_row = np.maximum.accumulate(np.where(is_profile, np.arange(n), -1))
+        values = rows["value"].astype(object)
         in_force = np.where(last_profile_row >= 0, values[np.maximum(last_profile_row, 0)], profile)
         buys = ~is_profile
-        matched = np.array([v is not None for v in in_force[buys]], dtype=bool)
-        purchase = values[buys]
-        text = [f"Purchase={p},UserInfo=[{v}]" if m else f"Purchase={p},UserInfo=null"
-                for p, v, m in zip(purchase, in_force[buys], matched)]
         new_profile = in_force[-1] if last_profile_row[-1] >= 0 else profile
-        tail = pdf.iloc[-1]
-        state.update((new_profile, int(tail.ts), int(tail.side), int(tail.partition), int(tail.offset)))
+        state.update((new_profile, int(rows["ts"][-1]), int(rows["side"][-1]), int(rows["partition"][-1]),
+                      int(rows["offset"][-1])))
         if buys.any():
-            yield pd.DataFrame({"key": key[0], "partition": pdf["partition"][buys].astype("int32").to_numpy(),
-                                "offset": pdf["offset"][buys].to_numpy(), "matched": matched, "text": text})
+            seen = in_force[buys]
+            matched = np.array([v is not None for v in seen], dtype=bool)
+            text = [f"Purchase={p},UserInfo=[{v}]" if m else f"Purchase={p},UserInfo=null"
+                    for p, v, m in zip(values[buys], seen, matched)]
+            yield pd.DataFrame({"key": key[0], "partition": rows["partition"][buys].astype("int32"),
+                                "offset": rows["offset"][buys], "matched": matched, "text": text})
 
 
 def _two_outputs(output_path: str):

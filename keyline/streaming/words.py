@@ -18,7 +18,7 @@ from keyline.functions.codecs import bytes_to_long, long_to_bytes
 from keyline.plans.words import LINES, count_words, tokens
 from keyline.session import new_run_dir
 from keyline.sources.logs import decoded, drop_replays, read_log_stream
-from keyline.streaming.common import after, gather, latest_versions, run, start, versioned_writer
+from keyline.streaming.common import after, latest_versions, rows_in_order, run, select_rows, start, versioned_writer
 
 HISTORY_SCHEMA = "partition int, offset bigint, pos int, word string, count bigint"
 _HISTORY_STATE = "count bigint, ts bigint, partition int, offset bigint, pos int"
@@ -43,21 +43,20 @@ def read_word_counts(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def _word_history(key, pdfs, state):
-    pdf = gather(pdfs, _ORDER, ["partition", "offset", "pos"])
+    rows = rows_in_order(pdfs, _ORDER, ["partition", "offset", "pos"])
     if state.exists:
         count, *last = state.get
         last = tuple(last)
     else:
         count, last = 0, None
-    pdf = pdf[after(pdf, _ORDER, last)]
-    if len(pdf):
-        counts = count + np.arange(1, len(pdf) + 1, dtype="int64")
-        tail = pdf.iloc[-1]
-        state.update((int(counts[-1]), int(tail.ts), int(tail.partition), int(tail.offset), int(tail.pos)))
-        yield pd.DataFrame(
-            {"partition": pdf["partition"].astype("int32"), "offset": pdf["offset"], "pos": pdf["pos"].astype("int32"),
-             "word": key[0], "count": counts}
-        )
+    rows = select_rows(rows, after(rows, _ORDER, last))
+    n = len(rows["ts"])
+    if n:
+        counts = count + np.arange(1, n + 1, dtype="int64")
+        state.update((int(counts[-1]), int(rows["ts"][-1]), int(rows["partition"][-1]), int(rows["offset"][-1]),
+                      int(rows["pos"][-1])))
+        yield pd.DataFrame({"partition": rows["partition"].astype("int32"), "offset": rows["offset"],
+                            "pos": rows["pos"].astype("int32"), "word": key[0], "count": counts})
 
 
 def start_word_count_history_stream(source: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
