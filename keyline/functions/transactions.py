@@ -1,15 +1,17 @@
 """Bank transaction values: ``{"name": .., "amount": .., "time": ..}`` JSON.
 
-Parsing goes through Spark's VARIANT type, which keeps the JSON type of each
-field so the amount can be coerced the way a lenient JSON reader does:
-integers as they are, decimals and numeric strings truncated toward zero,
-``true`` as 1 and ``false`` as 0, ``null`` and other strings as 0. A missing
-``amount`` field is different from a null one: the record is rejected.
+Values are parsed once with ``from_json`` against a declared schema whose
+fields are VARIANT, so each field keeps its JSON type and the amount can be
+coerced the way a lenient JSON reader does: integers as they are, decimals and
+numeric strings truncated toward zero, ``true`` as 1 and ``false`` as 0,
+``null`` and other strings as 0. A missing ``amount`` field (SQL null) differs
+from a JSON ``null`` (a variant null): the first is rejected. Unparseable text
+lands in the schema's corrupt-record column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyline.functions.instants import parse_instant, truncate_millis
@@ -17,33 +19,51 @@ from keyline.functions.instants import parse_instant, truncate_millis
 # Reasons a transaction record is rejected, in the order they are tested.
 REJECT_REASONS = ("null_key", "null_value", "malformed_json", "missing_amount", "bad_time")
 
-PARSED_FIELDS = "_txn"
+# The declared schema of a transaction value.
+TRANSACTION_SCHEMA = "name variant, amount variant, time variant, _corrupt_record string"
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
-def parse_transaction(key_text: Column, value_text: Column) -> Column:
-    """Struct ``(reason, name, amount, time)``; ``reason`` is null when accepted."""
-    doc = F.try_parse_json(value_text)
-    is_object = doc.isNotNull() & value_text.rlike(r"^\s*\{")
-    amount_v = F.try_variant_get(doc, "$.amount", "variant")
-    amount = F.coalesce(
-        F.try_variant_get(amount_v, "$", "bigint"),
-        F.try_variant_get(amount_v, "$", "double").try_cast("bigint"),
+def coerce_amount(amount: Column) -> Column:
+    """Lenient integer reading of a variant amount (null or unreadable gives 0)."""
+    return F.coalesce(
+        F.try_variant_get(amount, "$", "bigint"),
+        F.try_variant_get(amount, "$", "double").try_cast("bigint"),
         F.lit(0).cast("bigint"),
     )
-    time_text = F.try_variant_get(doc, "$.time", "string")
-    ts = parse_instant(time_text)
-    name_v = F.try_variant_get(doc, "$.name", "variant")
+
+
+def _fields(key: Column, value: Column, doc: Column) -> Column:
+    is_object = value.rlike(r"^\s*\{") & doc.getField("_corrupt_record").isNull()
+    amount_v = doc.getField("amount")
+    ts = parse_instant(F.try_variant_get(doc.getField("time"), "$", "string"))
+    name_v = doc.getField("name")
     name = F.when(F.schema_of_variant(name_v) == F.lit("STRING"), F.try_variant_get(name_v, "$", "string"))
     reason = (
-        F.when(key_text.isNull(), F.lit("null_key"))
-        .when(value_text.isNull(), F.lit("null_value"))
+        F.when(key.isNull(), F.lit("null_key"))
+        .when(value.isNull(), F.lit("null_value"))
         .when(~is_object, F.lit("malformed_json"))
         .when(amount_v.isNull(), F.lit("missing_amount"))
         .when(ts.isNull(), F.lit("bad_time"))
     )
     return F.struct(
-        reason.alias("reason"),
-        name.alias("name"),
-        amount.alias("amount"),
+        reason.alias("reason"), name.alias("name"), coerce_amount(amount_v).alias("amount"),
         truncate_millis(ts).alias("time"),
     )
+
+
+def parse_transaction(key: Column, value: Column) -> Column:
+    """Struct ``(reason, name, amount, time)`` of a transaction; ``reason`` is null when accepted.
+
+    The document is parsed once and bound to a lambda variable, so the
+    expression stays a single parse even where the optimizer copies it, for
+    example into a filter pushed below a deduplication.
+    """
+    doc = F.from_json(value, TRANSACTION_SCHEMA, _JSON_OPTIONS)
+    return F.get(F.transform(F.array(doc), lambda d: _fields(key, value, d)), 0)
+
+
+def with_parsed_transaction(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
+    """Add ``reason`` (null when accepted), ``name``, ``amount`` and ``time`` from text ``key``/``value``."""
+    d = df.withColumn("_kl_txn", parse_transaction(F.col(key), F.col(value)))
+    return d.withColumns({c: F.col(f"_kl_txn.{c}") for c in ("reason", "name", "amount", "time")}).drop("_kl_txn")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions.instants import format_instant, parse_instant
-from keyline.functions.transactions import parse_transaction
+from keyline.functions.transactions import with_parsed_transaction
 from keyline.operators.ordered import DEFAULT_TIME_BUCKET_MS, running, time_bucket
 from keyline.operators.records import branch
 from keyline.operators.tables import latest_per_key
@@ -46,11 +46,8 @@ def transaction_records(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     recs = log.select("key", "value", "partition", "offset", "timestamp")
     recs = decoded(distinct_records(recs) if dedupe else recs)
-    parsed = recs.withColumn("_p", parse_transaction(F.col("key"), F.col("value")))
-    return parsed.select(
-        "partition", "offset", "timestamp", "key", "value",
-        *[F.col(f"_p.{c}").alias(c) for c in ("reason", "name", "amount", "time")],
-    )
+    parsed = with_parsed_transaction(recs)
+    return parsed.select("partition", "offset", "timestamp", "key", "value", "reason", "name", "amount", "time")
 
 
 def accepted_transactions(recs: DataFrame) -> DataFrame:
