@@ -55,25 +55,18 @@ def read_table_log(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
 def distinct_records(df: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
     """One row per record: replayed copies share ``(topic,) partition, offset``.
 
-    Replayed copies are identical rows, so a plain ``distinct`` over the projected
-    columns (which must include the record id) removes them. It plans as a hash
-    aggregate combined map-side; ``dropDuplicates`` on the id alone would keep
-    ``first()`` buffers for the byte columns and fall back to sorting. The shuffle
-    is keyed by whole records, so it stays evenly spread when one key is hot.
-    On a streaming frame the state is keyed by the record id only.
+    Copies are identical, so any one may be kept. The shuffle is keyed by the
+    record id, which spreads evenly even when one key holds much of the log.
+    Keeping the payload as aggregate output (not grouping keys) also keeps
+    filters on parsed payload fields above the shuffle, so parsing runs once,
+    in the evenly spread post-shuffle tasks. On a streaming frame the state is
+    keyed by the record id.
     """
     ids = id_cols or RECORD_ID
     missing = [c for c in ids if c not in df.columns]
     if missing:
         raise ValueError(f"record id columns {missing} must be selected before deduplication")
-    if df.isStreaming:
-        return drop_replays(df, ids)
-    return df.distinct()
-
-
-def drop_replays(df: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
-    """Streaming dedupe by record id (state keyed by the id only)."""
-    return df.dropDuplicates(id_cols or RECORD_ID)
+    return df.dropDuplicates(ids)
 
 
 def utf8_text(col: Column | str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from keyline.functions.codecs import bytes_to_long, long_to_bytes
 from keyline.plans.words import LINES, count_words, tokens
 from keyline.session import new_run_dir
-from keyline.sources.logs import decoded, drop_replays, read_log_stream
+from keyline.sources.logs import decoded, distinct_records, read_log_stream
 from keyline.streaming.common import after, latest_versions, rows_in_order, run, select_rows, start, versioned_writer
 
 HISTORY_SCHEMA = "partition int, offset bigint, pos int, word string, count bigint"
@@ -27,7 +27,7 @@ _ORDER = ["ts", "partition", "offset", "pos"]
 
 def start_word_count_stream(source: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
     """Counts per word, updated per micro-batch; replayed archive rows are dropped by record id."""
-    lines = decoded(drop_replays(source.select("key", "value", "partition", "offset", "timestamp")))
+    lines = decoded(distinct_records(source.select("key", "value", "partition", "offset", "timestamp")))
     counts = count_words(tokens(lines))
     encode = versioned_writer(
         output_path,
