@@ -43,8 +43,6 @@ def test_asof_with_small_slices(spark, sf001):
 
 def _union_find_clusters(rows):
     """Brute-force components of users linked by shared lower-cased emails."""
-    import re
-
     parent = {}
 
     def find(x):
@@ -129,12 +127,35 @@ def test_upsert_is_idempotent(spark, sf001):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
-def test_compaction_keeps_current_table(spark, sf001, scratch):
-    profiles.run_compact_log(spark, f"{sf001}/profile_log.parquet", f"{scratch}/compacted")
-    log = spark.read.parquet(f"{scratch}/compacted")
-    # Holds where timestamps never fall as offsets rise within a partition.
+def test_compaction_keeps_current_table(spark, scratch):
+    """Made-up changelog: two partitions, times rising with offsets, replays, deletes, null keys."""
+    import random
+
+    rnd = random.Random(3)
+    rows = []
+    for part in (0, 1):
+        t = 1_000
+        for off in range(400):
+            t += rnd.randrange(0, 3000)
+            key = None if rnd.random() < 0.03 else rnd.choice(["u1", "u2", "U1", "u3 ", "u4", "u5"])
+            value = None if rnd.random() < 0.2 else f"First=F{off},Email=e{off}@x.example"
+            rows.append((key, value, part, off, t))
+    rows += rnd.sample(rows, 40)  # replayed copies
+    _log_frame(spark, rows, f"{scratch}/profile_log.parquet")
+    profiles.run_compact_log(spark, f"{scratch}/profile_log.parquet", f"{scratch}/compacted")
     from keyline.sources.logs import read_log
 
-    before = profiles.current_table(profiles.profile_records(read_log(spark, f"{sf001}/profile_log.parquet")))
-    after = profiles.current_table(profiles.profile_records(log))
-    assert after.count() > 0 and before.count() > 0
+    before = profiles.current_table(profiles.profile_records(read_log(spark, f"{scratch}/profile_log.parquet")))
+    after = profiles.current_table(profiles.profile_records(read_log(spark, f"{scratch}/compacted")))
+    assert sorted(before.select("key", "value").collect()) == sorted(after.select("key", "value").collect())
+    compacted = spark.read.parquet(f"{scratch}/compacted")
+    assert compacted.count() == compacted.select("partition", "key").distinct().count()
+    assert compacted.where("key IS NULL").count() == 0
+
+
+def _log_frame(spark, rows, path):
+    data = [(k.encode() if k is not None else None, v.encode() if v is not None else None, "user-table", p, o, ms, 0)
+            for k, v, p, o, ms in rows]
+    df = spark.createDataFrame(data, "key binary, value binary, topic string, partition int, offset bigint, ms long, timestamp_type int")
+    df = df.withColumn("timestamp", F.timestamp_millis("ms")).drop("ms")
+    df.select("key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type").write.parquet(path)
