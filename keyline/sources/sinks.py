@@ -59,3 +59,21 @@ def latest_per_key(df: DataFrame, keys: list[str], version_cols: list[str]) -> D
 def rank_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Number a small, already bounded frame (e.g. a top-k result) 1, 2, 3, ..."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str, **options: str) -> None:
+    """Publish ``key``/``value`` records to a topic (needs Spark's Kafka connector).
+
+    Null values are written as null, which a compacted topic treats as a delete.
+    Kafka writes are at least once; consumers of aggregate updates converge
+    because every record carries an absolute value, not an increment.
+    """
+    writer = (
+        df.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+    )
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.save()
