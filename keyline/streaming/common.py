@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyline.sources.sinks import BATCH_COL, latest_per_key, write_batch
+from keyline.operators.tables import latest_per_key
+from keyline.sources.sinks import BATCH_COL, write_batch
 
 
 def start(
@@ -72,8 +73,9 @@ def read_versioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def latest_versions(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
     """The last emitted row per key of a versioned update output."""
-    out = latest_per_key(read_versioned(spark, path, schema), keys, [BATCH_COL])
-    return out.drop(BATCH_COL)
+    versions = read_versioned(spark, path, schema)
+    columns = [c for c in versions.columns if c not in keys and c != BATCH_COL]
+    return latest_per_key(versions, keys, [BATCH_COL], columns)
 
 
 def rows_in_order(pdfs, order: list[str], ident: list[str]) -> dict[str, np.ndarray]:
