@@ -2,17 +2,24 @@
 
 A window partitioned by the key alone sends every row of a key to one task; a
 key holding a third of a log would then be sorted by a single task. These
-operators add a *bucket* column that never decreases along the order within a
-key (a time slice of the log, or a range of offsets), and work in two levels:
-
-1. aggregate each ``(key, bucket)`` slice (partial aggregation, small output),
-   and carry totals across the slices of a key with a window over that small
-   table (a key has at most one row per bucket);
-2. join the carries back on ``(key, bucket)`` and finish with a window
-   partitioned by ``(key, bucket)``, so one task holds one slice of one key.
-
-The join shuffles the rows by ``(key, bucket)`` and the final window reuses that
-partitioning, so no further exchange is planned. Key columns must not be null.
+operators cut each key's rows into *slices* that are contiguous in the order
+and work in two levels:
+
+1. aggregate each ``(key, slice)`` (partial aggregation, small output), and carry
+   totals across the slices of a key with a window over that small table;
+2. join the carries back on ``(key, slice)`` and finish with a window
+   partitioned by ``(key, slice)``, so one task holds one slice of one key.
+
+Slices are computed from the row itself, so a recomputed task gets the same
+slice. The default is a one-minute slice of log time (per-partition scans use
+runs of offsets, which bound a slice to a fixed number of records). A log
+where one key can burst into a single minute can use *range* slices instead
+(``bucket=None``): the rows are range-partitioned on ``(key, order)``, which cuts
+them into contiguous ranges of about equal size whatever the distribution,
+and are written once to the shared checkpoint folder so that both levels see
+the same slices.
+
+Key columns must not be null.
 """
 
 from __future__ import annotations
@@ -20,15 +27,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyline.session import ensure_rdd_checkpoint_dir
+
 BUCKET = "_kl_bucket"
 
-# Slice widths: one minute of log time, or a run of offsets of one partition.
-# Each task of the final window holds at most one slice of one key.
+# Default slicing for per-key scans: one minute of log time. ``None`` selects
+# balanced range slices.
 DEFAULT_TIME_BUCKET_MS = 60_000
+# Per-partition scans slice offsets into runs of this many offsets: a run holds
+# at most this many records whatever the data, so it needs no sampling.
 DEFAULT_OFFSET_BUCKET = 100_000
 
 
-def time_bucket(ts: Column | str = "timestamp", width_ms: int = DEFAULT_TIME_BUCKET_MS) -> Column:
+def time_bucket(ts: Column | str = "timestamp", width_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> Column | None:
+    """Fixed-width time slices; ``None`` width means balanced range slices."""
+    if width_ms is None:
+        return None
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.floor(F.unix_millis(c) / F.lit(width_ms)).cast("bigint")
 
@@ -38,10 +52,30 @@ def offset_bucket(offset: Column | str = "offset", width: int = DEFAULT_OFFSET_B
     return F.floor(c / F.lit(width)).cast("bigint")
 
 
-def _sliced(df: DataFrame, bucket: Column) -> DataFrame:
-    """Add the slice column. Rows without an order position (null bucket) have no
-    place in the scan; filtering them here, once, keeps the two uses of ``df``
-    identical so Spark computes and shuffles the input only once (exchange reuse)."""
+def range_slices(df: DataFrame, keys: list[str], order: list, slices: int | None = None) -> DataFrame:
+    """Add ``BUCKET``: the index of a contiguous, about equally sized range of ``(keys, order)``.
+
+    ``slices`` defaults to ``spark.sql.shuffle.partitions``; size that setting to
+    the data (about 100-200 MB per partition) and each slice stays task-sized.
+    Range bounds come from a sample whose rows depend on shuffle read order, so
+    the sliced rows are checkpointed (written once to the shared folder): every
+    later use reads the same slice assignment.
+    """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *_cols(order))
+    return ranged.withColumn(BUCKET, F.spark_partition_id().cast("bigint")).checkpoint(eager=True)
+
+
+def _sliced(df: DataFrame, keys: list[str], order: list, bucket: Column | None) -> DataFrame:
+    """Add the slice column (range slices when ``bucket`` is None).
+
+    Rows without an order position (null bucket) have no place in the scan;
+    filtering them here, once, keeps the two uses of the input identical, so Spark
+    computes and shuffles it only once (exchange reuse).
+    """
+    if bucket is None:
+        return range_slices(df, keys, order)
     return df.withColumn(BUCKET, bucket).where(F.col(BUCKET).isNotNull())
 
 
@@ -64,7 +98,7 @@ def running(
     df: DataFrame,
     keys: list[str],
     order: list,
-    bucket: Column,
+    bucket: Column | None,
     measures: dict[str, tuple[str, Column]],
     exclusive: bool = False,
 ) -> DataFrame:
@@ -75,7 +109,7 @@ def running(
     ``sum`` is then 0 and ``max``/``min`` null for a key's first row).
     """
     staged = {f"_kl_m_{name}": expr for name, (_, expr) in measures.items()}
-    d = _sliced(df, bucket).withColumns(staged)
+    d = _sliced(df, keys, order, bucket).withColumns(staged)
     per_bucket = d.groupBy(*keys, BUCKET).agg(
         *[_LOCAL[op](f"_kl_m_{name}").alias(f"_kl_t_{name}") for name, (op, _) in measures.items()]
     )
@@ -101,7 +135,7 @@ def neighbour(
     df: DataFrame,
     keys: list[str],
     order: list,
-    bucket: Column,
+    bucket: Column | None,
     payload: dict[str, Column],
     direction: str = "previous",
     prefix: str = "prev_",
@@ -112,7 +146,7 @@ def neighbour(
     """
     pay = F.struct(*[expr.alias(name) for name, expr in payload.items()])
     pos = F.struct(*_cols(order))
-    d = _sliced(df, bucket).withColumns({"_kl_pay": pay, "_kl_pos": pos})
+    d = _sliced(df, keys, order, bucket).withColumns({"_kl_pay": pay, "_kl_pos": pos})
     previous = direction == "previous"
     edge_agg = F.max_by if previous else F.min_by
     edges = d.groupBy(*keys, BUCKET).agg(edge_agg("_kl_pay", "_kl_pos").alias("_kl_edge"))
@@ -131,7 +165,7 @@ def last_seen(
     df: DataFrame,
     keys: list[str],
     order: list,
-    bucket: Column,
+    bucket: Column | None,
     value: Column,
     name: str,
     exclusive: bool = False,
@@ -142,7 +176,7 @@ def last_seen(
     example a delete in a changelog).
     """
     pos = F.struct(*_cols(order))
-    d = _sliced(df, bucket).withColumns({"_kl_val": value, "_kl_pos": pos})
+    d = _sliced(df, keys, order, bucket).withColumns({"_kl_val": value, "_kl_pos": pos})
     edges = d.groupBy(*keys, BUCKET).agg(
         F.max_by("_kl_val", F.when(F.col("_kl_val").isNotNull(), F.col("_kl_pos"))).alias("_kl_edge")
     )

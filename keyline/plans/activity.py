@@ -20,7 +20,7 @@ from keyline.plans.balances import TRANSACTIONS_CTE_SQL, TXNS, accepted_transact
 from keyline.sources.logs import LOG_ORDER, read_table_log
 
 
-def sessions(accepted: DataFrame, gap_minutes: int = 30, bucket_ms: int = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
+def sessions(accepted: DataFrame, gap_minutes: int = 30, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
     bucket = time_bucket("timestamp", bucket_ms)
     prev = neighbour(accepted, ["key"], LOG_ORDER, bucket, {"timestamp": F.col("timestamp")})
     gap_ms = F.unix_millis("timestamp") - F.unix_millis("prev_timestamp")

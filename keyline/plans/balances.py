@@ -84,7 +84,7 @@ def balance_json(count: F.Column, balance: F.Column, time: F.Column) -> F.Column
     return F.to_json(F.struct(count.alias("count"), balance.alias("balance"), format_instant(time).alias("time")))
 
 
-def running_balances(accepted: DataFrame, bucket_ms: int = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
+def running_balances(accepted: DataFrame, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
     """Each accepted transaction with its account's count, balance and time after it."""
     out = running(
         accepted,
@@ -131,13 +131,13 @@ def balance_as_of(spark: SparkSession, tables_dir: str, cutoff: str = "2024-03-1
     return fold_balances(accepted_transactions(transaction_records(log)))
 
 
-def bank_balance_history(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
+def bank_balance_history(spark: SparkSession, tables_dir: str, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
     hist = running_balances(_accepted(spark, tables_dir), bucket_ms)
     return hist.select("key", "partition", "offset", "count", "balance", F.col("time_after").alias("time"))
 
 
 def negative_balance_accounts(
-    spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_TIME_BUCKET_MS
+    spark: SparkSession, tables_dir: str, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS
 ) -> DataFrame:
     """Accounts whose running balance fell below zero: where first, and how low."""
     hist = running_balances(_accepted(spark, tables_dir), bucket_ms)
@@ -152,7 +152,7 @@ def negative_balance_accounts(
     )
 
 
-def late_transactions(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
+def late_transactions(spark: SparkSession, tables_dir: str, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
     """Transactions older than one already seen for the same account."""
     prior = running(
         _accepted(spark, tables_dir),

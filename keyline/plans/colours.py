@@ -43,7 +43,7 @@ def accepted_votes(recs: DataFrame) -> DataFrame:
     return recs.where(F.col("reason").isNull()).select("partition", "offset", "timestamp", "person", "colour")
 
 
-def signed_changes(accepted: DataFrame, bucket_ms: int = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
+def signed_changes(accepted: DataFrame, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
     """Retract the person's previous colour (step 0, -1), then add the new one (step 1, +1)."""
     with_prev = neighbour(
         accepted,
@@ -89,7 +89,7 @@ def vote_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _votes(spark, tables_dir).where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
 
 
-def vote_deltas(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
+def vote_deltas(spark: SparkSession, tables_dir: str, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
     changes = signed_changes(parse_votes(spark, tables_dir), bucket_ms)
     return changes.select("partition", "offset", F.col("step").cast("int"), "person", "colour", F.col("delta").cast("int"))
 
@@ -105,7 +105,7 @@ def colour_counts_as_of(spark: SparkSession, tables_dir: str, cutoff: str = "202
 
 
 def favourite_colour_history(
-    spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_TIME_BUCKET_MS
+    spark: SparkSession, tables_dir: str, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS
 ) -> DataFrame:
     """Every successive count of a colour, decrements and zeros included."""
     changes = signed_changes(parse_votes(spark, tables_dir), bucket_ms)
@@ -119,7 +119,7 @@ def favourite_colour_history(
     return out.select("partition", "offset", F.col("step").cast("int"), "colour", "count")
 
 
-def colour_flips(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
+def colour_flips(spark: SparkSession, tables_dir: str, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
     """Per person: accepted votes, colour changes and the current colour."""
     accepted = parse_votes(spark, tables_dir)
     with_prev = neighbour(

@@ -67,7 +67,7 @@ def account_activity_forecast(spark: SparkSession, tables_dir: str, alpha: float
     return ewma_forecast(daily_activity(acc), alpha)
 
 
-def anomaly_scores(accepted: DataFrame, bucket_ms: int = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
+def anomaly_scores(accepted: DataFrame, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
     amount = F.col("amount").cast("double")
     ms = F.unix_millis("timestamp")
     prior = running(
@@ -99,6 +99,6 @@ def anomaly_scores(accepted: DataFrame, bucket_ms: int = DEFAULT_TIME_BUCKET_MS)
     return out.withColumn("score", F.coalesce(F.abs("amount_z"), F.lit(0.0)) + F.coalesce("timing_score", F.lit(0.0)))
 
 
-def transaction_anomaly_scores(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
+def transaction_anomaly_scores(spark: SparkSession, tables_dir: str, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
     acc = accepted_transactions(transaction_records(read_table_log(spark, tables_dir, TXNS)))
     return anomaly_scores(acc, bucket_ms)

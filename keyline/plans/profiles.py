@@ -49,7 +49,7 @@ def current_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_table(_profiles(spark, tables_dir))
 
 
-def profile_versions(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
+def profile_versions(spark: SparkSession, tables_dir: str, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
     """Each version with the time it started and the start of the key's next version."""
     recs = _profiles(spark, tables_dir)
     nxt = neighbour(

@@ -56,7 +56,7 @@ def lookup_join(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def asof_join(purchases: DataFrame, profiles: DataFrame, bucket_ms: int = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
+def asof_join(purchases: DataFrame, profiles: DataFrame, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
     """Left join to the profile in force at each purchase: same columns as :func:`lookup_join`."""
     stream = purchases.select("key", "timestamp", "partition", "offset", F.col("value").alias("purchase"))
     changes = profiles.select("key", "timestamp", "partition", "offset", "value")
@@ -78,7 +78,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 # ---------------------------------------------------------------- queries
 
 
-def enrich_purchases_asof(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
+def enrich_purchases_asof(spark: SparkSession, tables_dir: str, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
     return asof_join(*_inputs(spark, tables_dir), bucket_ms=bucket_ms).drop("profile")
 
 

@@ -64,7 +64,7 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_history(
-    spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_TIME_BUCKET_MS
+    spark: SparkSession, tables_dir: str, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS
 ) -> DataFrame:
     """For every token occurrence in log order, its word's count so far."""
     toks = tokens(_lines(spark, tables_dir))

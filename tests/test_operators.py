@@ -124,3 +124,17 @@ def test_replicated_table_respects_row_bound(spark, capsys):
     assert "BroadcastHashJoin" in capsys.readouterr().out
     big.explain()
     assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
+def test_range_slices_match_brute_force(spark, skewed):
+    df = spark.createDataFrame(skewed)
+    order = ["t", "seq"]
+    got = running(df, ["key"], order, None, {"s": ("sum", F.col("v"))}).toPandas().set_index("seq")["s"].sort_index()
+    prev = neighbour(df, ["key"], order, None, {"seq": F.col("seq")}).toPandas().set_index("seq")["prev_seq"]
+    want = skewed.sort_values(["key", "t", "seq"]).copy()
+    want["s"] = want.groupby("key")["v"].transform(lambda s: s.fillna(0).cumsum())
+    want["prev_seq"] = want.groupby("key")["seq"].shift(1)
+    want = want.set_index("seq")
+    assert len(got) == len(skewed) and (got == want["s"].reindex(got.index)).all()
+    w = want["prev_seq"].reindex(prev.index)
+    assert ((prev.isna() & w.isna()) | (prev == w)).all()
