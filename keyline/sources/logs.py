@@ -80,11 +80,6 @@ def decoded(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     return df.withColumns({key: utf8_text(key), value: utf8_text(value)})
 
 
-def log_position(prefix: str = "") -> Column:
-    """A struct that sorts in log order; usable with max/min/max_by."""
-    return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in LOG_ORDER])
-
-
 def read_log_stream(
     spark: SparkSession,
     folder: str,

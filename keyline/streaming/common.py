@@ -17,7 +17,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyline.operators.tables import latest_per_key
@@ -117,7 +116,3 @@ def after(cols: dict[str, np.ndarray], order: list[str], last: tuple | None) ->
 
 def select_rows(cols: dict[str, np.ndarray], mask: np.ndarray) -> dict[str, np.ndarray]:
     return cols if mask.all() else {c: a[mask] for c, a in cols.items()}
-
-
-def epoch_micros(col: str = "timestamp"):
-    return F.unix_micros(F.col(col))
