@@ -45,13 +45,21 @@ def test_anomaly_scores_match_brute_force(spark, sf001):
                 s = pd.Series(amounts, dtype="float64").std()
                 if s > 0:
                     z = (r.amount - sum(amounts) / len(amounts)) / s
-            want[(r.partition, r.offset)] = (len(amounts), z)
+            timing = None
+            if len(stamps) >= 2:
+                mean_gap = (stamps[-1] - stamps[0]) / (len(stamps) - 1)
+                timing = abs(math.log((ms - stamps[-1] + 1.0) / (mean_gap + 1.0)))
+            want[(r.partition, r.offset)] = (len(amounts), z, timing)
             amounts.append(r.amount)
             stamps.append(ms)
     got = forecasting.transaction_anomaly_scores(spark, sf001, bucket_ms=3_600_000).collect()
     assert len(got) == len(want)
     for r in got:
-        n, z = want[(r.partition, r.offset)]
+        n, z, timing = want[(r.partition, r.offset)]
+        if timing is None:
+            assert r.timing_score is None
+        else:
+            assert math.isclose(r.timing_score, timing, rel_tol=1e-9, abs_tol=1e-9)
         assert r.prior_count == n
         if z is None:
             assert r.amount_z is None

@@ -159,3 +159,12 @@ def _log_frame(spark, rows, path):
     df = spark.createDataFrame(data, "key binary, value binary, topic string, partition int, offset bigint, ms long, timestamp_type int")
     df = df.withColumn("timestamp", F.timestamp_millis("ms")).drop("ms")
     df.select("key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type").write.parquet(path)
+
+
+def test_distinct_buyers_per_day_within_error(spark, sf001):
+    sql = purchases._INPUTS_SQL + "SELECT CAST(timestamp AS DATE) AS day, count(DISTINCT key) AS buyers FROM pur GROUP BY 1"
+    exact = {d: n for d, n in rows_of_sql(sf001, sql)}
+    got = {r.day: r.buyers for r in purchases.approx_distinct_buyers_per_day(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    for day, n in exact.items():
+        assert abs(got[day] - n) <= 0.05 * n
