@@ -50,6 +50,13 @@ def transaction_records(log: DataFrame, dedupe: bool = True) -> DataFrame:
     return parsed.select("partition", "offset", "timestamp", "key", "value", "reason", "name", "amount", "time")
 
 
+def strict(recs: DataFrame) -> DataFrame:
+    """Fail the job on the first unusable record instead of setting it aside."""
+    failure = F.raise_error(F.concat(F.lit("unusable transaction at partition "), F.col("partition").cast("string"),
+                                     F.lit(" offset "), F.col("offset").cast("string"), F.lit(": "), F.col("reason")))
+    return recs.withColumn("reason", F.when(F.col("reason").isNotNull(), failure.cast("string")))
+
+
 def accepted_transactions(recs: DataFrame) -> DataFrame:
     return recs.where(F.col("reason").isNull()).select(
         "partition", "offset", "timestamp", "key", "name", "amount", "time"
@@ -256,9 +263,14 @@ def run_bank_balance_resume(
     write_table(merged, f"{output_path}/balances")
 
 
-def run_bank_balance(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Job entry point: write ``balances``, their keyed JSON ``records`` and ``rejects``."""
+def run_bank_balance(spark: SparkSession, input_path: str, output_path: str, fail_on_reject: bool = False) -> None:
+    """Job entry point: write ``balances``, their keyed JSON ``records`` and ``rejects``.
+
+    With ``fail_on_reject`` an unusable record stops the job instead.
+    """
     recs = transaction_records(read_log(spark, input_path))
+    if fail_on_reject:
+        recs = strict(recs)
     write_table(rejected_transactions(recs), f"{output_path}/rejects")
     write_table(fold_balances(accepted_transactions(recs)), f"{output_path}/balances")
     table = spark.read.parquet(f"{output_path}/balances")

@@ -116,19 +116,24 @@ def run_publish_profile_snapshot(spark: SparkSession, input_path: str, output_pa
                 output_path)
 
 
-def compacted(log: DataFrame) -> DataFrame:
-    """Keep the highest offset per (partition, key bytes); deletes kept, null keys dropped."""
+def compacted(log: DataFrame, purge_deletes: bool = False) -> DataFrame:
+    """Keep the highest offset per (partition, key bytes); null keys are dropped.
+
+    Delete records (null values) are kept, so readers of the compacted log still
+    see the key removed; ``purge_deletes`` drops them once no reader needs them.
+    """
     recs = distinct_records(log).where(F.col("key").isNotNull())
-    return latest_per_key(recs, ["partition", "key"], ["offset"], ["value", "offset", "timestamp", "topic", "timestamp_type"])
+    out = latest_per_key(recs, ["partition", "key"], ["offset"], ["value", "offset", "timestamp", "topic", "timestamp_type"])
+    return out.where(F.col("value").isNotNull()) if purge_deletes else out
 
 
 def compact_profile_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compacted(read_table_log(spark, tables_dir, PROFILES)).select("key", "value", "partition", "offset", "timestamp")
 
 
-def run_compact_log(spark: SparkSession, input_path: str, output_path: str) -> None:
+def run_compact_log(spark: SparkSession, input_path: str, output_path: str, purge_deletes: bool = False) -> None:
     """Job entry point: rewrite a changelog compacted, in the record frame."""
-    out = compacted(read_log(spark, input_path))
+    out = compacted(read_log(spark, input_path), purge_deletes)
     write_records(out.select("key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type"), output_path)
 
 

@@ -122,3 +122,14 @@ def test_run_bank_balance_outputs(spark, sf001, scratch):
     assert_matches_sql(spark.read.parquet(f"{scratch}/balances"), sf001, balances.BANK_BALANCE_SQL)
     assert rows_of_spark(spark.read.parquet(f"{scratch}/rejects").select("partition", "offset", "key", "value", "reason")) == \
         rows_of_sql(sf001, balances.TRANSACTION_REJECTS_SQL)
+
+
+def test_strict_mode_fails_on_reject(spark, scratch):
+    import pytest as _pytest
+
+    rows = [("k", '{"amount":1,"time":"2024-01-01T00:00:00Z"}', 1), ("k", '{"amount":1', 2)]
+    _txn_log(spark, rows, f"{scratch}/txn_log.parquet")
+    with _pytest.raises(Exception, match="unusable transaction at partition 0 offset 2: malformed_json"):
+        balances.run_bank_balance(spark, f"{scratch}/txn_log.parquet", f"{scratch}/out", fail_on_reject=True)
+    balances.run_bank_balance(spark, f"{scratch}/txn_log.parquet", f"{scratch}/out2")
+    assert spark.read.parquet(f"{scratch}/out2/rejects").count() == 1

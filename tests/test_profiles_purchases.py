@@ -168,3 +168,11 @@ def test_distinct_buyers_per_day_within_error(spark, sf001):
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.05 * n
+
+
+def test_compaction_can_purge_deletes(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/profile_log.parquet")
+    kept = profiles.compacted(log)
+    purged = profiles.compacted(log, purge_deletes=True)
+    assert purged.where("value IS NULL").count() == 0
+    assert kept.count() == purged.count() + kept.where("value IS NULL").count()
