@@ -26,6 +26,10 @@ def _batch(args, spark) -> None:
         balances.run_bank_balance(spark, args.input, args.output)
     elif job == "bank-balance-resume":
         balances.run_bank_balance_resume(spark, args.input, args.stored, args.output)
+    elif job == "parse-transactions":
+        balances.run_parse_transactions(spark, args.input, args.output)
+    elif job == "publish-transactions":
+        balances.run_publish_transactions(spark, args.input, args.output)
     elif job == "route-transactions":
         balances.run_route_transactions(spark, args.input, args.output)
     elif job == "deduplicate-log":
@@ -66,7 +70,8 @@ def _stream(args, spark) -> None:
         run(q)
 
 
-BATCH_JOBS = ("word-count", "favourite-colour", "bank-balance", "bank-balance-resume", "route-transactions",
+BATCH_JOBS = ("word-count", "favourite-colour", "bank-balance", "bank-balance-resume", "parse-transactions",
+              "publish-transactions", "route-transactions",
               "deduplicate-log", "compact-log", "publish-profile-snapshot", "enrich-purchases")
 STREAM_JOBS = ("word-count-stream", "bank-balance-stream", "balance-updates-stream", "favourite-colour-stream",
                "profile-table-stream", "parse-transactions-stream")

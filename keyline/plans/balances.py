@@ -213,13 +213,30 @@ def run_route_transactions(spark: SparkSession, input_path: str, output_path: st
                   output_path, partition_by=["route"])
 
 
-def publish_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def transaction_json(acc: DataFrame) -> DataFrame:
     """Accepted transactions as clean ``{"name","amount","time"}`` JSON records."""
-    acc = _accepted(spark, tables_dir)
     value = F.to_json(F.struct(F.col("key").alias("name"), F.col("amount"), format_instant(F.col("time")).alias("time")))
     return acc.select("partition", "offset", "key", value.alias("value"))
 
 
+def publish_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return transaction_json(_accepted(spark, tables_dir))
+
+
+def run_publish_transactions(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Job entry point: write accepted transactions as keyed UTF-8 JSON records."""
+    recs = transaction_json(accepted_transactions(transaction_records(read_log(spark, input_path))))
+    write_table(recs.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                            "partition", "offset"), output_path)
+
+
+def run_parse_transactions(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Job entry point: write typed rows to ``typed`` and unusable records to ``rejects``."""
+    recs = transaction_records(read_log(spark, input_path))
+    write_table(accepted_transactions(recs), f"{output_path}/typed")
+    write_table(rejected_transactions(recs), f"{output_path}/rejects")
+
+
 def encode_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balances as keyed JSON records, the way the balance job emits them."""
     b = bank_balance(spark, tables_dir)

@@ -122,8 +122,7 @@ def word_heavy_hitters(spark: SparkSession, tables_dir: str, support: float = 0.
 
 def encode_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts as keyed records: UTF-8 word, 8-byte big-endian count."""
-    counts = word_count(spark, tables_dir)
-    return counts.select(F.col("word").cast("binary").alias("key"), long_to_bytes(F.col("count")).alias("value"))
+    return encoded_counts(word_count(spark, tables_dir))
 
 
 def word_count_resume(spark: SparkSession, tables_dir: str, cutoff: str = "2024-03-16T00:00:00Z") -> DataFrame:
@@ -150,12 +149,18 @@ def run_word_count_resume(spark: SparkSession, log: DataFrame, store: str, cutof
     write_table(updated, f"{store}/current")
 
 
+def encoded_counts(counts: DataFrame) -> DataFrame:
+    """Count records: UTF-8 word as key, 8-byte big-endian count as value."""
+    return counts.select(F.col("word").cast("binary").alias("key"), long_to_bytes(F.col("count")).alias("value"))
+
+
 def run_word_count(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Job entry point: read a text log, write ``counts`` and ``rejects`` tables."""
-    lines = line_records(read_log(spark, input_path)).persist()
-    write_table(count_words(tokens(lines)), f"{output_path}/counts")
+    """Job entry point: read a text log; write the ``counts`` table, the same counts as
+    keyed ``records`` (8-byte values), and ``rejects`` (null lines)."""
+    lines = line_records(read_log(spark, input_path))
     write_table(null_line_rejects(lines), f"{output_path}/rejects")
-    lines.unpersist()
+    write_table(count_words(tokens(lines)), f"{output_path}/counts")
+    write_table(encoded_counts(spark.read.parquet(f"{output_path}/counts")), f"{output_path}/records")
 
 
 

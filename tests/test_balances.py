@@ -133,3 +133,13 @@ def test_strict_mode_fails_on_reject(spark, scratch):
         balances.run_bank_balance(spark, f"{scratch}/txn_log.parquet", f"{scratch}/out", fail_on_reject=True)
     balances.run_bank_balance(spark, f"{scratch}/txn_log.parquet", f"{scratch}/out2")
     assert spark.read.parquet(f"{scratch}/out2/rejects").count() == 1
+
+
+def test_run_parse_and_publish_transactions(spark, sf001, scratch):
+    balances.run_parse_transactions(spark, f"{sf001}/txn_log.parquet", f"{scratch}/parsed")
+    assert_matches_sql(spark.read.parquet(f"{scratch}/parsed/typed"), sf001, balances.PARSE_TRANSACTIONS_SQL)
+    assert_matches_sql(spark.read.parquet(f"{scratch}/parsed/rejects"), sf001, balances.TRANSACTION_REJECTS_SQL)
+    balances.run_publish_transactions(spark, f"{sf001}/txn_log.parquet", f"{scratch}/published")
+    back = spark.read.parquet(f"{scratch}/published").select(
+        "partition", "offset", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+    assert_matches_sql(back, sf001, balances.PUBLISH_TRANSACTIONS_SQL)

@@ -65,5 +65,8 @@ def test_run_word_count_writes_counts_and_rejects(spark, sf001, scratch):
     words.run_word_count(spark, f"{sf001}/line_log.parquet", scratch)
     counts = spark.read.parquet(f"{scratch}/counts")
     assert_matches_sql(counts, sf001, words.WORD_COUNT_SQL)
+    records = spark.read.parquet(f"{scratch}/records")
+    back = records.select(F.col("key").cast("string").alias("word"), bytes_to_long(F.col("value")).alias("count"))
+    assert_matches_sql(back, sf001, words.WORD_COUNT_SQL)
     rejects = spark.read.parquet(f"{scratch}/rejects")
     assert set(r.reason for r in rejects.collect()) <= {"null_value"}
