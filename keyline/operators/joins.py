@@ -27,11 +27,15 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def replicated_table(table: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialise ``table`` whole; mark it for broadcast only when its row count is in bound."""
+    """Materialise ``table`` whole; mark it for broadcast only when its row count is in bound.
+
+    A table over the bound is hinted to a sort-merge join, so neither the
+    planner's size estimate nor adaptive re-planning replicates it anyway.
+    """
     ensure_rdd_checkpoint_dir(table.sparkSession)
     whole = table.checkpoint(eager=True)
     rows = whole.count()
-    return F.broadcast(whole) if rows <= max_broadcast_rows else whole
+    return F.broadcast(whole) if rows <= max_broadcast_rows else whole.hint("merge")
 
 
 def lookup_join(
