@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyline.operators.ordered import last_seen
+from keyline.operators.ordered import TimeSlices, last_seen
 from keyline.session import ensure_rdd_checkpoint_dir
 
 # Largest table replicated to every task: a row bound, checked before use.
@@ -62,7 +62,7 @@ def asof_join(
     changes: DataFrame,
     key: str,
     order: list[str],
-    bucket: Column,
+    bucket: Column | TimeSlices | None,
     value: str = "value",
     name: str = "in_force",
 ) -> DataFrame:

@@ -10,11 +10,15 @@ and work in two levels:
 2. join the carries back on ``(key, slice)`` and finish with a window
    partitioned by ``(key, slice)``, so one task holds one slice of one key.
 
-Slices are computed from the row itself, so a recomputed task gets the same
-slice. The default is a one-minute slice of log time (per-partition scans use
-runs of offsets, which bound a slice to a fixed number of records). A log
-where one key can burst into a single minute can use *range* slices instead
-(``bucket=None``): the rows are range-partitioned on ``(key, order)``, which cuts
+Slices are computed from the data alone, so a recomputed task gets the same
+slice. The default is a one-minute slice of log time (:class:`TimeSlices`); a
+key's minute holding more than ``max_rows`` rows is cut further at millisecond
+boundaries, by a running count over that minute's per-millisecond row counts,
+so a key bursting into one minute is still spread over many tasks. Only the
+rows of such hot minutes take the extra shuffle. Per-partition scans use runs
+of offsets, which bound a slice to a fixed number of records by construction.
+*Range* slices (``bucket=None``) are the alternative for orders that do not
+start with a time: the rows are range-partitioned on ``(key, order)``, which cuts
 them into contiguous ranges of about equal size whatever the distribution,
 and are written once to the shared checkpoint folder so that both levels see
 the same slices.
@@ -24,6 +28,8 @@ Key columns must not be null.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,14 +43,32 @@ DEFAULT_TIME_BUCKET_MS = 60_000
 # Per-partition scans slice offsets into runs of this many offsets: a run holds
 # at most this many records whatever the data, so it needs no sampling.
 DEFAULT_OFFSET_BUCKET = 100_000
+# A time slice of one key with more rows than this is cut at millisecond
+# boundaries into pieces of about this many rows (one task's sort).
+DEFAULT_MAX_SLICE_ROWS = 1_000_000
+
 
+@dataclass(frozen=True)
+class TimeSlices:
+    """Fixed-width slices of the time column ``ts`` (the first order column).
+
+    A key's slice with more than ``max_rows`` rows is split at millisecond
+    boundaries into consecutive pieces of about ``max_rows`` rows each (a piece
+    can exceed it only by the rows of a single millisecond).
+    """
 
-def time_bucket(ts: Column | str = "timestamp", width_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> Column | None:
-    """Fixed-width time slices; ``None`` width means balanced range slices."""
+    ts: str = "timestamp"
+    width_ms: int = DEFAULT_TIME_BUCKET_MS
+    max_rows: int = DEFAULT_MAX_SLICE_ROWS
+
+
+def time_bucket(
+    ts: str = "timestamp", width_ms: int | None = DEFAULT_TIME_BUCKET_MS, max_rows: int = DEFAULT_MAX_SLICE_ROWS
+) -> TimeSlices | None:
+    """Time slices of ``width_ms``; ``None`` width means balanced range slices."""
     if width_ms is None:
         return None
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_millis(c) / F.lit(width_ms)).cast("bigint")
+    return TimeSlices(ts, width_ms, max_rows)
 
 
 def offset_bucket(offset: Column | str = "offset", width: int = DEFAULT_OFFSET_BUCKET) -> Column:
@@ -67,7 +91,36 @@ def range_slices(df: DataFrame, keys: list[str], order: list, slices: int | None
     return ranged.withColumn(BUCKET, F.spark_partition_id().cast("bigint")).checkpoint(eager=True)
 
 
-def _sliced(df: DataFrame, keys: list[str], order: list, bucket: Column | None) -> DataFrame:
+def split_time_slices(df: DataFrame, keys: list[str], slices: TimeSlices) -> DataFrame:
+    """Add ``BUCKET`` as ``(slice, piece)``: time slices, hot ones cut into pieces.
+
+    Sizes come from counts, so the assignment is the same however often a task
+    runs. Only rows of hot ``(key, slice)`` groups (at most rows / ``max_rows``
+    of them) reach the per-millisecond counts, and a hot slice has at most
+    ``width_ms`` of those, which is all one task holds for the running count.
+    The resulting cut table joins back by a left join that adaptive execution
+    broadcasts when its measured size is small; rows outside hot slices keep
+    piece 0.
+    """
+    ms = F.unix_millis(F.col(slices.ts))
+    d = df.withColumns({"_kl_slice": F.floor(ms / F.lit(slices.width_ms)).cast("bigint"), "_kl_ms": ms}).where(
+        F.col("_kl_slice").isNotNull()
+    )
+    hot = d.groupBy(*keys, "_kl_slice").count().where(F.col("count") > slices.max_rows).drop("count")
+    per_ms = d.join(hot, on=[*keys, "_kl_slice"], how="left_semi").groupBy(*keys, "_kl_slice", "_kl_ms").count()
+    before = Window.partitionBy(*keys, "_kl_slice").orderBy("_kl_ms").rowsBetween(Window.unboundedPreceding, -1)
+    rows_before = F.coalesce(F.sum("count").over(before), F.lit(0))
+    cuts = per_ms.select(
+        *keys, "_kl_slice", "_kl_ms", F.floor(rows_before / F.lit(slices.max_rows)).cast("bigint").alias("_kl_piece")
+    )
+    out = d.join(cuts, on=[*keys, "_kl_slice", "_kl_ms"], how="left")
+    piece = F.coalesce(F.col("_kl_piece"), F.lit(0).cast("bigint"))
+    return out.withColumn(BUCKET, F.struct(F.col("_kl_slice"), piece.alias("_kl_piece"))).drop(
+        "_kl_slice", "_kl_piece", "_kl_ms"
+    )
+
+
+def _sliced(df: DataFrame, keys: list[str], order: list, bucket: Column | TimeSlices | None) -> DataFrame:
     """Add the slice column (range slices when ``bucket`` is None).
 
     Rows without an order position (null bucket) have no place in the scan;
@@ -76,6 +129,8 @@ def _sliced(df: DataFrame, keys: list[str], order: list, bucket: Column | None)
     """
     if bucket is None:
         return range_slices(df, keys, order)
+    if isinstance(bucket, TimeSlices):
+        return split_time_slices(df, keys, bucket)
     return df.withColumn(BUCKET, bucket).where(F.col(BUCKET).isNotNull())
 
 
@@ -98,7 +153,7 @@ def running(
     df: DataFrame,
     keys: list[str],
     order: list,
-    bucket: Column | None,
+    bucket: Column | TimeSlices | None,
     measures: dict[str, tuple[str, Column]],
     exclusive: bool = False,
 ) -> DataFrame:
@@ -135,7 +190,7 @@ def neighbour(
     df: DataFrame,
     keys: list[str],
     order: list,
-    bucket: Column | None,
+    bucket: Column | TimeSlices | None,
     payload: dict[str, Column],
     direction: str = "previous",
     prefix: str = "prev_",
@@ -165,7 +220,7 @@ def last_seen(
     df: DataFrame,
     keys: list[str],
     order: list,
-    bucket: Column | None,
+    bucket: Column | TimeSlices | None,
     value: Column,
     name: str,
     exclusive: bool = False,

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyline.operators import aggregates, joins, records
-from keyline.operators.ordered import last_seen, neighbour, running
+from keyline.operators.ordered import TimeSlices, last_seen, neighbour, running
 from keyline.plans import words
 
 
@@ -57,10 +57,23 @@ def skewed(spark):
     return pd.DataFrame(rows, columns=["key", "t", "seq", "v"])
 
 
-@pytest.mark.parametrize("width", [1, 7, 1000])
-def test_ordered_scans_match_brute_force(spark, skewed, width):
-    df = spark.createDataFrame(skewed)
-    bucket = F.floor(F.col("t") / width)
+_SLICINGS = {
+    "width 1": 1,
+    "width 7": 7,
+    "width 1000": 1000,
+    # one-row bound: every slice with two or more rows is cut at each millisecond
+    "time, all hot": TimeSlices("ts", 50, 1),
+    "time, hot key only": TimeSlices("ts", 50, 40),
+    "time, none hot": TimeSlices("ts", 50, 10_000),
+}
+
+
+@pytest.mark.parametrize("slicing", list(_SLICINGS))
+def test_ordered_scans_match_brute_force(spark, skewed, slicing):
+    df = spark.createDataFrame(skewed).withColumn("ts", F.timestamp_millis("t"))
+    bucket = _SLICINGS[slicing]
+    if isinstance(bucket, int):
+        bucket = F.floor(F.col("t") / bucket)
     order = ["t", "seq"]
     got = running(df, ["key"], order, bucket, {"s": ("sum", F.col("v")), "m": ("max", F.col("v"))}).toPandas()
     excl = running(df, ["key"], order, bucket, {"p": ("max", F.col("v"))}, exclusive=True).toPandas()
