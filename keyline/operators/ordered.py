@@ -46,6 +46,11 @@ DEFAULT_OFFSET_BUCKET = 100_000
 # A time slice of one key with more rows than this is cut at millisecond
 # boundaries into pieces of about this many rows (one task's sort).
 DEFAULT_MAX_SLICE_ROWS = 1_000_000
+# Slice and piece share one bigint, ``slice * MAX_PIECES + piece``, which keeps
+# their order and sorts and hashes faster than a struct. Pieces past the last
+# merge into it: that only makes the last piece larger. Slice numbers stay in
+# range for millisecond-wide slices until the year 2248.
+MAX_PIECES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -92,7 +97,7 @@ def range_slices(df: DataFrame, keys: list[str], order: list, slices: int | None
 
 
 def split_time_slices(df: DataFrame, keys: list[str], slices: TimeSlices) -> DataFrame:
-    """Add ``BUCKET`` as ``(slice, piece)``: time slices, hot ones cut into pieces.
+    """Add ``BUCKET`` for ``(slice, piece)``: time slices, hot ones cut into pieces.
 
     Sizes come from counts, so the assignment is the same however often a task
     runs. Only rows of hot ``(key, slice)`` groups (at most rows / ``max_rows``
@@ -114,8 +119,8 @@ def split_time_slices(df: DataFrame, keys: list[str], slices: TimeSlices) -> Dat
         *keys, "_kl_slice", "_kl_ms", F.floor(rows_before / F.lit(slices.max_rows)).cast("bigint").alias("_kl_piece")
     )
     out = d.join(cuts, on=[*keys, "_kl_slice", "_kl_ms"], how="left")
-    piece = F.coalesce(F.col("_kl_piece"), F.lit(0).cast("bigint"))
-    return out.withColumn(BUCKET, F.struct(F.col("_kl_slice"), piece.alias("_kl_piece"))).drop(
+    piece = F.least(F.coalesce(F.col("_kl_piece"), F.lit(0).cast("bigint")), F.lit(MAX_PIECES - 1))
+    return out.withColumn(BUCKET, F.col("_kl_slice") * F.lit(MAX_PIECES) + piece).drop(
         "_kl_slice", "_kl_piece", "_kl_ms"
     )
 
@@ -134,6 +139,17 @@ def _sliced(df: DataFrame, keys: list[str], order: list, bucket: Column | TimeSl
     return df.withColumn(BUCKET, bucket).where(F.col(BUCKET).isNotNull())
 
 
+def slice_rows(
+    df: DataFrame, keys: list[str], order: list, bucket: Column | TimeSlices | None, name: str = "slice"
+) -> DataFrame:
+    """``df`` with its slice as column ``name``, to share between scans of the same rows.
+
+    Pass ``F.col(name)`` as the bucket of each scan: chained scans over the same
+    keys and order then count and cut the slices once instead of once per scan.
+    """
+    return _sliced(df, keys, order, bucket).withColumnRenamed(BUCKET, name)
+
+
 def _cols(names) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 

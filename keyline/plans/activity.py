@@ -15,14 +15,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.operators.ordered import DEFAULT_TIME_BUCKET_MS, neighbour, running, time_bucket
+from keyline.operators.ordered import DEFAULT_TIME_BUCKET_MS, neighbour, running, slice_rows, time_bucket
 from keyline.plans.balances import TRANSACTIONS_CTE_SQL, TXNS, accepted_transactions, transaction_records
 from keyline.sources.logs import LOG_ORDER, read_table_log
 
 
 def sessions(accepted: DataFrame, gap_minutes: int = 30, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
-    bucket = time_bucket("timestamp", bucket_ms)
-    prev = neighbour(accepted, ["key"], LOG_ORDER, bucket, {"timestamp": F.col("timestamp")})
+    """Sessions per account: a gap of more than ``gap_minutes`` starts a new one.
+
+    Both ordered scans (previous timestamp, then the running session number) see
+    the same rows in the same order, so the slices are computed once for both.
+    """
+    sliced = slice_rows(accepted, ["key"], LOG_ORDER, time_bucket("timestamp", bucket_ms), "_kl_session_slice")
+    bucket = F.col("_kl_session_slice")
+    prev = neighbour(sliced, ["key"], LOG_ORDER, bucket, {"timestamp": F.col("timestamp")})
     gap_ms = F.unix_millis("timestamp") - F.unix_millis("prev_timestamp")
     starts = F.when(F.col("prev_timestamp").isNull() | (gap_ms > gap_minutes * 60_000), 1).otherwise(0)
     numbered = running(
