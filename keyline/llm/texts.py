@@ -28,18 +28,24 @@ def tokenizer_json(spark: SparkSession, tokenizer: str | None):
         return spark.sparkContext.broadcast(file.read())
 
 
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All text bytes of a column, and each text's offset into them (not from 0 in a slice); a null text is empty."""
+    texts = column.cast(pa.large_binary())
+    texts = pc.fill_null(texts, b"") if texts.null_count else texts
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    return np.frombuffer(data or b"", np.uint8), ends
+
+
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cuts batches into runs of rows with about `size` bytes of text; null texts count as empty.
 
     Yields the rows, their text bytes joined, and the rows' offsets into those bytes.
     """
     for batch in batches:
-        texts = batch.column(column).cast(pa.large_binary())
-        texts = pc.fill_null(texts, b"") if texts.null_count else texts
-        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+        data, ends = text_bytes(batch.column(column))
         at = 0
-        while at < len(texts):
+        while at < batch.num_rows:
             to = max(at + 1, int(np.searchsorted(ends, ends[at] + size, side="right")) - 1)
             yield batch.slice(at, to - at), data[ends[at] : ends[to]], ends[at : to + 1] - ends[at]
             at = to
