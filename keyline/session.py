@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every keyline session wants: adaptive execution (runtime join
 # strategy, skew splitting, partition coalescing), UTC instants, the RocksDB
@@ -44,10 +44,10 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -70,3 +70,25 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_dir(spark, "keyline-rdd"))
+
+
+class StepTables:
+    """Intermediate tables of one run, each written whole to the shared folder and read back.
+
+    Like a reliable checkpoint they cut lineage and survive lost executors, and a step that
+    nothing reads any more can be removed. Only tables that this object wrote are removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.written = spark, new_run_dir(spark, name), set()
+
+    def write(self, table: DataFrame, step: str) -> DataFrame:
+        table.write.parquet(f"{self.folder}/{step}")
+        self.written.add(step)
+        return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{step}")
+
+    def remove(self, step: str) -> None:
+        if step in self.written:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{step}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.written.remove(step)
