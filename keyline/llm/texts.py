@@ -101,7 +101,9 @@ _POWERS: dict[str, np.ndarray] = {}
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_POWERS.get("up", ())) < n:
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            _POWERS[name] = np.cumprod(np.concatenate([[1], np.full(max(n, BLOCK_BYTES) - 1, base, np.uint64)]).astype(np.uint64))
+            factors = np.full(max(n, 2 * BLOCK_BYTES), base, np.uint64)
+            factors[0] = 1
+            _POWERS[name] = np.cumprod(factors)
     return _POWERS["up"][:n], _POWERS["down"]
 
 
