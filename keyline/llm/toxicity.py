@@ -103,28 +103,47 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], rows: int = 2
     return Chain(tuple(categories), tuple(telling.to_pylist()), tuple(weights))
 
 
+def probabilities(data: np.ndarray, offsets: np.ndarray, chain: Chain) -> np.ndarray:
+    """A column for each category, in the order of the chain."""
+    x = features(data, offsets, pa.array(chain.vocabulary, pa.large_binary()))
+    for weights in chain.weights:
+        x = np.column_stack([x, predict(x, weights)])
+    return x[:, -len(chain.categories) :].astype(float)
+
+
 def score(docs: DataFrame, chain: Chain) -> DataFrame:
     """doc_id and the probability of each category for every whole text; null texts count as empty, repeated rows stay."""
     broadcast, names = docs.sparkSession.sparkContext.broadcast(chain), ["doc_id", *chain.categories]
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chain = broadcast.value
-        vocabulary = pa.array(chain.vocabulary, pa.large_binary())
         for rows, data, offsets in blocks(batches):
-            x = features(data, offsets, vocabulary)
-            for weights in chain.weights:
-                x = np.column_stack([x, predict(x, weights)])
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *(pa.array(p.astype(float)) for p in x.T[-len(chain.categories) :])], names)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *map(pa.array, probabilities(data, offsets, broadcast.value).T)], names)
 
     return docs.select("doc_id", "text").mapInArrow(scored, ", ".join(["doc_id long", *(f"{c} double" for c in chain.categories)]))
 
 
+def below(docs: DataFrame, chain: Chain, category: str, threshold: float) -> DataFrame:
+    """The rows of `docs`, unchanged, whose text has a lower probability of `category` than `threshold`."""
+    broadcast = docs.sparkSession.sparkContext.broadcast(chain)
+
+    def kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        column = broadcast.value.categories.index(category)
+        for rows, data, offsets in blocks(batches):
+            yield rows.filter(pa.array(probabilities(data, offsets, broadcast.value)[:, column] < threshold))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def fit_corpus(docs: DataFrame, labels: DataFrame) -> Chain:
     """The chain for the corpus's labels: junk text first, then toxic text."""
     return fit(docs, labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic"), ["junk", "toxic"])
 
 
-def corpus_toxicity(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
+#: A text counts as toxic from this probability up: clean texts in held-out data stay below it.
+TOXIC_FROM = 0.3
+
+
+def corpus_toxicity(spark: SparkSession, tables_dir: str, threshold: float = TOXIC_FROM) -> DataFrame:
     """Toxicity of every document, from labels outside the held-out fifth.
 
     `score` is the probability that the text is toxic, `junk` that of low quality; `predicted` is 1 from `threshold` up.
