@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyline.llm.texts import blocks, mix, slice_hashes, text_bytes, words
+from keyline.llm.texts import HASHED_BYTES, blocks, mix, slice_hashes, text_bytes, words
 
 #: Cells of a stored fingerprint: enough to recover about 16 differing digests.
 CELLS = 24
@@ -126,7 +126,7 @@ def compare(rows: DataFrame, text: str, versions: list[str], digests: bool = Fal
     made |= {f"{c}_{side}": "array<bigint>" for c in versions for side in ("removed", "added")} if digests else {}
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in blocks(batches, text):
+        for batch, data, offsets in blocks(batches, text, HASHED_BYTES):
             n = batch.num_rows
             columns, own = {}, paragraph_digests(data, offsets)
             for name in (text, *versions):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm.texts import LOWER, blocks, mix, read_table, slice_hashes, words
+from keyline.llm.texts import HASHED_BYTES, LOWER, blocks, mix, read_table, slice_hashes, words
 from keyline.operators.components import connected_components
 from keyline.session import StepTables
 
@@ -71,7 +71,7 @@ def known_sets(docs: DataFrame, like: Similarity) -> DataFrame:
 
     def known(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
-        for rows, data, offsets in blocks(batches):
+        for rows, data, offsets in blocks(batches, size=HASHED_BYTES):
             sizes, ids = [], []
             for tokens in token_sets(data, offsets, like.words):
                 sizes.append(len(tokens))
@@ -156,7 +156,7 @@ def index(docs: DataFrame, levels: np.ndarray, like: Similarity) -> DataFrame:
     broadcast = docs.sparkSession.sparkContext.broadcast(levels)
 
     def entered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in blocks(batches):
+        for _, data, offsets in blocks(batches, size=HASHED_BYTES):
             entries, owners, counts = [], [], []
             for tokens in token_sets(data, offsets, like.words):
                 if len(tokens):
@@ -243,7 +243,7 @@ def _sets(docs: DataFrame, levels: np.ndarray, like: Similarity) -> DataFrame:
     broadcast = docs.sparkSession.sparkContext.broadcast(levels)
 
     def made(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in blocks(batches):
+        for rows, data, offsets in blocks(batches, size=HASHED_BYTES):
             sets = list(token_sets(data, offsets, like.words))
             often = [int((levels_of(t, broadcast.value) == FREQUENT).sum()) for t in sets]
             columns = [rows.column("id"), pa.array([len(t) for t in sets], pa.int64()), pa.array(often, pa.int64()), pa.array([t.tobytes() for t in sets], pa.binary())]

@@ -15,11 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm.texts import blocks, ragged, read_table, slice_hashes
+from keyline.llm.texts import HASHED_BYTES, blocks, ragged, read_table, slice_hashes
 
 ANCHOR_BYTES = 64
-#: Text bytes handled at once; they take some 60 times as much memory.
-PART_BYTES = 1 << 20
 #: Bits of the filter that picks anchors with differing surroundings. A full filter only lets more of them through.
 FILTER_BITS = 1 << 25
 #: Surroundings in one column-wise construction, unless a single anchor has more.
@@ -72,7 +70,7 @@ def surroundings(docs: DataFrame, length: int, only: np.ndarray | None = None) -
     broadcast = docs.sparkSession.sparkContext.broadcast(only)
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in blocks(batches, size=PART_BYTES):
+        for rows, data, offsets in blocks(batches, size=HASHED_BYTES):
             owner, anchor, at, first, last = anchors(data, offsets, length)
             around = slice_hashes(data, first, last + length)
             key = rows.column("key").to_numpy(zero_copy_only=False)

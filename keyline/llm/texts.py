@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Text bytes handled at once. A longer document is a block of its own.
 BLOCK_BYTES = 4 << 20
+#: The same for work with 64-bit hashes at every byte, which take some 60 times as much memory.
+HASHED_BYTES = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -101,7 +103,7 @@ _POWERS: dict[str, np.ndarray] = {}
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_POWERS.get("up", ())) < n:
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            factors = np.full(max(n, 2 * BLOCK_BYTES), base, np.uint64)
+            factors = np.full(max(n, HASHED_BYTES + (HASHED_BYTES >> 2)), base, np.uint64)
             factors[0] = 1
             _POWERS[name] = np.cumprod(factors)
     return _POWERS["up"][:n], _POWERS["down"]
