@@ -171,21 +171,31 @@ def index(docs: DataFrame, levels: np.ndarray, like: Similarity) -> DataFrame:
     return docs.select("text").mapInArrow(entered, "entry long, ranked long")
 
 
-def linked(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
-    """The pairs (a, b) whose whole token sets are similar enough."""
+def verified(pairs: DataFrame, sets: DataFrame, column: str, kind: type, like: Similarity) -> DataFrame:
+    """The pairs (a, b) that are similar enough by the hashes in `column` of `sets`."""
 
-    def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
-                x, y = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
+                x, y = np.frombuffer(one.as_buffer(), kind), np.frombuffer(other.as_buffer(), kind)
                 x, y = (x, y) if len(x) < len(y) else (y, x)
                 both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
                 keep.append(100 * both >= like.percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    one, other = (sets.select(F.col("id").alias(end), F.col("tokens").alias(name)) for end, name in (("a", "one"), ("b", "other")))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(verified, "a long, b long")
+    one, other = (sets.select(F.col("id").alias(end), F.col(column).alias(name)) for end, name in (("a", "one"), ("b", "other")))
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(kept, "a long, b long")
+
+
+def linked(steps: StepTables, name: str, pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """The pairs (a, b) whose whole token sets are similar enough.
+
+    Half of each hash decides first: it can only make sets look more alike. Few pairs are left for the whole hashes.
+    """
+    likely = steps.write(verified(pairs, sets, "halves", np.uint32, like), f"{name}-likely")
+    needed = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    return steps.write(verified(likely, sets.join(needed, "id", "left_semi"), "tokens", np.uint64, like), name)
 
 
 def similar_sizes(like: Similarity) -> Column:
@@ -217,10 +227,10 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     met = steps.write(entries.join(shared, "entry").select("entry", own.alias("id"), "best").distinct().select("entry", "id", F.col("best").bitwiseAND((1 << ID_BITS) - 1).alias("best"), F.col("best").alias("ranked")), "met")
 
     wanted = met.select("id").distinct().join(known.where("doc_id is not null").groupBy("id").agg(F.min("doc_id").alias("doc_id")), "id")
-    sets = steps.write(_sets(docs.select("doc_id", "text").join(wanted, "doc_id"), levels, like), "sets")
+    sets = steps.write(_sets(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id", "id", "text"]), levels, like), "sets")
 
     first = met.where("id != best").groupBy("id").agg(F.min("ranked").bitwiseAND((1 << ID_BITS) - 1).alias("b")).select(F.col("id").alias("a"), "b")
-    links = steps.write(linked(first, sets, like), "links")
+    links = linked(steps, "links", first, sets, like)
     labels = connected_components(links)
 
     sizes = sets.select("id", "n", "f").join(labels.withColumnRenamed("node", "id"), "id", "left").select("id", "n", "f", F.coalesce("component", "id").alias("component"))
@@ -230,7 +240,7 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     others = placed.select("entry", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "f", "component")))
     rest = apart.join(others, "entry").where((F.col("component_a") != F.col("component_b")) & similar_sizes(like))
     rest = steps.write(rest.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct(), "apart")
-    component = connected_components(links.unionByName(linked(rest, sets, like)))
+    component = connected_components(links.unionByName(linked(steps, "late-links", rest, sets, like)))
 
     grouped = known.where("n > 0").join(component.withColumnRenamed("node", "id"), "id", "left").select("doc_id", "n", F.coalesce("component", "id").alias("component"))
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -239,18 +249,18 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
 
 
 def _sets(docs: DataFrame, levels: np.ndarray, like: Similarity) -> DataFrame:
-    """id, n, f (frequent tokens) and the sorted tokens of each document's set."""
+    """id, n, f (frequent tokens), the sorted tokens of each document's set, and their lower halves, also sorted."""
     broadcast = docs.sparkSession.sparkContext.broadcast(levels)
 
     def made(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in blocks(batches, size=HASHED_BYTES):
             sets = list(token_sets(data, offsets, like.words))
             often = [int((levels_of(t, broadcast.value) == FREQUENT).sum()) for t in sets]
-            columns = [rows.column("id"), pa.array([len(t) for t in sets], pa.int64()), pa.array(often, pa.int64()), pa.array([t.tobytes() for t in sets], pa.binary())]
-            batch = pa.RecordBatch.from_arrays(columns, ["id", "n", "f", "tokens"])
+            columns = [rows.column("id"), pa.array([len(t) for t in sets], pa.int64()), pa.array(often, pa.int64()), pa.array([t.tobytes() for t in sets], pa.binary()), pa.array([np.sort(t.astype(np.uint32)).tobytes() for t in sets], pa.binary())]
+            batch = pa.RecordBatch.from_arrays(columns, ["id", "n", "f", "tokens", "halves"])
             yield batch.filter(pa.compute.equal(pa.array([set_id(t) for t in sets], pa.int64()), rows.column("id")))
 
-    return docs.select("id", "text").mapInArrow(made, "id long, n long, f long, tokens binary").dropDuplicates(["id"])
+    return docs.select("id", "text").mapInArrow(made, "id long, n long, f long, tokens binary, halves binary")
 
 
 def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
