@@ -29,6 +29,9 @@ COUNTERS, COUNTERS_IN_ROW = 1 << 22, 1 << 17
 FREQUENT = 6
 #: Set ids have 60 bits; those above them rank how well a set stands for its neighbours.
 ID_BITS = 60
+#: Least percentage of rare tokens at each rank. A set without any is best; one with over 8 % links with none of its size
+#: that it shares frequent tokens with alone.
+RANKS = (0, 0, 1, 2, 4, 6, 8, 12)
 
 
 @dataclass(frozen=True)
@@ -65,26 +68,43 @@ def set_id(tokens: np.ndarray) -> int:
     return int(mix(np.array([mix(tokens).sum(dtype=np.uint64) + np.uint64(len(tokens))], np.uint64))[0]) & ((1 << ID_BITS) - 1)
 
 
+def profile(tokens: np.ndarray) -> bytes:
+    """How many tokens fall on each of some 1/8 as many places. Counts from 255 up read as any number."""
+    places = 1 << max(3, len(tokens).bit_length() - 3)
+    return np.minimum(np.bincount((tokens % np.uint64(places)).astype(np.int64), minlength=places), 255).astype(np.uint8).tobytes()
+
+
+def may_link(n_a: int, n_b: int, a: bytes, b: bytes, like: Similarity) -> bool:
+    """False if the profiles of two sets leave too few tokens that both could hold."""
+    x, y = (np.frombuffer(p, np.uint8).astype(np.int64) for p in (a, b))
+    if max(x.max(), y.max()) == 255:
+        return True
+    places = min(len(x), len(y))
+    both = int(np.minimum(x.reshape(-1, places).sum(axis=0), y.reshape(-1, places).sum(axis=0)).sum())
+    return 100 * both >= like.percent * (n_a + n_b - both)
+
+
 def known_sets(docs: DataFrame, like: Similarity) -> DataFrame:
-    """A row for each document (doc_id, n, id) and rows of the frequency sketch (row, counts): how many sets of this task hold
+    """A row for each document (doc_id, n, id, profile) and rows of the frequency sketch (row, counts): how many sets of this task hold
     a token that falls on each counter."""
 
     def known(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
         for rows, data, offsets in blocks(batches, size=HASHED_BYTES):
-            sizes, ids = [], []
+            sizes, ids, profiles = [], [], []
             for tokens in token_sets(data, offsets, like.words):
                 sizes.append(len(tokens))
                 ids.append(set_id(tokens))
+                profiles.append(profile(tokens))
                 np.add.at(counts, (tokens % np.uint64(COUNTERS)).astype(np.int64), np.uint32(1))
             nothing = pa.nulls(len(ids))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), nothing.cast(pa.int32()), nothing.cast(pa.binary())], schema)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(profiles, pa.binary()), nothing.cast(pa.int32()), nothing.cast(pa.binary())], schema)
         for i, part in enumerate(counts.reshape(-1, COUNTERS_IN_ROW)):
             if part.any():
-                yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64())] * 3 + [pa.array([i], pa.int32()), pa.array([zlib.compress(part.astype("<u4").tobytes(), 1)])], schema)
+                yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64())] * 3 + [pa.nulls(1).cast(pa.binary()), pa.array([i], pa.int32()), pa.array([zlib.compress(part.astype("<u4").tobytes(), 1)])], schema)
 
-    schema = ["doc_id", "n", "id", "row", "counts"]
-    return docs.select("doc_id", "text").mapInArrow(known, "doc_id long, n long, id long, row int, counts binary")
+    schema = ["doc_id", "n", "id", "profile", "row", "counts"]
+    return docs.select("doc_id", "text").mapInArrow(known, "doc_id long, n long, id long, profile binary, row int, counts binary")
 
 
 def token_levels(sketches: DataFrame) -> np.ndarray:
@@ -163,7 +183,8 @@ def index(docs: DataFrame, levels: np.ndarray, like: Similarity) -> DataFrame:
                     level = levels_of(tokens, broadcast.value)
                     order, rare = np.argsort(level, kind="stable"), int((level < FREQUENT).sum())
                     entries.append(index_entries(tokens[order[:rare]], tokens[order[rare:]], like))
-                    owners.append(min(7, 20 * rare // len(tokens)) << ID_BITS | set_id(tokens))
+                    rank = sum(100 * rare >= least * len(tokens) for least in RANKS[1:]) if rare else 0
+                    owners.append(rank << ID_BITS | set_id(tokens))
                     counts.append(len(entries[-1]))
             if entries:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries).view(np.int64)), pa.array(np.repeat(np.array(owners, np.int64), counts))], ["entry", "ranked"])
@@ -171,41 +192,52 @@ def index(docs: DataFrame, levels: np.ndarray, like: Similarity) -> DataFrame:
     return docs.select("text").mapInArrow(entered, "entry long, ranked long")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, column: str, kind: type, like: Similarity) -> DataFrame:
-    """The pairs (a, b) that are similar enough by the hashes in `column` of `sets`."""
+def verified(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """The pairs (a, b) that are similar enough by the tokens of both."""
 
     def kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
-                x, y = np.frombuffer(one.as_buffer(), kind), np.frombuffer(other.as_buffer(), kind)
+                x, y = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
                 x, y = (x, y) if len(x) < len(y) else (y, x)
                 both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
                 keep.append(100 * both >= like.percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    one, other = (sets.select(F.col("id").alias(end), F.col(column).alias(name)) for end, name in (("a", "one"), ("b", "other")))
+    one, other = (sets.select(F.col("id").alias(end), F.col("tokens").alias(name)) for end, name in (("a", "one"), ("b", "other")))
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(kept, "a long, b long")
 
 
-def linked(steps: StepTables, name: str, pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+def linked(steps: StepTables, name: str, pairs: DataFrame, docs: DataFrame, known: DataFrame, like: Similarity) -> DataFrame:
     """The pairs (a, b) whose whole token sets are similar enough.
 
-    Half of each hash decides first: it can only make sets look more alike. Few pairs are left for the whole hashes.
+    Profiles, a hundredth of the sets' size, rule out most pairs, so only the texts of likely pairs are read again.
     """
-    likely = steps.write(verified(pairs, sets, "halves", np.uint32, like), f"{name}-likely")
+    profiles = known.select("id", "n", "profile").dropDuplicates(["id"])
+
+    def possible(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(c).to_pylist() for c in ("n_a", "n_b", "profile_a", "profile_b")]
+            yield batch.select(["a", "b"]).filter(pa.array([may_link(*row, like) for row in zip(*columns, strict=True)], pa.bool_()))
+
+    one, other = (profiles.select(F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("profile").alias(f"profile_{end}")) for end in ("a", "b"))
+    likely = steps.write(pairs.join(one, "a").join(other, "b").select("a", "b", "n_a", "n_b", "profile_a", "profile_b").mapInArrow(possible, "a long, b long"), f"{name}-likely")
     needed = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    return steps.write(verified(likely, sets.join(needed, "id", "left_semi"), "tokens", np.uint64, like), name)
+    wanted = steps.write(known.where("doc_id is not null").join(needed, "id").groupBy("id").agg(F.min("doc_id").alias("doc_id")), f"{name}-wanted")
+    sets = steps.write(_sets(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id", "id", "text"]), like), f"{name}-sets")
+    return steps.write(verified(likely, sets, like), name)
 
 
 def similar_sizes(like: Similarity) -> Column:
-    """Condition on sizes n and counts f of frequent tokens of two sets (suffixes _a and _b) that may link through `entry`.
+    """Condition on the sizes n and ranks of two sets (suffixes _a and _b) that may link through `entry`.
 
     Sets that meet only in pairs of frequent tokens have every rare token indexed, so they share no rare one.
     """
-    n_a, n_b, frequent = F.col("n_a"), F.col("n_b"), F.least("f_a", "f_b")
+    n_a, n_b, often = F.col("n_a"), F.col("n_b"), F.array(*(F.lit(100 - least) for least in RANKS))
+    frequent = F.least(n_a * F.get(often, F.col("rank_a").cast("int")), n_b * F.get(often, F.col("rank_b").cast("int")))
     sizes = 100 * F.least(n_a, n_b) >= like.percent * F.greatest(n_a, n_b)
-    return sizes & ((F.col("entry") % 2 == 0) | (100 * frequent >= like.percent * (n_a + n_b - frequent)))
+    return sizes & ((F.col("entry") % 2 == 0) | (100 * frequent >= like.percent * (100 * (n_a + n_b) - frequent)))
 
 
 def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
@@ -220,27 +252,27 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     """
     steps = StepTables(docs.sparkSession, "near-duplicates")
     made = steps.write(known_sets(docs, like), "known")
-    known = made.where("row is null").select("doc_id", "n", "id")
+    known = made.where("row is null").select("doc_id", "n", "id", "profile")
     levels = token_levels(made.where("row is not null").select("row", "counts"))
     entries, own = index(docs, levels, like), F.col("ranked").bitwiseAND((1 << ID_BITS) - 1)
     shared = entries.groupBy("entry").agg(F.min("ranked").alias("best"), F.max("ranked").alias("last")).where("best < last").select("entry", "best")
-    met = steps.write(entries.join(shared, "entry").select("entry", own.alias("id"), "best").distinct().select("entry", "id", F.col("best").bitwiseAND((1 << ID_BITS) - 1).alias("best"), F.col("best").alias("ranked")), "met")
+    met = steps.write(entries.join(shared, "entry").select("entry", own.alias("id"), F.shiftright("ranked", ID_BITS).alias("rank"), "best").distinct(), "met")
 
-    wanted = met.select("id").distinct().join(known.where("doc_id is not null").groupBy("id").agg(F.min("doc_id").alias("doc_id")), "id")
-    sets = steps.write(_sets(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id", "id", "text"]), levels, like), "sets")
-
-    first = met.where("id != best").groupBy("id").agg(F.min("ranked").bitwiseAND((1 << ID_BITS) - 1).alias("b")).select(F.col("id").alias("a"), "b")
-    links = linked(steps, "links", first, sets, like)
+    best = F.col("best").bitwiseAND((1 << ID_BITS) - 1)
+    first = met.where(F.col("id") != best).groupBy("id").agg(F.min("best").alias("best")).select(F.col("id").alias("a"), best.alias("b"))
+    links = linked(steps, "links", first, docs, known, like)
     labels = connected_components(links)
 
-    sizes = sets.select("id", "n", "f").join(labels.withColumnRenamed("node", "id"), "id", "left").select("id", "n", "f", F.coalesce("component", "id").alias("component"))
-    placed = met.select("entry", "id", "best").join(sizes, "id")
+    sizes = known.join(met.select("id").distinct(), "id").select("id", "n").dropDuplicates(["id"]).join(labels.withColumnRenamed("node", "id"), "id", "left")
+    sizes = steps.write(sizes.select("id", "n", F.coalesce("component", "id").alias("component")), "sizes")
+    placed = met.select("entry", "id", "rank", best.alias("best")).join(sizes, "id")
     of_best = sizes.select(F.col("id").alias("best"), F.col("component").alias("of_best"))
-    apart = placed.join(of_best, "best").where("component != of_best").select("entry", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "f", "component")))
-    others = placed.select("entry", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "f", "component")))
+    columns = ("id", "n", "rank", "component")
+    apart = placed.join(of_best, "best").where("component != of_best").select("entry", *(F.col(c).alias(f"{c}_a") for c in columns))
+    others = placed.select("entry", *(F.col(c).alias(f"{c}_b") for c in columns))
     rest = apart.join(others, "entry").where((F.col("component_a") != F.col("component_b")) & similar_sizes(like))
     rest = steps.write(rest.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct(), "apart")
-    component = connected_components(links.unionByName(linked(steps, "late-links", rest, sets, like)))
+    component = connected_components(links.unionByName(linked(steps, "late-links", rest, docs, known, like)))
 
     grouped = known.where("n > 0").join(component.withColumnRenamed("node", "id"), "id", "left").select("doc_id", "n", F.coalesce("component", "id").alias("component"))
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -248,19 +280,16 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     return grouped.join(least, "component").select("doc_id", F.col("n").alias("n_shingles"), "component_id").unionByName(alone)
 
 
-def _sets(docs: DataFrame, levels: np.ndarray, like: Similarity) -> DataFrame:
-    """id, n, f (frequent tokens), the sorted tokens of each document's set, and their lower halves, also sorted."""
-    broadcast = docs.sparkSession.sparkContext.broadcast(levels)
+def _sets(docs: DataFrame, like: Similarity) -> DataFrame:
+    """The sorted tokens of the set named by each document's `id`."""
 
     def made(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in blocks(batches, size=HASHED_BYTES):
             sets = list(token_sets(data, offsets, like.words))
-            often = [int((levels_of(t, broadcast.value) == FREQUENT).sum()) for t in sets]
-            columns = [rows.column("id"), pa.array([len(t) for t in sets], pa.int64()), pa.array(often, pa.int64()), pa.array([t.tobytes() for t in sets], pa.binary()), pa.array([np.sort(t.astype(np.uint32)).tobytes() for t in sets], pa.binary())]
-            batch = pa.RecordBatch.from_arrays(columns, ["id", "n", "f", "tokens", "halves"])
+            batch = pa.RecordBatch.from_arrays([rows.column("id"), pa.array([t.tobytes() for t in sets], pa.binary())], ["id", "tokens"])
             yield batch.filter(pa.compute.equal(pa.array([set_id(t) for t in sets], pa.int64()), rows.column("id")))
 
-    return docs.select("id", "text").mapInArrow(made, "id long, n long, f long, tokens binary, halves binary")
+    return docs.select("id", "text").mapInArrow(made, "id long, tokens binary")
 
 
 def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
