@@ -98,7 +98,7 @@ class BytePairs:
         """The same merges for one long word, lowest rank and leftmost first from a heap."""
         parts = self.byte_ids[np.frombuffer(word, np.uint8)].tolist()
         end = len(parts)
-        before, after, ranks = list(range(-1, end - 1)), list(range(1, end + 1)), self.rank(np.array(parts[:-1]), np.array(parts[1:])).tolist()
+        before, after, ranks = list(range(-1, end - 1)), list(range(1, end + 1)), self.rank(np.array(parts[:-1], np.int64), np.array(parts[1:], np.int64)).tolist()
         heap = [(r, i, parts[i], parts[i + 1]) for i, r in enumerate(ranks) if r != NO_MERGE]
         heapq.heapify(heap)
         known: dict[tuple[int, int], int] = {}
