@@ -19,22 +19,34 @@ from keyline.functions.instants import parse_instant, truncate_millis
 # Reasons a transaction record is rejected, in the order they are tested.
 REJECT_REASONS = ("null_key", "null_value", "malformed_json", "missing_amount", "bad_time")
 
-# The declared schema of a transaction value.
-TRANSACTION_SCHEMA = "name variant, amount variant, time variant, _corrupt_record string"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# The declared schema of a transaction value, parsed as the only element of a wrapping array:
+# anything after the object, such as a second one, then fails to parse or shows up as more elements.
+TRANSACTION_SCHEMA = "v array<struct<name variant, amount variant, time variant>>, _after_value int, _corrupt_record string"
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
+_PLAIN_NUMBER = r"^\s*([+-]?\d*)(?:\.\d*)?\s*$"
+_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 
 
 def coerce_amount(amount: Column) -> Column:
     """Lenient integer reading of a variant amount (null or unreadable gives 0)."""
+    text = F.try_variant_get(amount, "$", "string")
     return F.coalesce(
         F.try_variant_get(amount, "$", "bigint"),
-        F.try_variant_get(amount, "$", "double").try_cast("bigint"),
+        F.when(text.rlike(_NUMBER), F.coalesce(
+            F.regexp_extract(text, _PLAIN_NUMBER, 1).try_cast("bigint"), text.try_cast("double").try_cast("bigint"))),
         F.lit(0).cast("bigint"),
     )
 
 
 def _fields(key: Column, value: Column, doc: Column) -> Column:
-    is_object = value.rlike(r"^\s*\{") & doc.getField("_corrupt_record").isNull()
+    is_object = (
+        value.rlike(r"^\s*\{") & doc.getField("_corrupt_record").isNull()
+        & (F.size(doc.getField("v")) == 1) & doc.getField("_after_value").eqNullSafe(1)
+    )
+    doc = F.get(doc.getField("v"), 0)
     amount_v = doc.getField("amount")
     ts = parse_instant(F.try_variant_get(doc.getField("time"), "$", "string"))
     name_v = doc.getField("name")
@@ -59,7 +71,7 @@ def parse_transaction(key: Column, value: Column) -> Column:
     expression stays a single parse even where the optimizer copies it, for
     example into a filter pushed below a deduplication.
     """
-    doc = F.from_json(value, TRANSACTION_SCHEMA, _JSON_OPTIONS)
+    doc = F.from_json(F.concat(F.lit('{"v":['), value, F.lit('],"_after_value":1}')), TRANSACTION_SCHEMA, _JSON_OPTIONS)
     return F.get(F.transform(F.array(doc), lambda d: _fields(key, value, d)), 0)
 
 

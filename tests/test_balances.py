@@ -143,3 +143,16 @@ def test_run_parse_and_publish_transactions(spark, sf001, scratch):
     back = spark.read.parquet(f"{scratch}/published").select(
         "partition", "offset", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
     assert_matches_sql(back, sf001, balances.PUBLISH_TRANSACTIONS_SQL)
+
+
+def test_only_whole_json_objects_and_plain_numbers_count(spark):
+    # deliberately damaged values, made up for this test
+    from keyline.functions.transactions import with_parsed_transaction
+
+    good = '{"name":"Ada","amount":%s,"time":"2024-03-01T00:00:00Z"}'
+    amounts = {'12': 12, '"12d"': 0, '"12f"': 0, '"9007199254740993.5"': 9007199254740993, '-3.9': -3, '" 7 "': 7, '"1e3"': 1000, '"."': 0, "true": 1}
+    broken = [good % 1 + " garbage", good % 1 + '{"x":1}', good % 1 + "," + good % 1, (good % 1).replace('"', "'"), good % "NaN", "[1]", good % 1 + '],"end":1}']
+    rows = [("k", good % a) for a in amounts] + [("k", b) for b in broken]
+    found = {r.value: r for r in with_parsed_transaction(spark.createDataFrame(rows, "key string, value string")).collect()}
+    assert [found[good % a].amount for a in amounts] == list(amounts.values())
+    assert {found[b].reason for b in broken} == {"malformed_json"}
