@@ -16,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm.texts import HASHED_BYTES, LOWER, blocks, mix, read_table, slice_hashes, words
+from keyline.llm.texts import LOWER, blocks, mix, read_table, slice_hashes, words
 from keyline.operators.components import connected_components
 from keyline.session import StepTables
 
 _BYTES = np.arange(256)
 NOT_SPACE = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13))
 
+#: Text bytes whose tokens are hashed at once.
+TOKEN_BYTES = 1 << 18
 #: Counters of the frequency sketch, and how many are summed in one row.
 COUNTERS, COUNTERS_IN_ROW = 1 << 22, 1 << 17
 #: How common tokens are, by how far their counter is above the usual one: levels 0 to 5 are rare, 6 is frequent.
@@ -90,7 +92,7 @@ def known_sets(docs: DataFrame, like: Similarity) -> DataFrame:
 
     def known(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
-        for rows, data, offsets in blocks(batches, size=HASHED_BYTES):
+        for rows, data, offsets in blocks(batches, size=TOKEN_BYTES):
             sizes, ids, profiles = [], [], []
             for tokens in token_sets(data, offsets, like.words):
                 sizes.append(len(tokens))
@@ -113,23 +115,23 @@ def token_levels(sketches: DataFrame) -> np.ndarray:
     They are summed in groups of a few hundred first. The driver gets one byte a counter, whatever the corpus.
     """
 
-    def summed(table: pa.Table) -> pa.Table:
+    def total(table: pa.Table) -> np.ndarray:
         total = np.zeros(COUNTERS_IN_ROW, np.int64)
         for counts in table.column("counts"):
             total += np.frombuffer(zlib.decompress(counts.as_py()), "<u4")
-        return pa.table({"row": table.column("row")[:1], "counts": [zlib.compress(np.minimum(total, 2**32 - 1).astype("<u4").tobytes(), 1)]})
+        return np.minimum(total, 2**32 - 1)
 
-    def leveled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, counts in zip(batch.column("row"), batch.column("counts"), strict=True):
-                total = np.frombuffer(zlib.decompress(counts.as_py()), "<u4")
-                usual = float(np.median(total))
-                level = np.searchsorted([usual + far * usual**0.5 + more for far, more in ((0, 0), (1, 0), (2, 0), (3, 1), (6, 6), (8, 24))], total)
-                yield pa.RecordBatch.from_arrays([pa.array([row.as_py()], pa.int32()), pa.array([level.astype(np.uint8).tobytes()])], ["row", "levels"])
-
-    schema = "row int, counts binary"
-    partly = sketches.groupBy("row", (F.spark_partition_id() / 400).cast("int").alias("tasks")).applyInArrow(summed, schema)
-    rows = partly.groupBy("row").applyInArrow(summed, schema).mapInArrow(leveled, "row int, levels binary").collect()
+    def summed(table: pa.Table) -> pa.Table:
+        return pa.table({"row": table.column("row")[:1], "counts": [zlib.compress(total(table).astype("<u4").tobytes(), 1)]})
+
+    def leveled(table: pa.Table) -> pa.Table:
+        counts = total(table)
+        usual = float(np.median(counts))
+        level = np.searchsorted([usual + far * usual**0.5 + more for far, more in ((0, 0), (1, 0), (2, 0), (3, 1), (6, 6), (8, 24))], counts)
+        return pa.table({"row": table.column("row")[:1], "levels": [level.astype(np.uint8).tobytes()]})
+
+    partly = sketches.groupBy("row", (F.spark_partition_id() / 400).cast("int").alias("tasks")).applyInArrow(summed, "row int, counts binary")
+    rows = partly.groupBy("row").applyInArrow(leveled, "row int, levels binary").collect()
     levels = np.zeros((COUNTERS // COUNTERS_IN_ROW, COUNTERS_IN_ROW), np.uint8)
     for row in rows:
         levels[row.row] = np.frombuffer(row.levels, np.uint8)
@@ -176,7 +178,7 @@ def index(docs: DataFrame, levels: np.ndarray, like: Similarity) -> DataFrame:
     broadcast = docs.sparkSession.sparkContext.broadcast(levels)
 
     def entered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in blocks(batches, size=HASHED_BYTES):
+        for _, data, offsets in blocks(batches, size=TOKEN_BYTES):
             entries, owners, counts = [], [], []
             for tokens in token_sets(data, offsets, like.words):
                 if len(tokens):
@@ -284,7 +286,7 @@ def _sets(docs: DataFrame, like: Similarity) -> DataFrame:
     """The sorted tokens of the set named by each document's `id`."""
 
     def made(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in blocks(batches, size=HASHED_BYTES):
+        for rows, data, offsets in blocks(batches, size=TOKEN_BYTES):
             sets = list(token_sets(data, offsets, like.words))
             batch = pa.RecordBatch.from_arrays([rows.column("id"), pa.array([t.tobytes() for t in sets], pa.binary())], ["id", "tokens"])
             yield batch.filter(pa.compute.equal(pa.array([set_id(t) for t in sets], pa.int64()), rows.column("id")))
