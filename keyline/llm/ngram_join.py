@@ -27,6 +27,8 @@ NOT_SPACE = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13))
 TOKEN_BYTES = 1 << 18
 #: Counters of the frequency sketch, and how many are summed in one row.
 COUNTERS, COUNTERS_IN_ROW = 1 << 22, 1 << 17
+#: Signs of a set, 64 in a number.
+SIGNS = 512
 #: How common tokens are, by how far their counter is above the usual one: levels 0 to 5 are rare, 6 is frequent.
 FREQUENT = 6
 #: Set ids have 60 bits; those above them rank how well a set stands for its neighbours.
@@ -76,6 +78,12 @@ def profile(tokens: np.ndarray) -> bytes:
     return np.minimum(np.bincount((tokens % np.uint64(places)).astype(np.int64), minlength=places), 255).astype(np.uint8).tobytes()
 
 
+def signs(tokens: np.ndarray) -> np.ndarray:
+    """Whether an odd number of tokens falls on each of some places. Two sets differ in at least as many tokens as signs."""
+    odd = np.bincount((tokens % np.uint64(SIGNS)).astype(np.int64), minlength=SIGNS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def may_link(n_a: int, n_b: int, a: bytes, b: bytes, like: Similarity) -> bool:
     """False if the profiles of two sets leave too few tokens that both could hold."""
     x, y = (np.frombuffer(p, np.uint8).astype(np.int64) for p in (a, b))
@@ -87,26 +95,28 @@ def may_link(n_a: int, n_b: int, a: bytes, b: bytes, like: Similarity) -> bool:
 
 
 def known_sets(docs: DataFrame, like: Similarity) -> DataFrame:
-    """A row for each document (doc_id, n, id, profile) and rows of the frequency sketch (row, counts): how many sets of this task hold
+    """A row for each document (doc_id, n, id, profile, signs) and rows of the frequency sketch (row, counts): how many sets of this task hold
     a token that falls on each counter."""
 
     def known(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
         for rows, data, offsets in blocks(batches, size=TOKEN_BYTES):
-            sizes, ids, profiles = [], [], []
+            sizes, ids, profiles, signed = [], [], [], []
             for tokens in token_sets(data, offsets, like.words):
                 sizes.append(len(tokens))
                 ids.append(set_id(tokens))
                 profiles.append(profile(tokens))
+                signed.append(signs(tokens))
                 np.add.at(counts, (tokens % np.uint64(COUNTERS)).astype(np.int64), np.uint32(1))
-            nothing = pa.nulls(len(ids))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(profiles, pa.binary()), nothing.cast(pa.int32()), nothing.cast(pa.binary())], schema)
+            nothing, ends = pa.nulls(len(ids)), pa.array(np.arange(len(ids) + 1, dtype=np.int32) * (SIGNS // 64))
+            signed = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(signed)))
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(profiles, pa.binary()), signed, nothing.cast(pa.int32()), nothing.cast(pa.binary())], schema)
         for i, part in enumerate(counts.reshape(-1, COUNTERS_IN_ROW)):
             if part.any():
-                yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64())] * 3 + [pa.nulls(1).cast(pa.binary()), pa.array([i], pa.int32()), pa.array([zlib.compress(part.astype("<u4").tobytes(), 1)])], schema)
+                yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64())] * 3 + [pa.nulls(1).cast(pa.binary()), pa.nulls(1).cast(pa.list_(pa.int64())), pa.array([i], pa.int32()), pa.array([zlib.compress(part.astype("<u4").tobytes(), 1)])], schema)
 
-    schema = ["doc_id", "n", "id", "profile", "row", "counts"]
-    return docs.select("doc_id", "text").mapInArrow(known, "doc_id long, n long, id long, profile binary, row int, counts binary")
+    schema = ["doc_id", "n", "id", "profile", "signs", "row", "counts"]
+    return docs.select("doc_id", "text").mapInArrow(known, "doc_id long, n long, id long, profile binary, signs array<long>, row int, counts binary")
 
 
 def token_levels(sketches: DataFrame) -> np.ndarray:
@@ -231,6 +241,12 @@ def linked(steps: StepTables, name: str, pairs: DataFrame, docs: DataFrame, know
     return steps.write(verified(likely, sets, like), name)
 
 
+def similar_signs(like: Similarity) -> Column:
+    """Condition on the sizes n and signs of two sets (suffixes _a and _b): they do not show more differences than linked sets have."""
+    differing = sum((F.bit_count(F.get("signs_a", F.lit(i)).bitwiseXOR(F.get("signs_b", F.lit(i)))) for i in range(SIGNS // 64)), F.lit(0))
+    return (100 + like.percent) * differing <= (100 - like.percent) * (F.col("n_a") + F.col("n_b"))
+
+
 def similar_sizes(like: Similarity) -> Column:
     """Condition on the sizes n and ranks of two sets (suffixes _a and _b) that may link through `entry`.
 
@@ -254,7 +270,7 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     """
     steps = StepTables(docs.sparkSession, "near-duplicates")
     made = steps.write(known_sets(docs, like), "known")
-    known = made.where("row is null").select("doc_id", "n", "id", "profile")
+    known = made.where("row is null").select("doc_id", "n", "id", "profile", "signs")
     levels = token_levels(made.where("row is not null").select("row", "counts"))
     entries, own = index(docs, levels, like), F.col("ranked").bitwiseAND((1 << ID_BITS) - 1)
     shared = entries.groupBy("entry").agg(F.min("ranked").alias("best"), F.max("ranked").alias("last")).where("best < last").select("entry", "best")
@@ -265,14 +281,14 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     links = linked(steps, "links", first, docs, known, like)
     labels = connected_components(links)
 
-    sizes = known.join(met.select("id").distinct(), "id").select("id", "n").dropDuplicates(["id"]).join(labels.withColumnRenamed("node", "id"), "id", "left")
-    sizes = steps.write(sizes.select("id", "n", F.coalesce("component", "id").alias("component")), "sizes")
+    sizes = known.join(met.select("id").distinct(), "id").select("id", "n", "signs").dropDuplicates(["id"]).join(labels.withColumnRenamed("node", "id"), "id", "left")
+    sizes = steps.write(sizes.select("id", "n", "signs", F.coalesce("component", "id").alias("component")), "sizes")
     placed = met.select("entry", "id", "rank", best.alias("best")).join(sizes, "id")
     of_best = sizes.select(F.col("id").alias("best"), F.col("component").alias("of_best"))
-    columns = ("id", "n", "rank", "component")
+    columns = ("id", "n", "signs", "rank", "component")
     apart = placed.join(of_best, "best").where("component != of_best").select("entry", *(F.col(c).alias(f"{c}_a") for c in columns))
     others = placed.select("entry", *(F.col(c).alias(f"{c}_b") for c in columns))
-    rest = apart.join(others, "entry").where((F.col("component_a") != F.col("component_b")) & similar_sizes(like))
+    rest = apart.join(others, "entry").where((F.col("component_a") != F.col("component_b")) & similar_sizes(like) & similar_signs(like))
     rest = steps.write(rest.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct(), "apart")
     component = connected_components(links.unionByName(linked(steps, "late-links", rest, docs, known, like)))
 
