@@ -1,11 +1,10 @@
 """Streaming favourite colour: a person table whose changes retract and add.
 
 Votes are keyed by person in an ``applyInPandasWithState`` function that keeps
-each person's current colour and last applied log position, and emits signed
-changes (retract the old colour, step 0, then add the new one, step 1). The
-changes feed either a colour count in the state store (counts fall as well as
-rise, zeros are emitted), or an intermediate log from which a second query
-accumulates per-change counts.
+each person's current colour, and emits signed changes (retract the old colour,
+step 0, then add the new one, step 1). The changes feed either a colour count in
+the state store (counts fall as well as rise, zeros are emitted), or an
+intermediate log from which each micro-batch's per-change counts are taken.
 """
 
 from __future__ import annotations
@@ -16,27 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from keyline.operators.ordered import running, time_bucket
 from keyline.plans.colours import VOTES, accepted_votes, read_choices, vote_records
 from keyline.session import new_run_dir
 from keyline.sources.logs import read_log_stream, utf8_text
-from keyline.streaming.common import after, latest_versions, rows_in_order, run, select_rows, start, versioned_writer
+from keyline.sources.sinks import BATCH_COL, write_batch
+from keyline.streaming.common import latest_versions, read_versioned, rows_in_order, run, start, versioned_writer
 
 CHANGE_SCHEMA = "partition int, offset bigint, ts bigint, step int, person string, colour string, delta int"
-_PERSON_STATE = "colour string, ts bigint, partition int, offset bigint"
+_PERSON_STATE = "colour string"
 HISTORY_SCHEMA = "partition int, offset bigint, step int, colour string, count bigint"
-_COLOUR_STATE = "count bigint, ts bigint, partition int, offset bigint, step int"
 CHOICE_LOG_SCHEMA = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 _ORDER = ["ts", "partition", "offset"]
 
 
 def _person_changes(key, pdfs, state):
     rows = rows_in_order(pdfs, _ORDER, ["partition", "offset"])
-    if state.exists:
-        prev, *last = state.get
-        last = tuple(last)
-    else:
-        prev, last = None, None
-    rows = select_rows(rows, after(rows, _ORDER, last))
+    prev = state.get[0] if state.exists else None
     n = len(rows["ts"])
     if n:
         colours = rows["colour"].astype(object)
@@ -58,12 +53,12 @@ def _person_changes(key, pdfs, state):
             "colour": np.concatenate([before, colours])[order],
             "delta": np.where(steps[order] == 0, -1, 1).astype("int32"),
         })
-        state.update((str(colours[-1]), int(rows["ts"][-1]), int(rows["partition"][-1]), int(rows["offset"][-1])))
+        state.update((str(colours[-1]),))
 
 
 def signed_change_stream(source: DataFrame) -> DataFrame:
     """Signed colour changes per accepted vote, from a vote stream in log order."""
-    acc = accepted_votes(vote_records(source, dedupe=False))
+    acc = accepted_votes(vote_records(source))
     rows = acc.select("person", "colour", F.unix_micros("timestamp").alias("ts"), "partition", "offset")
     return rows.groupBy("person").applyInPandasWithState(
         _person_changes, CHANGE_SCHEMA, _PERSON_STATE, "append", GroupStateTimeout.NoTimeout
@@ -81,35 +76,31 @@ def read_colour_counts(spark: SparkSession, output_path: str) -> DataFrame:
     return latest_versions(spark, output_path, "colour string, count bigint", ["colour"])
 
 
-def start_vote_changes_stream(source: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True):
-    """First stage of the history: signed changes appended to an intermediate log."""
-    return start(signed_change_stream(source), checkpoint, path=changes_path, available_now=available_now)
+def start_colour_history_stream(source: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
+    """Every successive count per colour, from a vote stream in log order.
 
+    Each micro-batch's signed changes are written to an intermediate log first, then counted from there, on top of the
+    totals of all earlier batches. A batch that is replayed after a failure replaces its own rows in every folder.
+    """
 
-def _colour_counts(key, pdfs, state):
-    order = ["ts", "partition", "offset", "step"]
-    rows = rows_in_order(pdfs, order, ["partition", "offset", "step"])
-    if state.exists:
-        count, *last = state.get
-        last = tuple(last)
-    else:
-        count, last = 0, None
-    rows = select_rows(rows, after(rows, order, last))
-    n = len(rows["ts"])
-    if n:
-        counts = count + np.cumsum(rows["delta"].astype("int64"))
-        state.update((int(counts[-1]), int(rows["ts"][-1]), int(rows["partition"][-1]), int(rows["offset"][-1]),
-                      int(rows["step"][-1])))
-        yield pd.DataFrame({"partition": rows["partition"].astype("int32"), "offset": rows["offset"],
-                            "step": rows["step"].astype("int32"), "colour": key[0], "count": counts})
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        write_batch(df, f"{output_path}/changes", batch_id)
+        changes = read_versioned(spark, f"{output_path}/changes", CHANGE_SCHEMA).where(F.col(BATCH_COL) == batch_id)
+        write_batch(changes.groupBy("colour").agg(F.sum("delta").alias("total")), f"{output_path}/totals", batch_id)
+        totals = read_versioned(spark, f"{output_path}/totals", "colour string, total bigint")
+        earlier = totals.where(F.col(BATCH_COL) < batch_id).groupBy("colour").agg(F.sum("total").alias("before"))
+        rows = changes.select("partition", "offset", F.timestamp_micros("ts").alias("timestamp"), "step", "colour", "delta")
+        order = ["timestamp", "partition", "offset", "step"]
+        counts = running(rows, ["colour"], order, time_bucket(), {"inside": ("sum", F.col("delta"))}).join(earlier, "colour", "left")
+        count = F.col("inside") + F.coalesce("before", F.lit(0))
+        write_batch(counts.select("partition", "offset", "step", "colour", count.alias("count")), f"{output_path}/history", batch_id)
 
+    return start(signed_change_stream(source), checkpoint, batch_writer=write, available_now=available_now)
 
-def start_colour_history_stream(changes: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
-    """Second stage: per-change running counts per colour from the intermediate log."""
-    hist = changes.groupBy("colour").applyInPandasWithState(
-        _colour_counts, HISTORY_SCHEMA, _COLOUR_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return start(hist, checkpoint, path=output_path, available_now=available_now)
+
+def read_colour_history(spark: SparkSession, output_path: str) -> DataFrame:
+    return read_versioned(spark, f"{output_path}/history", HISTORY_SCHEMA).drop(BATCH_COL)
 
 
 def start_choices_stream(source: DataFrame, log_path: str, checkpoint: str, available_now: bool = True):
@@ -146,11 +137,8 @@ def favourite_colour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def favourite_colour_history_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "favourite-colour-history-stream")
-    changes_path = f"{run_dir}/changes"
-    run(start_vote_changes_stream(_votes_stream(spark, tables_dir), changes_path, f"{run_dir}/checkpoint-changes"))
-    changes = spark.readStream.schema(CHANGE_SCHEMA).parquet(changes_path)
-    run(start_colour_history_stream(changes, f"{run_dir}/out", f"{run_dir}/checkpoint-history"))
-    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{run_dir}/out")
+    run(start_colour_history_stream(_votes_stream(spark, tables_dir), f"{run_dir}/out", f"{run_dir}/checkpoint"))
+    return read_colour_history(spark, f"{run_dir}/out")
 
 
 def favourite_colour_choices_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,18 +24,16 @@ from keyline.session import new_run_dir
 from keyline.sources.logs import read_log, read_log_stream, table_path
 from keyline.sources.sinks import write_batch
 from keyline.streaming.common import (
-    after,
     latest_versions,
     read_versioned,
     rows_in_order,
     run,
-    select_rows,
     start,
     versioned_writer,
 )
 
 ENRICHED_SCHEMA = "key string, partition int, offset bigint, matched boolean, text string"
-_ENRICH_STATE = "profile string, ts bigint, side int, partition int, offset bigint"
+_ENRICH_STATE = "ts array<bigint>, partition array<int>, offset array<bigint>, value array<string>"
 _MERGED_ORDER = ["ts", "side", "partition", "offset"]
 
 
@@ -52,23 +50,27 @@ def read_profile_table(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def _enrich(key, pdfs, state):
-    rows = rows_in_order(pdfs, _MERGED_ORDER, ["side", "partition", "offset"])
+    """Purchases of one user with the profile in force at each one's position.
+
+    The state keeps the versions that later purchases may still need: the one in force at the newest purchase and all
+    after it. So the profile log may run ahead of the purchases by any number of micro-batches.
+    """
+    names = ["ts", "partition", "offset", "value"]
+    chunks = [pdf[[*names, "side"]] for pdf in pdfs]
     if state.exists:
-        profile, *last = state.get
-        last = tuple(last)
-    else:
-        profile, last = None, None
-    rows = select_rows(rows, after(rows, _MERGED_ORDER, last))
+        chunks.append(pd.DataFrame(dict(zip(names, map(list, state.get)))).assign(side=0))
+    rows = rows_in_order(chunks, _MERGED_ORDER, ["side", "partition", "offset"])
     n = len(rows["ts"])
     if n:
         is_profile = rows["side"] == 0
         last_profile_row = np.maximum.accumulate(np.where(is_profile, np.arange(n), -1))
         values = rows["value"].astype(object)
-        in_force = np.where(last_profile_row >= 0, values[np.maximum(last_profile_row, 0)], profile)
+        in_force = np.where(last_profile_row >= 0, values[np.maximum(last_profile_row, 0)], None)
         buys = ~is_profile
-        new_profile = in_force[-1] if last_profile_row[-1] >= 0 else profile
-        state.update((new_profile, int(rows["ts"][-1]), int(rows["side"][-1]), int(rows["partition"][-1]),
-                      int(rows["offset"][-1])))
+        oldest = max(0, int(last_profile_row[np.flatnonzero(buys)[-1]])) if buys.any() else 0
+        versions = np.flatnonzero(is_profile[oldest:]) + oldest
+        if len(versions):
+            state.update(tuple(rows[c][versions].tolist() for c in names))
         if buys.any():
             seen = in_force[buys]
             matched = np.array([v is not None for v in seen], dtype=bool)
@@ -81,9 +83,11 @@ def _enrich(key, pdfs, state):
 def _two_outputs(output_path: str):
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
-        write_batch(df, f"{output_path}/left", batch_id)
-        write_batch(df.where("matched"), f"{output_path}/inner", batch_id)
-        df.unpersist()
+        try:
+            write_batch(df, f"{output_path}/left", batch_id)
+            write_batch(df.where("matched"), f"{output_path}/inner", batch_id)
+        finally:
+            df.unpersist()
 
     return write
 
@@ -91,8 +95,11 @@ def _two_outputs(output_path: str):
 def start_enrich_asof_stream(
     purchases: DataFrame, profiles: DataFrame, output_path: str, checkpoint: str, available_now: bool = True
 ):
-    """Enrich live purchases from the live profile changelog (both in log order)."""
-    pur = purchase_records(purchases, dedupe=False).select(
+    """Enrich live purchases from the live profile changelog.
+
+    Both come in log order, the profiles never behind the purchases; how either is cut into micro-batches is free.
+    """
+    pur = purchase_records(purchases).select(
         "key", F.col("value"), F.unix_micros("timestamp").alias("ts"), F.lit(1).alias("side"), "partition", "offset")
     pro = profile_records(profiles, dedupe=False).select(
         "key", F.col("value"), F.unix_micros("timestamp").alias("ts"), F.lit(0).alias("side"), "partition", "offset")

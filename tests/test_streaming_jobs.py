@@ -73,16 +73,14 @@ def test_favourite_colour_streams(spark, sf001, scratch):
 
     def runner(s):
         run(scol.start_favourite_colour_stream(s, f"{out}/counts", f"{ckpt}/counts"))
-        run(scol.start_vote_changes_stream(s, f"{out}/changes", f"{ckpt}/changes"))
-        changes = spark.readStream.schema(scol.CHANGE_SCHEMA).parquet(f"{out}/changes")
-        run(scol.start_colour_history_stream(changes, f"{out}/history", f"{ckpt}/history"))
+        run(scol.start_colour_history_stream(s, f"{out}/history", f"{ckpt}/history"))
         run(scol.start_choices_stream(s, f"{out}/choices", f"{ckpt}/choices"))
         choices = spark.readStream.schema(scol.CHOICE_LOG_SCHEMA).parquet(f"{out}/choices")
         run(scol.start_person_table_stream(choices, f"{out}/people", f"{ckpt}/people"))
 
     _feed(spark, sf001, scratch, "vote_log", runner)
     assert_matches_sql(scol.read_colour_counts(spark, f"{out}/counts"), sf001, colours.FAVOURITE_COLOUR_SQL)
-    hist = spark.read.schema(scol.HISTORY_SCHEMA).parquet(f"{out}/history")
+    hist = scol.read_colour_history(spark, f"{out}/history")
     assert_matches_sql(hist, sf001, colours.FAVOURITE_COLOUR_HISTORY_SQL)
     assert_matches_sql(colours.read_choices(spark, f"{out}/choices"), sf001, colours.PARSE_VOTES_SQL)
     people = colours.current_colours(colours.parse_votes(spark, sf001))
@@ -112,3 +110,16 @@ def test_enrichment_streams(spark, sf001, scratch):
     run(sprof.start_enrich_lookup_stream(_stream(spark, src, "purchase_log"), f"{sf001}/profile_log.parquet",
                                          f"{out}/lookup", f"{ckpt}/lookup"))
     assert_matches_sql(sprof.read_enriched(spark, f"{out}/lookup"), sf001, purchases.ENRICH_PURCHASES_LOOKUP_SQL)
+
+
+def test_profiles_may_run_ahead_of_purchases(spark, sf001, scratch):
+    """The profile log comes whole, the purchases in five parts, so profiles are known long before most purchases."""
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    publish(split_log(f"{sf001}/profile_log.parquet", scratch, "profile_log", 1), src)
+    buys = split_log(f"{sf001}/purchase_log.parquet", scratch, "purchase_log", 5)
+    for half in (buys[:2], buys[2:]):
+        publish(half, src)
+        run(sprof.start_enrich_asof_stream(_stream(spark, src, "purchase_log"), _stream(spark, src, "profile_log"),
+                                           f"{scratch}/out", f"{scratch}/ckpt"))
+    assert_matches_sql(sprof.read_enriched(spark, f"{scratch}/out"), sf001, purchases.ENRICH_PURCHASES_ASOF_SQL)
