@@ -6,7 +6,7 @@
   replaces its own folder, so no account update is lost or doubled; rejected
   records go to an append-only quarantine with its own checkpoint.
 - ``start_balance_updates_stream``: one balance row per transaction, in log
-  order, from keyed state that remembers the last applied position.
+  order, from keyed state. A transaction that arrives late counts on arrival.
 - ``start_parse_transactions_stream`` / ``start_route_transactions_stream``:
   stateless parsing after a record-id dedupe, written per micro-batch.
 """
@@ -33,19 +33,17 @@ from keyline.session import new_run_dir
 from keyline.sources.logs import read_log_stream
 from keyline.sources.sinks import write_batch
 from keyline.streaming.common import (
-    after,
     latest_versions,
     read_versioned,
     rows_in_order,
     run,
-    select_rows,
     start,
     versioned_writer,
 )
 
 BALANCE_SCHEMA = "key string, count bigint, balance bigint, time timestamp, value string"
 UPDATE_SCHEMA = "key string, partition int, offset bigint, count bigint, balance bigint, time_ms bigint"
-_UPDATE_STATE = "count bigint, balance bigint, time_ms bigint, ts bigint, partition int, offset bigint"
+_UPDATE_STATE = "count bigint, balance bigint, time_ms bigint"
 _ORDER = ["ts", "partition", "offset"]
 TYPED_SCHEMA = "partition int, offset bigint, timestamp timestamp, key string, name string, amount bigint, time timestamp"
 REJECT_SCHEMA = "partition int, offset bigint, key string, value string, reason string"
@@ -75,26 +73,20 @@ def read_balances(spark: SparkSession, output_path: str) -> DataFrame:
 
 def _balance_updates(key, pdfs, state):
     rows = rows_in_order(pdfs, _ORDER, ["partition", "offset"])
-    if state.exists:
-        count, balance, time_ms, *last = state.get
-        last = tuple(last)
-    else:
-        count, balance, time_ms, last = 0, 0, 0, None
-    rows = select_rows(rows, after(rows, _ORDER, last))
+    count, balance, time_ms = state.get if state.exists else (0, 0, 0)
     n = len(rows["ts"])
     if n:
         counts = count + np.arange(1, n + 1, dtype="int64")
         balances = balance + np.cumsum(rows["amount"].astype("int64"))
         times = np.maximum(time_ms, np.maximum.accumulate(rows["time_ms"].astype("int64")))
-        state.update((int(counts[-1]), int(balances[-1]), int(times[-1]), int(rows["ts"][-1]),
-                      int(rows["partition"][-1]), int(rows["offset"][-1])))
+        state.update((int(counts[-1]), int(balances[-1]), int(times[-1])))
         yield pd.DataFrame({"key": key[0], "partition": rows["partition"].astype("int32"), "offset": rows["offset"],
                             "count": counts, "balance": balances, "time_ms": times})
 
 
 def start_balance_updates_stream(source: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
     """One row per accepted transaction with the account's balance after it (source in log order)."""
-    acc = accepted_transactions(transaction_records(source, dedupe=False))
+    acc = accepted_transactions(transaction_records(source))
     rows = acc.select("key", "amount", F.unix_millis("time").alias("time_ms"),
                       F.unix_micros("timestamp").alias("ts"), "partition", "offset")
     updates = rows.groupBy("key").applyInPandasWithState(
@@ -110,9 +102,11 @@ def start_parse_transactions_stream(source: DataFrame, output_path: str, checkpo
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
-        write_batch(accepted_transactions(df), f"{output_path}/typed", batch_id)
-        write_batch(rejected_transactions(df), f"{output_path}/rejects", batch_id)
-        df.unpersist()
+        try:
+            write_batch(accepted_transactions(df), f"{output_path}/typed", batch_id)
+            write_batch(rejected_transactions(df), f"{output_path}/rejects", batch_id)
+        finally:
+            df.unpersist()
 
     return start(recs, checkpoint, batch_writer=write, available_now=available_now)
 
@@ -123,10 +117,12 @@ def start_route_transactions_stream(source: DataFrame, output_path: str, checkpo
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
-        for route in ROUTES:
-            part = df.where(F.col("route") == route).select("partition", "offset", "timestamp", "key", "value", "amount")
-            write_batch(part, f"{output_path}/{route}", batch_id)
-        df.unpersist()
+        try:
+            for route in ROUTES:
+                part = df.where(F.col("route") == route).select("partition", "offset", "timestamp", "key", "value", "amount")
+                write_batch(part, f"{output_path}/{route}", batch_id)
+        finally:
+            df.unpersist()
 
     return start(routed, checkpoint, batch_writer=write, available_now=available_now)
 

@@ -6,10 +6,9 @@ Spark's file sink (append, exactly once through its own commit log) or a
 ``foreachBatch`` writer that replaces ``batch_id=N`` folders, so a batch that
 is replayed after a failure overwrites its own output instead of adding to it.
 
-Keyed state functions (``applyInPandasWithState``) store the log position of
-the last record they applied. Input is delivered in log order, so a record at
-or before that position is a replayed copy and is skipped; this makes the
-per-record histories exact across micro-batch boundaries and restarts.
+Keyed state functions (``applyInPandasWithState``) get each record once: replayed
+copies are dropped before them by record id, never by position, so a record that
+arrives late still counts.
 """
 
 from __future__ import annotations
@@ -98,21 +97,3 @@ def rows_in_order(pdfs, order: list[str], ident: list[str]) -> dict[str, np.ndar
             keep = np.concatenate([[True], ~dup])
             cols = {c: a[keep] for c, a in cols.items()}
     return cols
-
-
-def after(cols: dict[str, np.ndarray], order: list[str], last: tuple | None) -> np.ndarray:
-    """Mask of rows whose ``order`` tuple sorts strictly after ``last`` (all rows when None)."""
-    n = len(cols[order[0]])
-    if last is None or any(v is None for v in last):
-        return np.ones(n, dtype=bool)
-    greater = np.zeros(n, dtype=bool)
-    equal = np.ones(n, dtype=bool)
-    for c, v in zip(order, last):
-        col = cols[c]
-        greater |= equal & (col > v)
-        equal &= col == v
-    return greater
-
-
-def select_rows(cols: dict[str, np.ndarray], mask: np.ndarray) -> dict[str, np.ndarray]:
-    return cols if mask.all() else {c: a[mask] for c, a in cols.items()}

@@ -18,10 +18,10 @@ from keyline.functions.codecs import bytes_to_long, long_to_bytes
 from keyline.plans.words import LINES, count_words, tokens
 from keyline.session import new_run_dir
 from keyline.sources.logs import decoded, distinct_records, read_log_stream
-from keyline.streaming.common import after, latest_versions, rows_in_order, run, select_rows, start, versioned_writer
+from keyline.streaming.common import latest_versions, rows_in_order, run, start, versioned_writer
 
 HISTORY_SCHEMA = "partition int, offset bigint, pos int, word string, count bigint"
-_HISTORY_STATE = "count bigint, ts bigint, partition int, offset bigint, pos int"
+_HISTORY_STATE = "count bigint"
 _ORDER = ["ts", "partition", "offset", "pos"]
 
 
@@ -44,24 +44,18 @@ def read_word_counts(spark: SparkSession, output_path: str) -> DataFrame:
 
 def _word_history(key, pdfs, state):
     rows = rows_in_order(pdfs, _ORDER, ["partition", "offset", "pos"])
-    if state.exists:
-        count, *last = state.get
-        last = tuple(last)
-    else:
-        count, last = 0, None
-    rows = select_rows(rows, after(rows, _ORDER, last))
+    count = state.get[0] if state.exists else 0
     n = len(rows["ts"])
     if n:
         counts = count + np.arange(1, n + 1, dtype="int64")
-        state.update((int(counts[-1]), int(rows["ts"][-1]), int(rows["partition"][-1]), int(rows["offset"][-1]),
-                      int(rows["pos"][-1])))
+        state.update((int(counts[-1]),))
         yield pd.DataFrame({"partition": rows["partition"].astype("int32"), "offset": rows["offset"],
                             "pos": rows["pos"].astype("int32"), "word": key[0], "count": counts})
 
 
 def start_word_count_history_stream(source: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
     """One row per token occurrence with its word's running count (source in log order)."""
-    lines = decoded(source.select("key", "value", "partition", "offset", "timestamp"))
+    lines = decoded(distinct_records(source.select("key", "value", "partition", "offset", "timestamp")))
     toks = tokens(lines).select("word", F.unix_micros("timestamp").alias("ts"), "partition", "offset", "pos")
     hist = toks.groupBy("word").applyInPandasWithState(
         _word_history, HISTORY_SCHEMA, _HISTORY_STATE, "append", GroupStateTimeout.NoTimeout

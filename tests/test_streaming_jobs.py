@@ -1,6 +1,8 @@
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from keyline.plans import balances, colours, profiles, purchases
 from keyline.sources.logs import read_log_stream
 from keyline.streaming import balances as sbal
@@ -123,3 +125,18 @@ def test_profiles_may_run_ahead_of_purchases(spark, sf001, scratch):
         run(sprof.start_enrich_asof_stream(_stream(spark, src, "purchase_log"), _stream(spark, src, "profile_log"),
                                            f"{scratch}/out", f"{scratch}/ckpt"))
     assert_matches_sql(sprof.read_enriched(spark, f"{scratch}/out"), sf001, purchases.ENRICH_PURCHASES_ASOF_SQL)
+
+
+def test_late_transactions_still_count(spark, sf001, scratch):
+    """The later half of the log arrives first; every transaction gets its row, and replayed copies get none."""
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    early, late = split_log(f"{sf001}/txn_log.parquet", scratch, "txn_log", 2)
+    for part in ([late], [early], split_log(f"{sf001}/txn_log.parquet", scratch, "txn_log_again", 1)):
+        publish(part, src)
+        run(sbal.start_balance_updates_stream(_stream(spark, src, "txn_log*"), f"{scratch}/out", f"{scratch}/ckpt"))
+    rows = spark.read.parquet(f"{scratch}/out")
+    last = rows.groupBy("key").agg(F.max("count").alias("count"), F.count("*").alias("rows"), F.max_by("balance", "count").alias("balance"))
+    assert last.where("count != rows").count() == 0
+    want = balances.bank_balance(spark, sf001).select("key", "count", "balance")
+    assert sorted(last.select("key", "count", "balance").collect()) == sorted(want.collect())
