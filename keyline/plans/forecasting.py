@@ -68,10 +68,12 @@ def account_activity_forecast(spark: SparkSession, tables_dir: str, alpha: float
 
 
 def anomaly_scores(accepted: DataFrame, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
-    amount = F.col("amount").cast("double")
+    # Amounts count from the account's first one, so that squares of large amounts do not swallow their differences.
+    first = accepted.groupBy("key").agg(F.min_by("amount", F.struct(*LOG_ORDER)).alias("first_amount"))
+    amount = F.col("amount").cast("double") - F.col("first_amount").cast("double")
     ms = F.unix_millis("timestamp")
     prior = running(
-        accepted,
+        accepted.join(first, "key"),
         keys=["key"],
         order=LOG_ORDER,
         bucket=time_bucket("timestamp", bucket_ms),

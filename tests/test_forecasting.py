@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import pandas as pd
@@ -65,3 +66,13 @@ def test_anomaly_scores_match_brute_force(spark, sf001):
             assert r.amount_z is None
         else:
             assert math.isclose(r.amount_z, z, rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_anomaly_score_of_large_amounts(spark):
+    """Nine amounts within 2 of three billion, then one 9 above it."""
+    amounts = [3_000_000_000 + d for d in (0, 1, -1, 2, -2, 1, 0, -1, 0, 9)]
+    rows = [("a", 0, i, dt.datetime(2024, 3, 1, 0, 0, i), amount) for i, amount in enumerate(amounts)]
+    frame = spark.createDataFrame(rows, "key string, partition int, offset bigint, timestamp timestamp, amount bigint")
+    last = forecasting.anomaly_scores(frame).where("offset = 9").first()
+    want = (amounts[-1] - sum(amounts[:-1]) / 9) / pd.Series(amounts[:-1], dtype="float64").std()
+    assert math.isclose(last.amount_z, want, rel_tol=1e-9)
