@@ -176,6 +176,25 @@ def run_favourite_colour(spark: SparkSession, input_path: str, output_path: str)
     write_table(count_colours(choices), f"{output_path}/counts")
 
 
+def colour_vote_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person the seconds between accepted votes, to size how often current counts change.
+
+    The exact median keeps one counter per different gap; gaps of whole milliseconds that add up to the
+    length of the log have few different values, even for a person with most of the votes.
+    """
+    votes = accepted_votes(vote_records(read_table_log(spark, tables_dir, VOTES)))
+    seen = neighbour(votes, ["person"], LOG_ORDER, time_bucket("timestamp"), {"timestamp": F.col("timestamp")})
+    gaps = seen.select("person", (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")).alias("gap"))
+    second = F.lit(1_000_000)
+    return gaps.groupBy("person").agg(
+        F.count(F.lit(1)).alias("votes"),
+        (F.min("gap") / second).alias("min_gap"),
+        (F.median("gap") / second).alias("median_gap"),
+        (F.sum("gap") / F.count("gap") / second).alias("mean_gap"),
+        (F.max("gap") / second).alias("max_gap"),
+    )
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 
 _COLOURS = ", ".join(f"'{c}'" for c in ACCEPTED_COLOURS)
@@ -231,3 +250,11 @@ COLOUR_COUNTS_AS_OF_SQL = _VOTES_SQL.replace(
     "FROM {distinct}".format(distinct=distinct("vote_log")),
     "FROM {distinct} WHERE timestamp < TIMESTAMP '2024-03-15 00:00:00'".format(distinct=distinct("vote_log")),
 ) + "SELECT colour, sum(delta)::BIGINT AS count FROM changes GROUP BY colour"
+
+COLOUR_VOTE_LATENCY_SQL = _VOTES_SQL + """
+, gaps AS (
+  SELECT person, epoch_us(timestamp) - epoch_us(lag(timestamp) OVER (PARTITION BY person ORDER BY timestamp, partition, "offset")) AS gap
+  FROM accepted)
+SELECT person, count(*)::BIGINT AS votes, min(gap) / 1e6 AS min_gap, median(gap) / 1e6 AS median_gap,
+       avg(gap) / 1e6 AS mean_gap, max(gap) / 1e6 AS max_gap
+FROM gaps GROUP BY person"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.functions.codecs import long_to_bytes
+from keyline.functions.instants import utc_date
 from keyline.functions.text import word_tokens
 from keyline.operators.ordered import DEFAULT_TIME_BUCKET_MS, running, time_bucket
 from keyline.sources.logs import LOG_ORDER, decoded, distinct_records, read_log, read_table_log
@@ -163,6 +164,26 @@ def run_word_count(spark: SparkSession, input_path: str, output_path: str) -> No
     write_table(encoded_counts(spark.read.parquet(f"{output_path}/counts")), f"{output_path}/records")
 
 
+def trending_words(spark: SparkSession, tables_dir: str, days: int = 7, top: int = 10) -> DataFrame:
+    """Per day the words used far more than on the `days` days before.
+
+    A word's score is its count over 1 + its mean daily count before, as a fraction of whole numbers, so that
+    equal scores are equal doubles. Each daily count is also dealt to the days it is compared with.
+    """
+    toks = tokens(_lines(spark, tables_dir))
+    daily = toks.groupBy(utc_date(F.col("timestamp")).alias("day"), "word").agg(F.count(F.lit(1)).alias("n"))
+    dealt = daily.select("day", "word", "n", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("later"))
+    counts = dealt.groupBy(F.date_add("day", F.col("later")).alias("day"), "word").agg(
+        F.sum(F.when(F.col("later") == 0, F.col("n"))).alias("count"),
+        F.sum(F.when(F.col("later") > 0, F.col("n")).otherwise(0)).alias("before"),
+    )
+    first = daily.agg(F.min("day")).scalar()
+    counts = counts.where(F.col("count").isNotNull() & (F.col("day") >= F.date_add(first, days)))
+    scored = counts.withColumn("score", days * F.col("count") / (days + F.col("before")))
+    best = Window.partitionBy("day").orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
+        "day", "rank", "word", "count", "score")
+
 
 # ------------------------------------------------------ reference SQL (DuckDB)
 
@@ -204,3 +225,13 @@ WHERE count >= 0.001 * (SELECT sum(count) FROM wc)"""
 DECODE_LINE_LOG_SQL = f"""
 SELECT partition, "offset", {utc('timestamp')} AS timestamp, {utf8('key')} AS key, {utf8('value')} AS value
 FROM {distinct('line_log')}"""
+
+TRENDING_WORDS_SQL = _TOKENS_SQL + """
+, daily AS (SELECT timestamp::DATE AS day, word, count(*) AS n FROM toks GROUP BY ALL),
+scored AS (
+  SELECT d.day, d.word, d.n, 7 * d.n / (7 + coalesce(sum(p.n), 0))::DOUBLE AS score
+  FROM daily d LEFT JOIN daily p ON p.word = d.word AND p.day BETWEEN d.day - 7 AND d.day - 1
+  WHERE d.day >= (SELECT min(day) FROM daily) + 7 GROUP BY d.day, d.word, d.n)
+SELECT day, rank::INT AS rank, word, n::BIGINT AS count, score
+FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY score DESC, word) AS rank FROM scored)
+WHERE rank <= 10"""
