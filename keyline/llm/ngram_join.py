@@ -258,6 +258,19 @@ def similar_sizes(like: Similarity) -> Column:
     return sizes & ((F.col("entry") % 2 == 0) | (100 * frequent >= like.percent * (100 * (n_a + n_b) - frequent)))
 
 
+def meeting_points(entries: DataFrame) -> DataFrame:
+    """(entry, best, alike): entries that different sets share, with the best ranked of these sets.
+
+    Two near copies share hundreds of entries that no other set has. Entries with the same sets lead to the same pairs, so
+    one of them stands for all `alike`. They are told by the least and greatest set and two sums over a hash of each.
+    """
+    digest = F.xxhash64("ranked")
+    halves = F.sum(digest.bitwiseAND(0xFFFFFFFF)).alias("low"), F.sum(F.shiftright(digest, 32)).alias("high")
+    shared = entries.groupBy("entry").agg(F.min("ranked").alias("best"), F.max("ranked").alias("last"), *halves).where("best < last")
+    same = shared.groupBy("best", "last", "low", "high", (F.col("entry") % 2 == 0).alias("rare"))
+    return same.agg(F.min("entry").alias("entry"), F.count(F.lit(1)).alias("alike")).select("entry", "best", "alike")
+
+
 def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     """doc_id, n_shingles (tokens of its set) and component_id of every document.
 
@@ -266,18 +279,18 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     each, with one component if their sets link; rows without doc_id stay, and never name a component.
 
     Large groups of copies are not expanded into pairs: equal sets count once, each set is first compared with the one that
-    stands best for its neighbours, and after that only sets that are still apart are compared.
+    stands best for its neighbours at most of its entries, and after that only sets that are still apart are compared.
     """
     steps = StepTables(docs.sparkSession, "near-duplicates")
     made = steps.write(known_sets(docs, like), "known")
     known = made.where("row is null").select("doc_id", "n", "id", "profile", "signs")
     levels = token_levels(made.where("row is not null").select("row", "counts"))
     entries, own = index(docs, levels, like), F.col("ranked").bitwiseAND((1 << ID_BITS) - 1)
-    shared = entries.groupBy("entry").agg(F.min("ranked").alias("best"), F.max("ranked").alias("last")).where("best < last").select("entry", "best")
-    met = steps.write(entries.join(shared, "entry").select("entry", own.alias("id"), F.shiftright("ranked", ID_BITS).alias("rank"), "best").distinct(), "met")
+    met = steps.write(entries.join(meeting_points(entries), "entry").select("entry", own.alias("id"), F.shiftright("ranked", ID_BITS).alias("rank"), "best", "alike").distinct(), "met")
 
     best = F.col("best").bitwiseAND((1 << ID_BITS) - 1)
-    first = met.where(F.col("id") != best).groupBy("id").agg(F.min("best").alias("best")).select(F.col("id").alias("a"), best.alias("b"))
+    often = met.where(F.col("id") != best).groupBy("id", "best").agg((-F.sum("alike")).alias("rarely"))
+    first = often.groupBy("id").agg(F.min(F.struct("rarely", "best")).getField("best").alias("best")).select(F.col("id").alias("a"), best.alias("b"))
     links = linked(steps, "links", first, docs, known, like)
     labels = connected_components(links)
 
