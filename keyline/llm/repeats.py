@@ -2,7 +2,8 @@
 
 A text's windows of `length` bytes are grouped by their anchor: the 64 bytes in them with the least hash, the leftmost of
 equals. Equal windows have equal anchors at equal places. Where all surroundings of an anchor agree, one hash settles its
-windows. The surroundings that differ are lined up by the anchor and go through a column-wise suffix construction.
+windows. The surroundings that differ are lined up by the anchor and go through a column-wise suffix construction; those of
+an anchor that has too many for one task are compared window by window, by hash.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from keyline.llm.texts import HASHED_BYTES, blocks, ragged, read_table, slice_ha
 ANCHOR_BYTES = 64
 #: Bits of the filter that picks anchors with differing surroundings. A full filter only lets more of them through.
 FILTER_BITS = 1 << 25
-#: Surroundings in one column-wise construction, unless a single anchor has more.
+#: Surroundings in one column-wise construction. An anchor with more of them takes no part in any.
 COLLECTION = 40_000
 
 
@@ -63,11 +64,19 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return owner[real], value[real], chosen[real], first[real], last[real]
 
 
-def surroundings(docs: DataFrame, length: int, only: np.ndarray | None = None) -> DataFrame:
+def twice_at_most(some: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """Those of the indices `some` that name the first or second of equal surroundings."""
+    order = some[np.argsort(around[some], kind="stable")]
+    third = np.zeros(len(order), bool)
+    third[2:] = around[order[2:]] == around[order[:-2]]
+    return order[~third]
+
+
+def surroundings(docs: DataFrame, length: int, only: np.ndarray | None = None, but: np.ndarray | None = None) -> DataFrame:
     """A row for each anchor: its hash, the hash `around` of all its windows' bytes, the document's key, the first window's
-    start and the number of starts. With the filter `only`, just the anchors in it, with those bytes and the anchor's place
-    in them; a block names equal surroundings twice at most."""
-    broadcast = docs.sparkSession.sparkContext.broadcast(only)
+    start and the number of starts. With the filter `only`, just the anchors in it that are not among `but`, with those bytes
+    and the anchor's place in them; a block names equal surroundings twice at most."""
+    broadcast, without = (docs.sparkSession.sparkContext.broadcast(x) for x in (only, but))
 
     def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in blocks(batches, size=HASHED_BYTES):
@@ -76,10 +85,7 @@ def surroundings(docs: DataFrame, length: int, only: np.ndarray | None = None) -
             key = rows.column("key").to_numpy(zero_copy_only=False)
             if broadcast.value is not None:
                 some = np.flatnonzero(broadcast.value[(anchor % np.uint64(FILTER_BITS)).astype(np.int64)])
-                order = some[np.argsort(around[some], kind="stable")]
-                third = np.zeros(len(order), bool)
-                third[2:] = around[order[2:]] == around[order[:-2]]
-                some = order[~third]
+                some = twice_at_most(some[~np.isin(anchor[some].view(np.int64), without.value)], around)
                 owner, anchor, at, first, last, around = (x[some] for x in (owner, anchor, at, first, last, around))
             columns = [anchor.view(np.int64), around.view(np.int64), key[owner], first - offsets[owner], last - first + 1]
             names = ["anchor", "around", "key", "start", "starts"]
@@ -95,6 +101,27 @@ def surroundings(docs: DataFrame, length: int, only: np.ndarray | None = None) -
     return docs.select("key", "text").mapInArrow(found, schema)
 
 
+def repeated_windows(docs: DataFrame, length: int, of: np.ndarray) -> DataFrame:
+    """(key, start, end) of the windows with an anchor among `of` that stand elsewhere too. No task needs to hold all the
+    surroundings of an anchor for it, however many there are. Of equal surroundings, some may be left out."""
+    broadcast = docs.sparkSession.sparkContext.broadcast(of)
+
+    def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in blocks(batches, size=HASHED_BYTES):
+            owner, anchor, _, first, last = anchors(data, offsets, length)
+            some = np.flatnonzero(np.isin(anchor.view(np.int64), broadcast.value))
+            some = twice_at_most(some, slice_hashes(data, first, last + length))
+            starts = last[some] - first[some] + 1
+            at, owner = ragged(np.arange(len(data)), first[some], starts), np.repeat(owner[some], starts)
+            key = rows.column("key").to_numpy(zero_copy_only=False)
+            columns = [slice_hashes(data, at, at + length).view(np.int64), key[owner], at - offsets[owner]]
+            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["window", "key", "start"])
+
+    every = docs.select("key", "text").mapInArrow(found, "window long, key long, start long")
+    again = every.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
+    return every.join(again, "window", "left_semi").select("key", "start", (F.col("start") + length).alias("end"))
+
+
 def repeated_starts(group: np.ndarray, texts: list[bytes], place: np.ndarray, length: int) -> np.ndarray:
     """For texts lined up by their anchors: whether the window at each start from the line's first column also stands, at the
     same column, in another text of its group.
@@ -169,13 +196,18 @@ def repeated_bytes(docs: DataFrame, length: int) -> DataFrame:
     every = surroundings(docs, length)
     counts = every.groupBy("anchor", "around").agg(F.count(F.lit(1)).alias("n"))
     again = every.join(counts.where("n > 1").select("around"), "around", "left_semi").select("key", "start", (F.col("start") + F.col("starts") - 1 + length).alias("end"))
-    differing = counts.groupBy("anchor").agg(F.min("around").alias("low"), F.max("around").alias("high")).where("low < high")
+    each = counts.groupBy("anchor").agg(F.sum("n").alias("n"), (F.min("around") < F.max("around")).alias("differ")).where(F.col("differ") | (F.col("n") > COLLECTION))
     bit = F.pmod(F.pmod("anchor", F.lit(FILTER_BITS)) + FILTER_BITS, F.lit(FILTER_BITS)) + 1
-    bits = differing.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    only = np.zeros((FILTER_BITS >> 15, 1 << 15), bool)
-    for row in bits.collect():  # FILTER_BITS bits at most
+    few = F.when(F.col("n") <= COLLECTION, F.bitmap_bit_position(bit))
+    many = F.when(F.col("n") > COLLECTION, F.struct("anchor", "differ"))
+    bits = each.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(few).alias("bits"), F.collect_list(many).alias("many"))
+    only, large = np.zeros((FILTER_BITS >> 15, 1 << 15), bool), []
+    for row in bits.collect():  # FILTER_BITS bits at most, and one anchor in COLLECTION
         only[row.part - 1] = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
-    parts = partly_repeated(surroundings(docs, length, only.ravel()), length)
+        large += row.many
+    parts = partly_repeated(surroundings(docs, length, only.ravel(), np.array([a.anchor for a in large], np.int64)), length)
+    if spread := [a.anchor for a in large if a.differ]:
+        parts = parts.unionByName(repeated_windows(docs, length, np.array(spread, np.int64)))
     return again.unionByName(parts).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
