@@ -1,4 +1,4 @@
-"""Prepares a corpus for training: toxic texts go, near duplicates and benchmark copies go, secrets are masked, the rest is encoded.
+"""Prepares a corpus for training: toxic texts, near duplicates and benchmark passages go, secrets are masked, the rest is encoded.
 
 Every stage takes (spark, docs, tables_dir) and returns a DataFrame; `run` writes each result to the shared folder and
 reads it back for the next, so a lost executor repeats no earlier stage.
@@ -28,15 +28,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return kept.unionByName(docs.where("doc_id is null"))
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps documents that hold no passage of the benchmark."""
-    found = decontamination.find(docs, read_table(spark, tables_dir, "benchmark"), docs.columns)
-    return found.where(F.size("hits") == 0).select(*docs.columns)
+def with_length(docs: DataFrame) -> DataFrame:
+    """Brings `n_chars` in line with the text."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def cut_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keeps every document, without the passages that it shares with the benchmark."""
+    return with_length(decontamination.cut(docs, read_table(spark, tables_dir, "benchmark")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps every document, with a mark in place of each secret."""
-    return secret_scan.redact(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return with_length(secret_scan.redact(docs)).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,7 +53,7 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 STAGES = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
-    ("decontamination", drop_contaminated),
+    ("decontamination", cut_benchmark),
     ("secrets", mask_secrets),
     ("bpe", encode),
 ]

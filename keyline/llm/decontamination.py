@@ -32,12 +32,12 @@ class Windows:
     names: np.ndarray
 
 
-def windows(texts: pa.Array, names: list[str], size: int) -> Windows:
-    """All runs of `size` consecutive words of each item; an item with fewer words, but not none, is one window."""
+def windows(texts: pa.Array, names: list[str], size: int, short: bool = True) -> Windows:
+    """All runs of `size` consecutive words of each item; an item with fewer words, but not none, is one window if `short`."""
     data, offsets = text_bytes(texts)
     distinct, codes, *_, first = words(LOWER[data[offsets[0] : offsets[-1]]], offsets - offsets[0], WORD)
     count = np.diff(first)
-    each = np.where(count > 0, np.maximum(1, count - size + 1), 0)
+    each = np.where(count > 0, np.maximum(int(short), count - size + 1), 0)
     item = np.repeat(np.arange(len(count)), each)
     start = ragged(np.arange(int(each.max(initial=0))), np.zeros(len(each), int), each) + first[item]
     at = start[:, None] + np.arange(size)
@@ -155,21 +155,35 @@ def shard_hits(data: np.ndarray, offsets: np.ndarray, wanted: Windows) -> tuple[
     return first, np.cumsum(change[:-1]) > 0, *np.divmod(pairs, len(wanted.names))
 
 
-def benchmark_parts(benchmark: DataFrame, size: int) -> Iterator[Windows]:
+def benchmark_parts(benchmark: DataFrame, size: int, short: bool) -> Iterator[Windows]:
     """The benchmark's windows, at most about BENCHMARK_BYTES of text at a time; at least one part."""
     rows, held, any_yet = [], 0, False
     for row in benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").toLocalIterator():
         rows.append(row)
         held += len(row.text or "")
         if held >= BENCHMARK_BYTES:
-            yield windows(pa.array([r.text for r in rows], pa.string()), [r.item for r in rows], size)
+            yield windows(pa.array([r.text for r in rows], pa.string()), [r.item for r in rows], size, short)
             rows, held, any_yet = [], 0, True
     if rows or not any_yet:
-        yield windows(pa.array([r.text for r in rows], pa.string()), [r.item for r in rows], size)
+        yield windows(pa.array([r.text for r in rows], pa.string()), [r.item for r in rows], size, short)
 
 
-def find(docs: DataFrame, benchmark: DataFrame, keep: list[str], size: int = 10) -> DataFrame:
-    """Looks for every window of `size` words of every benchmark item in every whole text.
+def without_hits(text: pa.Array, hits: pa.Array) -> pa.Array:
+    """Texts without the words in their hits, and what stands between the words of one hit."""
+    some, new = pa.compute.greater(pa.compute.list_value_length(hits), 0), []
+    for old, spans in zip(text.filter(some).to_pylist(), hits.filter(some).to_pylist(), strict=True):
+        data = np.frombuffer(old.encode(), np.uint8)
+        _, _, starts, ends, _ = words(LOWER[data], np.array([0, len(data)]), WORD)
+        kept = np.ones(len(data), bool)
+        for span in spans:
+            kept[starts[span["start"]] : ends[span["end"] - 1]] = False
+        new.append(data[kept].tobytes().decode())
+    return pa.compute.replace_with_mask(text, some, pa.array(new, text.type))
+
+
+def find(docs: DataFrame, benchmark: DataFrame, keep: list[str], size: int = 10, short: bool = True, clean: bool = False) -> DataFrame:
+    """Looks for every window of `size` words of every benchmark item in every whole text. An item with fewer words is looked
+    for as a whole, unless `short` is off. With `clean`, a kept `text` comes back without the runs found.
 
     Returns the columns `keep` of `docs` with `n_words`, `hits` (array of start and end: the runs of words, counted from 0,
     that lie in any window found, merged) and `items` (the ids, as strings, of the items with a window there, sorted).
@@ -178,7 +192,7 @@ def find(docs: DataFrame, benchmark: DataFrame, keep: list[str], size: int = 10)
     part by part within the same pass over the documents.
     """
     context = docs.sparkSession.sparkContext
-    parts = [context.broadcast(part) for part in benchmark_parts(benchmark, size)]
+    parts = [context.broadcast(part) for part in benchmark_parts(benchmark, size, short)]
     hits_type = "array<struct<start:int,end:int>>"
     schema = docs.select(*keep, F.lit(0).cast("long").alias("n_words"), F.array().cast(hits_type).alias("hits"), F.array().cast("array<string>").alias("items")).schema
 
@@ -197,11 +211,20 @@ def find(docs: DataFrame, benchmark: DataFrame, keep: list[str], size: int = 10)
             owner = np.searchsorted(first, starts, side="right") - 1
             spans = pa.StructArray.from_arrays([pa.array(starts - first[owner], pa.int32()), pa.array(ends - first[owner], pa.int32())], ["start", "end"])
             hits = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))]), pa.int32()), spans)
-            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in keep), pa.array(np.diff(first), pa.int64()), hits, pa.array([sorted(h) for h in held], pa.list_(pa.string()))], [*keep, "n_words", "hits", "items"])
+            kept = [without_hits(rows.column(c), hits) if clean and c == "text" else rows.column(c) for c in keep]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(np.diff(first), pa.int64()), hits, pa.array([sorted(h) for h in held], pa.list_(pa.string()))], [*keep, "n_words", "hits", "items"])
 
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(searched, schema)
 
 
+def cut(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
+    """Cuts every passage out of `text` that lies in windows of `size` words of the benchmark; all else stays as it is.
+
+    Items with fewer words than that cut nothing: they may be common words, which say nothing about where a text is from.
+    """
+    return find(docs, benchmark, docs.columns, size, short=False, clean=True).select(*docs.columns)
+
+
 def corpus_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats the benchmark, and which items it gives away."""
     found = find(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), ["doc_id"])
