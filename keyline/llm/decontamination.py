@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from keyline.llm.texts import LOWER, blocks, ragged, read_table, text_bytes, wor
 _BYTES = np.arange(256)
 WORD = ((_BYTES >= 48) & (_BYTES <= 57)) | ((_BYTES >= 97) & (_BYTES <= 122)) | (_BYTES >= 128)
 
-#: Text bytes in a shard with an index of its own, and benchmark text bytes searched at once.
-SHARD_BYTES, BENCHMARK_BYTES = 8 << 20, 16 << 20
+#: Text bytes in a shard with an index of its own, and benchmark text bytes searched at once. A longer item is a part of its own.
+#: Window tables take some 12 times as much memory as the text.
+SHARD_BYTES, BENCHMARK_BYTES = 8 << 20, 4 << 20
 #: Every so many words, and at each start of a run of benchmark words, the index keeps a suffix's position.
 SAMPLE = 8
 
@@ -155,17 +158,39 @@ def shard_hits(data: np.ndarray, offsets: np.ndarray, wanted: Windows) -> tuple[
     return first, np.cumsum(change[:-1]) > 0, *np.divmod(pairs, len(wanted.names))
 
 
-def benchmark_parts(benchmark: DataFrame, size: int, short: bool) -> Iterator[Windows]:
-    """The benchmark's windows, at most about BENCHMARK_BYTES of text at a time; at least one part."""
-    rows, held, any_yet = [], 0, False
-    for row in benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").toLocalIterator():
-        rows.append(row)
-        held += len(row.text or "")
-        if held >= BENCHMARK_BYTES:
-            yield windows(pa.array([r.text for r in rows], pa.string()), [r.item for r in rows], size, short)
-            rows, held, any_yet = [], 0, True
-    if rows or not any_yet:
-        yield windows(pa.array([r.text for r in rows], pa.string()), [r.item for r in rows], size, short)
+def benchmark_parts(benchmark: DataFrame, size: int, short: bool) -> list[Broadcast]:
+    """The benchmark's windows, pickled, in parts of BENCHMARK_BYTES of text at most; at least one part.
+
+    Tasks build the tables; the driver passes them on one at a time and holds none.
+    """
+
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        text, items = (pa.concat_arrays([rows.column(c) for rows in held]) for c in ("text", "item"))
+        return pa.RecordBatch.from_arrays([pa.array([pickle.dumps(windows(text, items.to_pylist(), size, short))], pa.binary())], ["part"])
+
+    def tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_bytes = [], 0
+        for rows, data, _ in blocks(batches, size=BENCHMARK_BYTES):
+            if held and held_bytes + len(data) > BENCHMARK_BYTES:
+                yield packed(held)
+                held, held_bytes = [], 0
+            held.append(rows)
+            held_bytes += len(data)
+        if held:
+            yield packed(held)
+
+    context = benchmark.sparkSession.sparkContext
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    built = items.repartition(total // BENCHMARK_BYTES + 1).mapInArrow(tables, "part binary")
+    parts = [context.broadcast(bytes(row.part)) for row in built.toLocalIterator()]
+    return parts or [context.broadcast(pickle.dumps(windows(pa.array([], pa.string()), [], size)))]
+
+
+def opened(part: Broadcast) -> Windows:
+    """A part read from the worker's disk. `value` would keep it in memory for as long as the worker lives."""
+    path = getattr(part, "_path", None)  # none if Spark encrypts its files
+    return pickle.loads(part.value if path is None else part.load_from_path(path))
 
 
 def without_hits(text: pa.Array, hits: pa.Array) -> pa.Array:
@@ -188,22 +213,25 @@ def find(docs: DataFrame, benchmark: DataFrame, keep: list[str], size: int = 10,
     Returns the columns `keep` of `docs` with `n_words`, `hits` (array of start and end: the runs of words, counted from 0,
     that lie in any window found, merged) and `items` (the ids, as strings, of the items with a window there, sorted).
     Texts compare by lower-case words, so marks and spaces don't hide a copy. A null or empty text has no words; a null item
-    text has no windows; repeated rows and rows without doc_id stay. A benchmark too large to broadcast at once is searched
-    part by part within the same pass over the documents.
+    text has no windows; repeated rows and rows without doc_id stay. A large benchmark is searched part by part within the
+    same pass over the documents, and a task holds one part at a time.
     """
-    context = docs.sparkSession.sparkContext
-    parts = [context.broadcast(part) for part in benchmark_parts(benchmark, size, short)]
+    parts = benchmark_parts(benchmark, size, short)
     hits_type = "array<struct<start:int,end:int>>"
     schema = docs.select(*keep, F.lit(0).cast("long").alias("n_words"), F.array().cast(hits_type).alias("hits"), F.array().cast("array<string>").alias("items")).schema
 
     def searched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, at = None, None
         for rows, data, offsets in blocks(batches, size=SHARD_BYTES):
             n, hit, held = rows.num_rows, False, [set() for _ in range(rows.num_rows)]
-            for part in parts:
-                first, new, holders, items = shard_hits(data, offsets, part.value)
+            for i, part in enumerate(parts):
+                if i != at:
+                    table = None  # goes before the next one comes
+                    table, at = opened(part), i
+                first, new, holders, items = shard_hits(data, offsets, table)
                 hit = hit | new
-                for i, item in zip(holders.tolist(), part.value.names[items], strict=True):
-                    held[i].add(item)
+                for holder, item in zip(holders.tolist(), table.names[items], strict=True):
+                    held[holder].add(item)
             edge = np.zeros(len(hit) + 1, bool)
             edge[first] = True
             starts = np.flatnonzero(hit & np.append(True, ~hit[:-1] | edge[1:-1])[: len(hit)])
