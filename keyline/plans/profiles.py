@@ -188,6 +188,8 @@ last AS (SELECT * FROM ranked WHERE rn = 1)
 CURRENT_PROFILES_SQL = _PROFILES_SQL + """
 SELECT key, value, partition, "offset", timestamp FROM last WHERE value IS NOT NULL"""
 
+PROFILE_RECORDS_SQL = _PROFILES_SQL + "SELECT * FROM recs"
+
 PUBLISH_PROFILE_SNAPSHOT_SQL = _PROFILES_SQL + "SELECT key, value FROM last"
 
 PROFILE_VERSIONS_SQL = _PROFILES_SQL + """

@@ -187,7 +187,7 @@ def trending_words(spark: SparkSession, tables_dir: str, days: int = 7, top: int
 
 # ------------------------------------------------------ reference SQL (DuckDB)
 
-_TOKENS_SQL = f"""
+TOKENS_SQL = f"""
 WITH lines AS (
   SELECT partition, "offset", {utc('timestamp')} AS timestamp, {sql_lower(utf8('value'))} AS v
   FROM {distinct('line_log')} WHERE value IS NOT NULL),
@@ -197,15 +197,15 @@ toks AS (
   FROM split)
 """
 
-WORD_COUNT_SQL = _TOKENS_SQL + "SELECT word, count(*)::BIGINT AS count FROM toks GROUP BY word"
+WORD_COUNT_SQL = TOKENS_SQL + "SELECT word, count(*)::BIGINT AS count FROM toks GROUP BY word"
 
-WORD_COUNT_HISTORY_SQL = _TOKENS_SQL + """
+WORD_COUNT_HISTORY_SQL = TOKENS_SQL + """
 SELECT partition, "offset", pos::INT AS pos, word,
        count(*) OVER (PARTITION BY word ORDER BY timestamp, partition, "offset", pos
                       ROWS UNBOUNDED PRECEDING)::BIGINT AS count
 FROM toks"""
 
-WORD_FIRST_SEEN_SQL = _TOKENS_SQL + """
+WORD_FIRST_SEEN_SQL = TOKENS_SQL + """
 SELECT word, partition AS first_partition, "offset" AS first_offset, timestamp AS first_timestamp
 FROM (SELECT *, row_number() OVER (PARTITION BY word ORDER BY timestamp, partition, "offset", pos) AS rn
       FROM toks)
@@ -226,7 +226,7 @@ DECODE_LINE_LOG_SQL = f"""
 SELECT partition, "offset", {utc('timestamp')} AS timestamp, {utf8('key')} AS key, {utf8('value')} AS value
 FROM {distinct('line_log')}"""
 
-TRENDING_WORDS_SQL = _TOKENS_SQL + """
+TRENDING_WORDS_SQL = TOKENS_SQL + """
 , daily AS (SELECT timestamp::DATE AS day, word, count(*) AS n FROM toks GROUP BY ALL),
 scored AS (
   SELECT d.day, d.word, d.n, 7 * d.n / (7 + coalesce(sum(p.n), 0))::DOUBLE AS score
