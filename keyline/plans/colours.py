@@ -44,8 +44,13 @@ def accepted_votes(recs: DataFrame) -> DataFrame:
     return recs.where(F.col("reason").isNull()).select("partition", "offset", "timestamp", "person", "colour")
 
 
-def signed_changes(accepted: DataFrame, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
-    """Retract the person's previous colour (step 0, -1), then add the new one (step 1, +1)."""
+def signed_changes(
+    accepted: DataFrame, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Retract the person's previous colour (step 0, -1), then add the new one (step 1, +1).
+
+    ``earlier(person, stood)`` holds colours from before the first vote of ``accepted``.
+    """
     with_prev = neighbour(
         accepted,
         keys=["person"],
@@ -53,6 +58,8 @@ def signed_changes(accepted: DataFrame, bucket_ms: int | None = DEFAULT_TIME_BUC
         bucket=time_bucket("timestamp", bucket_ms),
         payload={"colour": F.col("colour")},
     )
+    if earlier is not None:
+        with_prev = with_prev.join(earlier, "person", "left").withColumn("prev_colour", F.coalesce("prev_colour", "stood"))
     change = F.array(
         F.struct(F.lit(0).alias("step"), F.col("prev_colour").alias("colour"), F.lit(-1).alias("delta")),
         F.struct(F.lit(1).alias("step"), F.col("colour").alias("colour"), F.lit(1).alias("delta")),

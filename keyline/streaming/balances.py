@@ -6,18 +6,16 @@
   replaces its own folder, so no account update is lost or doubled; rejected
   records go to an append-only quarantine with its own checkpoint.
 - ``start_balance_updates_stream``: one balance row per transaction, in log
-  order, from keyed state. A transaction that arrives late counts on arrival.
+  order: each micro-batch is scanned like a batch log, on top of the balances
+  that earlier ones add up to. A transaction that arrives late counts on arrival.
 - ``start_parse_transactions_stream`` / ``start_route_transactions_stream``:
   stateless parsing after a record-id dedupe, written per micro-batch.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyline.plans.balances import (
     ROUTES,
@@ -26,33 +24,31 @@ from keyline.plans.balances import (
     balance_json,
     fold_balances,
     rejected_transactions,
+    running_balances,
     transaction_records,
     with_route,
 )
 from keyline.session import new_run_dir
 from keyline.sources.logs import read_log_stream
-from keyline.sources.sinks import write_batch
-from keyline.streaming.common import (
-    latest_versions,
-    read_versioned,
-    rows_in_order,
-    run,
-    start,
-    versioned_writer,
-)
+from keyline.sources.sinks import BATCH_COL, write_batch
+from keyline.streaming.carry import Carried
+from keyline.streaming.common import latest_versions, read_versioned, run, start, versioned_writer
+from keyline.streaming.records import new_records
 
 BALANCE_SCHEMA = "key string, count bigint, balance bigint, time timestamp, value string"
-UPDATE_SCHEMA = "key string, partition int, offset bigint, count bigint, balance bigint, time_ms bigint"
-_UPDATE_STATE = "count bigint, balance bigint, time_ms bigint"
-_ORDER = ["ts", "partition", "offset"]
+UPDATE_SCHEMA = "key string, partition int, offset bigint, count bigint, balance bigint, time timestamp"
 TYPED_SCHEMA = "partition int, offset bigint, timestamp timestamp, key string, name string, amount bigint, time timestamp"
 REJECT_SCHEMA = "partition int, offset bigint, key string, value string, reason string"
 
 
+def parsed_stream(source: DataFrame, choose) -> DataFrame:
+    """What ``choose`` takes from the parsed records of a live log, each record once."""
+    return new_records(choose(transaction_records(source, dedupe=False)))
+
+
 def start_bank_balance_stream(source: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
     """Start the balance query and the quarantine query; returns both."""
-    recs = transaction_records(source)
-    balances = fold_balances(accepted_transactions(recs))
+    balances = fold_balances(parsed_stream(source, accepted_transactions).select("key", "amount", "time"))
     as_records = versioned_writer(
         f"{output_path}/balances",
         lambda df: df.select("key", "count", "balance", "time",
@@ -60,7 +56,7 @@ def start_bank_balance_stream(source: DataFrame, output_path: str, checkpoint: s
     )
     q1 = start(balances, f"{checkpoint}/balances", output_mode="update", batch_writer=as_records,
                available_now=available_now)
-    rejects = rejected_transactions(transaction_records(source))
+    rejects = parsed_stream(source, rejected_transactions)
     q2 = start(rejects, f"{checkpoint}/rejects", path=f"{output_path}/rejects", available_now=available_now)
     return [q1, q2]
 
@@ -71,34 +67,37 @@ def read_balances(spark: SparkSession, output_path: str) -> DataFrame:
     return latest.select("key", "count", "balance", "time")
 
 
-def _balance_updates(key, pdfs, state):
-    rows = rows_in_order(pdfs, _ORDER, ["partition", "offset"])
-    count, balance, time_ms = state.get if state.exists else (0, 0, 0)
-    n = len(rows["ts"])
-    if n:
-        counts = count + np.arange(1, n + 1, dtype="int64")
-        balances = balance + np.cumsum(rows["amount"].astype("int64"))
-        times = np.maximum(time_ms, np.maximum.accumulate(rows["time_ms"].astype("int64")))
-        state.update((int(counts[-1]), int(balances[-1]), int(times[-1])))
-        yield pd.DataFrame({"key": key[0], "partition": rows["partition"].astype("int32"), "offset": rows["offset"],
-                            "count": counts, "balance": balances, "time_ms": times})
-
-
 def start_balance_updates_stream(source: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
     """One row per accepted transaction with the account's balance after it (source in log order)."""
-    acc = accepted_transactions(transaction_records(source))
-    rows = acc.select("key", "amount", F.unix_millis("time").alias("time_ms"),
-                      F.unix_micros("timestamp").alias("ts"), "partition", "offset")
-    updates = rows.groupBy("key").applyInPandasWithState(
-        _balance_updates, UPDATE_SCHEMA, _UPDATE_STATE, "append", GroupStateTimeout.NoTimeout
+    carried = Carried(
+        f"{checkpoint}/balances", "key string, n bigint, total bigint, latest timestamp", ["key"],
+        lambda: {"n": F.sum("n"), "total": F.sum("total"), "latest": F.max("latest")},
     )
-    out = updates.select("key", "partition", "offset", "count", "balance", F.timestamp_millis("time_ms").alias("time"))
-    return start(out, checkpoint, path=output_path, available_now=available_now)
+
+    def write(accepted: DataFrame, batch_id: int) -> None:
+        accepted.persist()
+        try:
+            rows = running_balances(accepted).join(carried.before(accepted.sparkSession, batch_id), "key", "left")
+            write_batch(rows.select(
+                "key", "partition", "offset",
+                (F.col("count") + F.coalesce("n", F.lit(0))).alias("count"),
+                (F.col("balance") + F.coalesce("total", F.lit(0))).alias("balance"),
+                F.greatest("time_after", "latest").alias("time"),
+            ), output_path, batch_id)
+            carried.write(fold_balances(accepted).toDF("key", "n", "total", "latest"), batch_id)
+        finally:
+            accepted.unpersist()
+
+    return start(parsed_stream(source, accepted_transactions), checkpoint, batch_writer=write, available_now=available_now)
+
+
+def read_balance_updates(spark: SparkSession, output_path: str) -> DataFrame:
+    return read_versioned(spark, output_path, UPDATE_SCHEMA).drop(BATCH_COL)
 
 
 def start_parse_transactions_stream(source: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
     """Typed rows to ``typed/``, unreadable records with a reason to ``rejects/`` (per batch)."""
-    recs = transaction_records(source)
+    recs = parsed_stream(source, lambda recs: recs)
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
@@ -113,7 +112,7 @@ def start_parse_transactions_stream(source: DataFrame, output_path: str, checkpo
 
 def start_route_transactions_stream(source: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
     """Each record to ``<route>/`` for the first branch it matches (per batch)."""
-    routed = with_route(transaction_records(source))
+    routed = parsed_stream(source, with_route)
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
@@ -151,7 +150,7 @@ def bank_balance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def balance_updates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "balance-updates-stream")
     run(start_balance_updates_stream(_stream_txns(spark, tables_dir), f"{run_dir}/out", f"{run_dir}/checkpoint"))
-    return spark.read.parquet(f"{run_dir}/out")
+    return read_balance_updates(spark, f"{run_dir}/out")
 
 
 def parse_transactions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

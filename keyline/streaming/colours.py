@@ -1,75 +1,67 @@
 """Streaming favourite colour: a person table whose changes retract and add.
 
-Votes are keyed by person in an ``applyInPandasWithState`` function that keeps
-each person's current colour, and emits signed changes (retract the old colour,
-step 0, then add the new one, step 1). The changes feed either a colour count in
-the state store (counts fall as well as rise, zeros are emitted), or an
-intermediate log from which each micro-batch's per-change counts are taken.
+Each micro-batch of votes is scanned like a batch log, on top of the colours that people chose before and the counts
+that earlier batches add up to. A vote retracts the person's old colour (step 0), then adds the new one (step 1), so
+counts fall as well as rise, and a colour that lost all voters keeps its zero.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyline.operators.ordered import running, time_bucket
-from keyline.plans.colours import VOTES, accepted_votes, read_choices, vote_records
+from keyline.operators.tables import latest_per_key
+from keyline.plans.colours import VOTES, accepted_votes, read_choices, signed_changes, vote_records
 from keyline.session import new_run_dir
-from keyline.sources.logs import read_log_stream, utf8_text
+from keyline.sources.logs import LOG_ORDER, read_log_stream, utf8_text
 from keyline.sources.sinks import BATCH_COL, write_batch
-from keyline.streaming.common import latest_versions, read_versioned, rows_in_order, run, start, versioned_writer
+from keyline.streaming.carry import Carried
+from keyline.streaming.common import latest_versions, read_versioned, run, start, versioned_writer
+from keyline.streaming.records import new_records
 
-CHANGE_SCHEMA = "partition int, offset bigint, ts bigint, step int, person string, colour string, delta int"
-_PERSON_STATE = "colour string"
 HISTORY_SCHEMA = "partition int, offset bigint, step int, colour string, count bigint"
 CHOICE_LOG_SCHEMA = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-_ORDER = ["ts", "partition", "offset"]
-
-
-def _person_changes(key, pdfs, state):
-    rows = rows_in_order(pdfs, _ORDER, ["partition", "offset"])
-    prev = state.get[0] if state.exists else None
-    n = len(rows["ts"])
-    if n:
-        colours = rows["colour"].astype(object)
-        before = np.concatenate([np.array([prev], dtype=object), colours[:-1]])
-        has_before = np.array([c is not None for c in before], dtype=bool)
-        # Interleave: for each vote, its retraction (if any) then its addition.
-        steps = np.concatenate([np.zeros(n, dtype="int32"), np.ones(n, dtype="int32")])
-        take = np.concatenate([has_before, np.ones(n, dtype=bool)])
-        idx = np.concatenate([np.arange(n), np.arange(n)])
-        order = np.lexsort((steps, idx))
-        order = order[take[order]]
-        pick = idx[order]
-        yield pd.DataFrame({
-            "partition": rows["partition"][pick].astype("int32"),
-            "offset": rows["offset"][pick],
-            "ts": rows["ts"][pick],
-            "step": steps[order],
-            "person": key[0],
-            "colour": np.concatenate([before, colours])[order],
-            "delta": np.where(steps[order] == 0, -1, 1).astype("int32"),
-        })
-        state.update((str(colours[-1]),))
-
-
-def signed_change_stream(source: DataFrame) -> DataFrame:
-    """Signed colour changes per accepted vote, from a vote stream in log order."""
-    acc = accepted_votes(vote_records(source))
-    rows = acc.select("person", "colour", F.unix_micros("timestamp").alias("ts"), "partition", "offset")
-    return rows.groupBy("person").applyInPandasWithState(
-        _person_changes, CHANGE_SCHEMA, _PERSON_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+
+
+def vote_stream(source: DataFrame) -> DataFrame:
+    """The accepted votes of a live log, each once."""
+    return new_records(accepted_votes(vote_records(source, dedupe=False)))
+
+
+def _colour_writer(checkpoint: str, counts_path: str | None = None, history_path: str | None = None):
+    """Writes, for each micro-batch of votes, the colours' new counts, or every count on the way there."""
+    # By batch, not by time: a vote that arrives late has replaced the person's colour in the counts.
+    people = Carried(f"{checkpoint}/people", "person string, stood string, batch bigint", ["person"],
+                     lambda: {"stood": F.max_by("stood", "batch"), "batch": F.max("batch")})
+    totals = Carried(f"{checkpoint}/totals", "colour string, before bigint", ["colour"], lambda: {"before": F.sum("before")})
+
+    def write(votes: DataFrame, batch_id: int) -> None:
+        spark = votes.sparkSession
+        votes.persist()
+        try:
+            changes = signed_changes(votes, earlier=people.before(spark, batch_id).select("person", "stood"))
+            added = changes.groupBy("colour").agg(F.sum("delta").alias("before"))
+            if history_path:
+                inside = running(changes, ["colour"], [*LOG_ORDER, "step"], time_bucket(), {"inside": ("sum", F.col("delta"))})
+                count = F.col("inside") + F.coalesce("before", F.lit(0))
+                rows = inside.join(totals.before(spark, batch_id), "colour", "left")
+                write_batch(rows.select("partition", "offset", "step", "colour", count.alias("count")), history_path, batch_id)
+            totals.write(added, batch_id)
+            last = latest_per_key(votes, ["person"], LOG_ORDER, ["colour"]).withColumnRenamed("colour", "stood")
+            people.write(last.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+            if counts_path:
+                changed = added.select("colour")
+                write_batch(totals.before(spark, batch_id + 1).join(changed, "colour", "left_semi").withColumnRenamed("before", "count"), counts_path, batch_id)
+        finally:
+            votes.unpersist()
+
+    return write
 
 
 def start_favourite_colour_stream(source: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
     """Current voters per colour, written per micro-batch for the colours that changed."""
-    counts = signed_change_stream(source).groupBy("colour").agg(F.sum("delta").cast("bigint").alias("count"))
-    return start(counts, checkpoint, output_mode="update", batch_writer=versioned_writer(output_path),
-                 available_now=available_now)
+    return start(vote_stream(source), checkpoint, batch_writer=_colour_writer(checkpoint, counts_path=output_path), available_now=available_now)
 
 
 def read_colour_counts(spark: SparkSession, output_path: str) -> DataFrame:
@@ -77,36 +69,17 @@ def read_colour_counts(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def start_colour_history_stream(source: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
-    """Every successive count per colour, from a vote stream in log order.
-
-    Each micro-batch's signed changes are written to an intermediate log first, then counted from there, on top of the
-    totals of all earlier batches. A batch that is replayed after a failure replaces its own rows in every folder.
-    """
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        write_batch(df, f"{output_path}/changes", batch_id)
-        changes = read_versioned(spark, f"{output_path}/changes", CHANGE_SCHEMA).where(F.col(BATCH_COL) == batch_id)
-        write_batch(changes.groupBy("colour").agg(F.sum("delta").alias("total")), f"{output_path}/totals", batch_id)
-        totals = read_versioned(spark, f"{output_path}/totals", "colour string, total bigint")
-        earlier = totals.where(F.col(BATCH_COL) < batch_id).groupBy("colour").agg(F.sum("total").alias("before"))
-        rows = changes.select("partition", "offset", F.timestamp_micros("ts").alias("timestamp"), "step", "colour", "delta")
-        order = ["timestamp", "partition", "offset", "step"]
-        counts = running(rows, ["colour"], order, time_bucket(), {"inside": ("sum", F.col("delta"))}).join(earlier, "colour", "left")
-        count = F.col("inside") + F.coalesce("before", F.lit(0))
-        write_batch(counts.select("partition", "offset", "step", "colour", count.alias("count")), f"{output_path}/history", batch_id)
-
-    return start(signed_change_stream(source), checkpoint, batch_writer=write, available_now=available_now)
+    """Every successive count per colour, from a vote stream in log order."""
+    return start(vote_stream(source), checkpoint, batch_writer=_colour_writer(checkpoint, history_path=output_path), available_now=available_now)
 
 
 def read_colour_history(spark: SparkSession, output_path: str) -> DataFrame:
-    return read_versioned(spark, f"{output_path}/history", HISTORY_SCHEMA).drop(BATCH_COL)
+    return read_versioned(spark, output_path, HISTORY_SCHEMA).drop(BATCH_COL)
 
 
 def start_choices_stream(source: DataFrame, log_path: str, checkpoint: str, available_now: bool = True):
     """Accepted person-to-colour records appended to an intermediate keyed log."""
-    acc = accepted_votes(vote_records(source))
-    log = acc.select(F.col("person").cast("binary").alias("key"), F.col("colour").cast("binary").alias("value"),
+    log = vote_stream(source).select(F.col("person").cast("binary").alias("key"), F.col("colour").cast("binary").alias("value"),
                      "partition", "offset", "timestamp")
     return start(log, checkpoint, path=log_path, available_now=available_now)
 

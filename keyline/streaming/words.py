@@ -3,37 +3,42 @@
 ``start_word_count_stream`` keeps a count per word (Spark's state store) and
 emits changed counts every micro-batch as keyed records with 8-byte
 big-endian values. ``start_word_count_history_stream`` emits one running
-count per token occurrence, in log order, from per-word state.
+count per token occurrence, in log order: each micro-batch is scanned like a
+batch log, on top of the counts that earlier ones add up to.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyline.functions.codecs import bytes_to_long, long_to_bytes
+from keyline.operators.ordered import running, time_bucket
 from keyline.plans.words import LINES, count_words, tokens
 from keyline.session import new_run_dir
-from keyline.sources.logs import decoded, distinct_records, read_log_stream
-from keyline.streaming.common import latest_versions, rows_in_order, run, start, versioned_writer
+from keyline.sources.logs import LOG_ORDER, decoded, read_log_stream
+from keyline.sources.sinks import BATCH_COL, write_batch
+from keyline.streaming.carry import Carried
+from keyline.streaming.common import latest_versions, read_versioned, run, start, versioned_writer
+from keyline.streaming.records import new_records
 
 HISTORY_SCHEMA = "partition int, offset bigint, pos int, word string, count bigint"
-_HISTORY_STATE = "count bigint"
-_ORDER = ["ts", "partition", "offset", "pos"]
+
+
+def line_stream(source: DataFrame) -> DataFrame:
+    """The lines of a live text log, each once."""
+    lines = new_records(source.where("value IS NOT NULL").select("value", "partition", "offset", "timestamp"))
+    return decoded(lines.withColumn("key", F.lit(None).cast("binary")))
 
 
 def start_word_count_stream(source: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
     """Counts per word, updated per micro-batch; replayed archive rows are dropped by record id."""
-    lines = decoded(distinct_records(source.select("key", "value", "partition", "offset", "timestamp")))
-    counts = count_words(tokens(lines))
-    encode = versioned_writer(
-        output_path,
-        lambda df: df.select(F.col("word").cast("binary").alias("key"), long_to_bytes(F.col("count")).alias("value")),
-    )
-    return start(counts, checkpoint, output_mode="update", batch_writer=encode, available_now=available_now)
+    encode = versioned_writer(output_path, count_records)
+    return start(count_words(tokens(line_stream(source))), checkpoint, output_mode="update", batch_writer=encode, available_now=available_now)
+
+
+def count_records(counts: DataFrame) -> DataFrame:
+    return counts.select(F.col("word").cast("binary").alias("key"), long_to_bytes(F.col("count")).alias("value"))
 
 
 def read_word_counts(spark: SparkSession, output_path: str) -> DataFrame:
@@ -42,25 +47,26 @@ def read_word_counts(spark: SparkSession, output_path: str) -> DataFrame:
     return latest.select(F.col("key").cast("string").alias("word"), bytes_to_long(F.col("value")).alias("count"))
 
 
-def _word_history(key, pdfs, state):
-    rows = rows_in_order(pdfs, _ORDER, ["partition", "offset", "pos"])
-    count = state.get[0] if state.exists else 0
-    n = len(rows["ts"])
-    if n:
-        counts = count + np.arange(1, n + 1, dtype="int64")
-        state.update((int(counts[-1]),))
-        yield pd.DataFrame({"partition": rows["partition"].astype("int32"), "offset": rows["offset"],
-                            "pos": rows["pos"].astype("int32"), "word": key[0], "count": counts})
-
-
 def start_word_count_history_stream(source: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
     """One row per token occurrence with its word's running count (source in log order)."""
-    lines = decoded(distinct_records(source.select("key", "value", "partition", "offset", "timestamp")))
-    toks = tokens(lines).select("word", F.unix_micros("timestamp").alias("ts"), "partition", "offset", "pos")
-    hist = toks.groupBy("word").applyInPandasWithState(
-        _word_history, HISTORY_SCHEMA, _HISTORY_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return start(hist, checkpoint, path=output_path, available_now=available_now)
+    carried = Carried(f"{checkpoint}/counts", "word string, earlier bigint", ["word"], lambda: {"earlier": F.sum("earlier")})
+
+    def write(lines: DataFrame, batch_id: int) -> None:
+        lines.persist()
+        try:
+            toks, earlier = tokens(lines), carried.before(lines.sparkSession, batch_id)
+            inside = running(toks, ["word"], [*LOG_ORDER, "pos"], time_bucket(), {"inside": ("sum", F.lit(1).cast("bigint"))})
+            count = F.col("inside") + F.coalesce("earlier", F.lit(0))
+            write_batch(inside.join(earlier, "word", "left").select("partition", "offset", "pos", "word", count.alias("count")), output_path, batch_id)
+            carried.write(count_words(toks).withColumnRenamed("count", "earlier"), batch_id)
+        finally:
+            lines.unpersist()
+
+    return start(line_stream(source), checkpoint, batch_writer=write, available_now=available_now)
+
+
+def read_word_history(spark: SparkSession, output_path: str) -> DataFrame:
+    return read_versioned(spark, output_path, HISTORY_SCHEMA).drop(BATCH_COL)
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,4 +81,4 @@ def word_count_history_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     run_dir = new_run_dir(spark, "word-count-history-stream")
     source = read_log_stream(spark, tables_dir, f"{LINES}.parquet")
     run(start_word_count_history_stream(source, f"{run_dir}/out", f"{run_dir}/checkpoint"))
-    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{run_dir}/out")
+    return read_word_history(spark, f"{run_dir}/out")

@@ -52,7 +52,7 @@ def test_bank_balance_stream_exactly_once_after_failure(spark, sf001, scratch):
 def test_balance_updates_stream_equals_history(spark, sf001, scratch):
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     _feed(spark, sf001, scratch, "txn_log", lambda s: run(sbal.start_balance_updates_stream(s, out, ckpt)))
-    assert_matches_sql(spark.read.parquet(out), sf001, balances.BANK_BALANCE_HISTORY_SQL)
+    assert_matches_sql(sbal.read_balance_updates(spark, out), sf001, balances.BANK_BALANCE_HISTORY_SQL)
 
 
 def test_parse_and_route_streams(spark, sf001, scratch):
@@ -135,7 +135,7 @@ def test_late_transactions_still_count(spark, sf001, scratch):
     for part in ([late], [early], split_log(f"{sf001}/txn_log.parquet", scratch, "txn_log_again", 1)):
         publish(part, src)
         run(sbal.start_balance_updates_stream(_stream(spark, src, "txn_log*"), f"{scratch}/out", f"{scratch}/ckpt"))
-    rows = spark.read.parquet(f"{scratch}/out")
+    rows = sbal.read_balance_updates(spark, f"{scratch}/out")
     last = rows.groupBy("key").agg(F.max("count").alias("count"), F.count("*").alias("rows"), F.max_by("balance", "count").alias("balance"))
     assert last.where("count != rows").count() == 0
     want = balances.bank_balance(spark, sf001).select("key", "count", "balance")

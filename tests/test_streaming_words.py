@@ -27,8 +27,7 @@ def test_word_count_stream_equals_batch_across_restart(spark, sf001, scratch):
 
 def test_word_count_history_stream_equals_batch(spark, sf001, scratch):
     out = _two_runs(spark, sf001, scratch, "line_log", swords.start_word_count_history_stream)
-    df = spark.read.schema(swords.HISTORY_SCHEMA).parquet(out)
-    assert_matches_sql(df, sf001, words.WORD_COUNT_HISTORY_SQL)
+    assert_matches_sql(swords.read_word_history(spark, out), sf001, words.WORD_COUNT_HISTORY_SQL)
 
 
 def test_registered_word_streams(spark, sf001):
