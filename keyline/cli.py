@@ -40,6 +40,8 @@ def _batch(args, spark) -> None:
         profiles.run_publish_profile_snapshot(spark, args.input, args.output)
     elif job == "enrich-purchases":
         purchases.run_enrich_purchases(spark, args.input, args.profiles, args.output, args.form)
+    elif job == "daily-load":
+        _daily_load(args, spark)
     else:
         raise SystemExit(f"unknown job {job}")
 
@@ -49,6 +51,9 @@ def _stream(args, spark) -> None:
     from keyline.streaming import balances, colours, profiles, words
     from keyline.streaming.common import run
 
+    if args.job == "live-topics":
+        _live_topics(args, spark)
+        return
     src = read_log_stream(spark, args.source, args.glob, args.max_files)
     once = args.once
     job = args.job
@@ -70,18 +75,45 @@ def _stream(args, spark) -> None:
         run(q)
 
 
+def _live_topics(args, spark) -> None:
+    from keyline.sources.topics import ArchiveTopic, KafkaTopic
+    from keyline.streaming import applications
+    from keyline.streaming.common import run
+
+    if args.kafka:
+        names = (*applications.INPUTS, *applications.TABLES, *applications.ENRICHED, applications.REJECTS)
+        topics = {name: KafkaTopic(args.kafka, name) for name in names}
+    else:
+        inputs = {name: ArchiveTopic(f"{args.source}/{name}", args.glob, args.max_files) for name in applications.INPUTS}
+        topics = applications.archive_topics(inputs, args.output)
+    for query in applications.start_applications(spark, topics, args.checkpoint, args.once, tuple(args.only)):
+        run(query)
+
+
+def _daily_load(args, spark) -> None:
+    from keyline.plans import loads
+    from keyline.sources.logs import read_log
+
+    print(loads.load_day(spark, args.table, args.day, read_log(spark, args.input), args.output))
+
+
 BATCH_JOBS = ("word-count", "favourite-colour", "bank-balance", "bank-balance-resume", "parse-transactions",
               "publish-transactions", "route-transactions",
-              "deduplicate-log", "compact-log", "publish-profile-snapshot", "enrich-purchases")
+              "deduplicate-log", "compact-log", "publish-profile-snapshot", "enrich-purchases", "daily-load")
 STREAM_JOBS = ("word-count-stream", "bank-balance-stream", "balance-updates-stream", "favourite-colour-stream",
-               "profile-table-stream", "parse-transactions-stream")
+               "profile-table-stream", "parse-transactions-stream", "live-topics")
+APPLICATIONS = ("words", "colours", "balances", "enrichment", "rejects")
 
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="keyline")
     p.add_argument("job", choices=BATCH_JOBS + STREAM_JOBS)
     p.add_argument("--input", help="record-frame archive to read (batch jobs)")
-    p.add_argument("--output", required=True, help="folder to write results to")
+    p.add_argument("--output", required=True, help="folder to write results to (daily-load: the stored tables)")
+    p.add_argument("--table", choices=("words", "voters", "accounts", "profiles"), help="stored table (daily-load)")
+    p.add_argument("--day", help="UTC date of the records in --input, as YYYY-MM-DD (daily-load)")
+    p.add_argument("--kafka", help="bootstrap servers to use instead of archive folders (live-topics)")
+    p.add_argument("--only", nargs="+", default=APPLICATIONS, choices=APPLICATIONS, help="applications to run (live-topics)")
     p.add_argument("--stored", help="stored balance log (bank-balance-resume)")
     p.add_argument("--profiles", help="profile changelog (enrich-purchases)")
     p.add_argument("--form", default="asof", choices=("asof", "lookup"), help="enrichment form")

@@ -7,6 +7,8 @@ counts fall as well as rise, and a colour that lost all voters keeps its zero.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from keyline.operators.tables import latest_per_key
 from keyline.plans.colours import VOTES, accepted_votes, read_choices, signed_changes, vote_records
 from keyline.session import new_run_dir
 from keyline.sources.logs import LOG_ORDER, read_log_stream, utf8_text
-from keyline.sources.sinks import BATCH_COL, write_batch
+from keyline.sources.sinks import BATCH_COL
 from keyline.streaming.carry import Carried
 from keyline.streaming.common import latest_versions, read_versioned, run, start, versioned_writer
 from keyline.streaming.records import new_records
@@ -24,13 +26,16 @@ HISTORY_SCHEMA = "partition int, offset bigint, step int, colour string, count b
 CHOICE_LOG_SCHEMA = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 
 
+BatchWriter = Callable[[DataFrame, int], None]
+
+
 def vote_stream(source: DataFrame) -> DataFrame:
     """The accepted votes of a live log, each once."""
     return new_records(accepted_votes(vote_records(source, dedupe=False)))
 
 
-def _colour_writer(checkpoint: str, counts_path: str | None = None, history_path: str | None = None):
-    """Writes, for each micro-batch of votes, the colours' new counts, or every count on the way there."""
+def colour_writer(checkpoint: str, counts: BatchWriter | None = None, history: BatchWriter | None = None, choices: BatchWriter | None = None):
+    """Hands on, for each micro-batch of votes, the colours' new counts, every count on the way there, or the votes."""
     # By batch, not by time: a vote that arrives late has replaced the person's colour in the counts.
     people = Carried(f"{checkpoint}/people", "person string, stood string, batch bigint", ["person"],
                      lambda: {"stood": F.max_by("stood", "batch"), "batch": F.max("batch")})
@@ -42,17 +47,19 @@ def _colour_writer(checkpoint: str, counts_path: str | None = None, history_path
         try:
             changes = signed_changes(votes, earlier=people.before(spark, batch_id).select("person", "stood"))
             added = changes.groupBy("colour").agg(F.sum("delta").alias("before"))
-            if history_path:
+            if history:
                 inside = running(changes, ["colour"], [*LOG_ORDER, "step"], time_bucket(), {"inside": ("sum", F.col("delta"))})
                 count = F.col("inside") + F.coalesce("before", F.lit(0))
                 rows = inside.join(totals.before(spark, batch_id), "colour", "left")
-                write_batch(rows.select("partition", "offset", "step", "colour", count.alias("count")), history_path, batch_id)
+                history(rows.select("partition", "offset", "step", "colour", count.alias("count")), batch_id)
             totals.write(added, batch_id)
             last = latest_per_key(votes, ["person"], LOG_ORDER, ["colour"]).withColumnRenamed("colour", "stood")
             people.write(last.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
-            if counts_path:
-                changed = added.select("colour")
-                write_batch(totals.before(spark, batch_id + 1).join(changed, "colour", "left_semi").withColumnRenamed("before", "count"), counts_path, batch_id)
+            if counts:
+                changed = totals.before(spark, batch_id + 1).join(added.select("colour"), "colour", "left_semi")
+                counts(changed.withColumnRenamed("before", "count"), batch_id)
+            if choices:
+                choices(votes, batch_id)
         finally:
             votes.unpersist()
 
@@ -61,7 +68,7 @@ def _colour_writer(checkpoint: str, counts_path: str | None = None, history_path
 
 def start_favourite_colour_stream(source: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
     """Current voters per colour, written per micro-batch for the colours that changed."""
-    return start(vote_stream(source), checkpoint, batch_writer=_colour_writer(checkpoint, counts_path=output_path), available_now=available_now)
+    return start(vote_stream(source), checkpoint, batch_writer=colour_writer(checkpoint, counts=versioned_writer(output_path)), available_now=available_now)
 
 
 def read_colour_counts(spark: SparkSession, output_path: str) -> DataFrame:
@@ -70,7 +77,7 @@ def read_colour_counts(spark: SparkSession, output_path: str) -> DataFrame:
 
 def start_colour_history_stream(source: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
     """Every successive count per colour, from a vote stream in log order."""
-    return start(vote_stream(source), checkpoint, batch_writer=_colour_writer(checkpoint, history_path=output_path), available_now=available_now)
+    return start(vote_stream(source), checkpoint, batch_writer=colour_writer(checkpoint, history=versioned_writer(output_path)), available_now=available_now)
 
 
 def read_colour_history(spark: SparkSession, output_path: str) -> DataFrame:

@@ -92,10 +92,8 @@ def _two_outputs(output_path: str):
     return write
 
 
-def start_enrich_asof_stream(
-    purchases: DataFrame, profiles: DataFrame, output_path: str, checkpoint: str, available_now: bool = True
-):
-    """Enrich live purchases from the live profile changelog.
+def enriched_stream(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Live purchases with the text that the live profile changelog gives them, one row for each.
 
     Both come in log order, the profiles never behind the purchases; how either is cut into micro-batches is free.
     """
@@ -103,10 +101,16 @@ def start_enrich_asof_stream(
         "key", F.col("value"), F.unix_micros("timestamp").alias("ts"), F.lit(1).alias("side"), "partition", "offset")
     pro = profile_records(profiles, dedupe=False).select(
         "key", F.col("value"), F.unix_micros("timestamp").alias("ts"), F.lit(0).alias("side"), "partition", "offset")
-    enriched = pur.unionByName(pro).groupBy("key").applyInPandasWithState(
+    return pur.unionByName(pro).groupBy("key").applyInPandasWithState(
         _enrich, ENRICHED_SCHEMA, _ENRICH_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    return start(enriched, checkpoint, batch_writer=_two_outputs(output_path), available_now=available_now)
+
+
+def start_enrich_asof_stream(
+    purchases: DataFrame, profiles: DataFrame, output_path: str, checkpoint: str, available_now: bool = True
+):
+    """Enrich live purchases from the live profile changelog; see :func:`enriched_stream`."""
+    return start(enriched_stream(purchases, profiles), checkpoint, batch_writer=_two_outputs(output_path), available_now=available_now)
 
 
 def start_enrich_lookup_stream(

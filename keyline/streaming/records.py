@@ -35,15 +35,15 @@ def _unseen(_, chunks, state):
     state.update((zlib.compress(seen.tobytes(), 1),))
 
 
-def new_records(stream: DataFrame) -> DataFrame:
-    """A stream of records with ``partition`` and ``offset``, without copies of those that came before.
+def new_records(stream: DataFrame, within: tuple[str, ...] = ("partition",)) -> DataFrame:
+    """A stream of records with ``offset``, unique ``within`` these columns, without copies of those that came before.
 
     Records may come late and in any order. Other columns pass through Python, so select those needed first.
     """
     times = [f.name for f in stream.schema if isinstance(f.dataType, T.TimestampType)]
     lean = stream.withColumns({c: F.unix_micros(c) for c in times})
     dealt = lean.withColumns({"_lane": F.pmod("offset", F.lit(LANES)), "_run": F.floor(F.col("offset") / (LANES * RUN))})
-    kept = dealt.groupBy("partition", "_lane", "_run").applyInPandasWithState(
+    kept = dealt.groupBy(*within, "_lane", "_run").applyInPandasWithState(
         _unseen, lean.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
     )
     return kept.withColumns({c: F.timestamp_micros(c) for c in times})
