@@ -143,6 +143,10 @@ class BytePairs:
         return ragged(self.token_data, self.token_starts[ids], self.token_lengths[ids])
 
 
+#: Text bytes encoded and decoded at once where whole rows are passed on.
+CHECKED_BYTES = 1 << 20
+
+
 @lru_cache(maxsize=1)
 def byte_pairs(definition: str) -> BytePairs:
     return BytePairs(definition)
@@ -164,6 +168,21 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return kept.mapInArrow(encoded, kept.withColumn("ids", F.array().cast("array<int>")).schema)
 
 
+def encode_checked(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Like :func:`encode`, and adds `round_trip`: whether the ids decode to the text again. One pass, in one Python worker."""
+    definition, kept = tokenizer_json(docs.sparkSession, tokenizer), docs.drop("ids", "round_trip")
+
+    def checked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = byte_pairs(definition.value)
+        for rows, data, offsets in blocks(batches, size=CHECKED_BYTES):
+            ids, ends = pairs.pieces.ids(data, offsets)
+            text, text_ends = pairs.decode(ids), np.concatenate([[0], np.cumsum(pairs.token_lengths[ids])])[ends]
+            same = [np.array_equal(data[a:b], text[c:d]) for a, b, c, d in zip(offsets, offsets[1:], text_ends, text_ends[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)), pa.array(same, pa.bool_())], [*rows.schema.names, "ids", "round_trip"])
+
+    return kept.mapInArrow(checked, kept.withColumns({"ids": F.array().cast("array<int>"), "round_trip": F.lit(True)}).schema)
+
+
 def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Adds `decoded`, the text of each row's `ids`; bytes that are not UTF-8 become U+FFFD, null ids an empty text."""
     definition, kept = tokenizer_json(rows.sparkSession, tokenizer), rows.drop("decoded")

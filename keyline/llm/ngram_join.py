@@ -33,9 +33,9 @@ SIGNS = 512
 FREQUENT = 6
 #: Set ids have 60 bits; those above them rank how well a set stands for its neighbours.
 ID_BITS = 60
-#: Least percentage of rare tokens at each rank. A set without any is best; one with over 8 % links with none of its size
-#: that it shares frequent tokens with alone.
-RANKS = (0, 0, 1, 2, 4, 6, 8, 12)
+#: Sets rank by their share of rare tokens, those with fewest best. The edges are parts of `Similarity.own`: two sets with
+#: ranks from OWN up that share no rare token cannot link, whatever frequent ones they share.
+RANKS, OWN = (0, 0, 0.125, 0.25, 0.5, 0.75, 1, 1.5), 6
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,14 @@ class Similarity:
         """Tokens that a set of `size` must share with any set that it links with."""
         return -(-self.percent * size // 100)
 
+    @property
+    def own(self) -> float:
+        """The share of rare tokens beyond which a set has too much of its own to link by frequent tokens alone."""
+        return (100 - self.percent) / (100 + self.percent)
+
+    def rank(self, rare: int, size: int) -> int:
+        return sum((100 + self.percent) * rare > edge * (100 - self.percent) * size for edge in RANKS[1:])
+
 
 def token_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct tokens of each text: its runs of `size` lower-case words, or all its words if there are fewer."""
@@ -195,8 +203,7 @@ def index(docs: DataFrame, levels: np.ndarray, like: Similarity) -> DataFrame:
                     level = levels_of(tokens, broadcast.value)
                     order, rare = np.argsort(level, kind="stable"), int((level < FREQUENT).sum())
                     entries.append(index_entries(tokens[order[:rare]], tokens[order[rare:]], like))
-                    rank = sum(100 * rare >= least * len(tokens) for least in RANKS[1:]) if rare else 0
-                    owners.append(rank << ID_BITS | set_id(tokens))
+                    owners.append(like.rank(rare, len(tokens)) << ID_BITS | set_id(tokens))
                     counts.append(len(entries[-1]))
             if entries:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries).view(np.int64)), pa.array(np.repeat(np.array(owners, np.int64), counts))], ["entry", "ranked"])
@@ -252,7 +259,7 @@ def similar_sizes(like: Similarity) -> Column:
 
     Sets that meet only in pairs of frequent tokens have every rare token indexed, so they share no rare one.
     """
-    n_a, n_b, often = F.col("n_a"), F.col("n_b"), F.array(*(F.lit(100 - least) for least in RANKS))
+    n_a, n_b, often = F.col("n_a"), F.col("n_b"), F.array(*(F.lit(100 - 100 * edge * like.own + 1e-6) for edge in RANKS))
     frequent = F.least(n_a * F.get(often, F.col("rank_a").cast("int")), n_b * F.get(often, F.col("rank_b").cast("int")))
     sizes = 100 * F.least(n_a, n_b) >= like.percent * F.greatest(n_a, n_b)
     return sizes & ((F.col("entry") % 2 == 0) | (100 * frequent >= like.percent * (100 * (n_a + n_b) - frequent)))
@@ -299,9 +306,12 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     placed = met.select("entry", "id", "rank", best.alias("best")).join(sizes, "id")
     of_best = sizes.select(F.col("id").alias("best"), F.col("component").alias("of_best"))
     columns = ("id", "n", "signs", "rank", "component")
-    apart = placed.join(of_best, "best").where("component != of_best").select("entry", *(F.col(c).alias(f"{c}_a") for c in columns))
-    others = placed.select("entry", *(F.col(c).alias(f"{c}_b") for c in columns))
-    rest = apart.join(others, "entry").where((F.col("component_a") != F.col("component_b")) & similar_sizes(like) & similar_signs(like))
+    # Texts on one template meet in its frequent tokens alone. Those with enough of their own are never paired there.
+    has_own = F.col("rank") >= OWN
+    meets = F.when((F.col("entry") % 2 != 0) & has_own, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    apart = placed.join(of_best, "best").where("component != of_best").select("entry", F.explode(meets).alias("has_own"), *(F.col(c).alias(f"{c}_a") for c in columns))
+    others = placed.select("entry", has_own.alias("has_own"), *(F.col(c).alias(f"{c}_b") for c in columns))
+    rest = apart.join(others, ["entry", "has_own"]).where((F.col("component_a") != F.col("component_b")) & similar_sizes(like) & similar_signs(like))
     rest = steps.write(rest.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct(), "apart")
     component = connected_components(links.unionByName(linked(steps, "late-links", rest, docs, known, like)))
 

@@ -49,7 +49,9 @@ class PieceEncoder:
     """Encodes blocks of texts through `encode`, which turns a list of strings into their ids as int32 bytes."""
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], special: list[str]):
-        self.encode, self.special, self.known = encode, [s.encode() for s in special], {}
+        self.encode, self.special = encode, [s.encode() for s in special]
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the block in order, and the offsets of each text's ids."""
@@ -58,12 +60,22 @@ class PieceEncoder:
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         distinct, codes = dictionary(data, at)
         pieces = distinct.to_pylist()
-        if len(self.known) > CACHED_PIECES:
-            self.known = {}
-        if new := [p for p in pieces if p not in self.known]:
-            self.known.update(zip(new, self.encode([p.decode("utf-8", "replace") for p in new]), strict=True))
-        found = [self.known[p] for p in pieces]
+        found = self.pieces_ids(pieces)
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         each = lengths[codes]
         ids = ragged(np.frombuffer(b"".join(found), np.int32), (np.cumsum(lengths) - lengths)[codes], each)
         return ids, np.concatenate([[0], np.cumsum(sums(each, np.searchsorted(at, offsets)))])
+
+    def pieces_ids(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of distinct pieces. Those used lately are kept: of two halves of the cache, the older one goes when the other is full."""
+        if len(self.recent) > CACHED_PIECES // 2:
+            self.older, self.recent = self.recent, {}
+        found = list(map(self.recent.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if missing:
+            before = list(map(self.older.get, [pieces[i] for i in missing]))
+            new = [i for i, ids in zip(missing, before, strict=True) if ids is None]
+            coded = iter(self.encode([pieces[i].decode("utf-8", "replace") for i in new]))
+            for i, ids in zip(missing, before, strict=True):
+                found[i] = self.recent[pieces[i]] = next(coded) if ids is None else ids
+        return found

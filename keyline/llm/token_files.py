@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -29,7 +30,7 @@ def piece_encoder(definition: str) -> PieceEncoder:
     tokenizer.no_padding()
 
     def encode(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.int32).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return [array("i", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     return PieceEncoder(encode, [t.content for t in tokenizer.get_added_tokens_decoder().values()])
 

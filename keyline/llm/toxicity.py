@@ -16,6 +16,8 @@ from keyline.llm.texts import LOWER, blocks, read_table, words
 _ASCII = np.arange(256)
 WORD = ((_ASCII >= 97) & (_ASCII <= 122)) | (_ASCII >= 128)
 CHARACTER_KINDS = ((_ASCII >= 65) & (_ASCII <= 90), (_ASCII >= 48) & (_ASCII <= 57), (_ASCII > 32) & (_ASCII < 127) & ~np.char.isalnum(_ASCII.astype(np.uint8).view("S1")))
+#: Text bytes scored at once. Small blocks keep Python workers small for the stages that reuse them.
+SCORED_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -116,7 +118,7 @@ def score(docs: DataFrame, chain: Chain) -> DataFrame:
     broadcast, names = docs.sparkSession.sparkContext.broadcast(chain), ["doc_id", *chain.categories]
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in blocks(batches):
+        for rows, data, offsets in blocks(batches, size=SCORED_BYTES):
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *map(pa.array, probabilities(data, offsets, broadcast.value).T)], names)
 
     return docs.select("doc_id", "text").mapInArrow(scored, ", ".join(["doc_id long", *(f"{c} double" for c in chain.categories)]))
@@ -128,7 +130,7 @@ def below(docs: DataFrame, chain: Chain, category: str, threshold: float) -> Dat
 
     def kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         column = broadcast.value.categories.index(category)
-        for rows, data, offsets in blocks(batches):
+        for rows, data, offsets in blocks(batches, size=SCORED_BYTES):
             yield rows.filter(pa.array(probabilities(data, offsets, broadcast.value)[:, column] < threshold))
 
     return docs.mapInArrow(kept, docs.schema)
