@@ -45,9 +45,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text")))
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", same.alias("round_trip"))
+    encoded = bpe.encode_checked(docs.select("doc_id", "lang", "source", "text"))
+    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", "round_trip")
 
 
 STAGES = [
