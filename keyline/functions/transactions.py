@@ -41,10 +41,16 @@ def coerce_amount(amount: Column) -> Column:
     )
 
 
+def _wrapped(value: Column) -> Column:
+    return F.concat(F.lit('{"v":['), value, F.lit('],"_after_value":1}'))
+
+
 def _fields(key: Column, value: Column, doc: Column) -> Column:
     is_object = (
         value.rlike(r"^\s*\{") & doc.getField("_corrupt_record").isNull()
         & (F.size(doc.getField("v")) == 1) & doc.getField("_after_value").eqNullSafe(1)
+        # A value that closes the wrapping array itself adds fields to the wrapper.
+        & (~value.rlike(r"\}\s*\]\s*,") | (F.size(F.json_object_keys(_wrapped(value))) == 2))
     )
     doc = F.get(doc.getField("v"), 0)
     amount_v = doc.getField("amount")
@@ -71,7 +77,7 @@ def parse_transaction(key: Column, value: Column) -> Column:
     expression stays a single parse even where the optimizer copies it, for
     example into a filter pushed below a deduplication.
     """
-    doc = F.from_json(F.concat(F.lit('{"v":['), value, F.lit('],"_after_value":1}')), TRANSACTION_SCHEMA, _JSON_OPTIONS)
+    doc = F.from_json(_wrapped(value), TRANSACTION_SCHEMA, _JSON_OPTIONS)
     return F.get(F.transform(F.array(doc), lambda d: _fields(key, value, d)), 0)
 
 
