@@ -5,6 +5,7 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _parser as pattern_parser
 
@@ -121,21 +122,55 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return held.select("doc_id", kinds.alias("rules")).where(F.size("rules") > 0)
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once, however often the body names it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _fold(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Walks an array with a running position: `step(position, item)` gives the next position and an array to append.
+
+    Appending copies what is there, so the items are folded in parts of the root of their number and the parts are joined
+    once: a text with 100,000 matches copies some 30 million references, not 5 billion. Returns the last position (`at`)
+    and all that was appended (`out`), an array of `kind`.
+    """
+
+    def walked(at: Column, part: Column) -> Column:
+        def one(done: Column, item: Column) -> Column:
+            to, more = step(done["at"], item)
+            return F.struct(to.alias("at"), F.concat(done["out"], more).alias("out"))
+
+        return F.aggregate(part, F.struct(at.alias("at"), F.array().cast(f"array<{kind}>").alias("out")), one)
+
+    def joined(done: Column, part: Column) -> Column:
+        return _with(walked(done["at"], part), lambda new: F.struct(new["at"].alias("at"), F.concat(done["out"], F.array(new["out"])).alias("out")))
+
+    def parts(items: Column) -> Column:
+        length = F.ceil(F.sqrt(F.size(items))).cast("int")
+        return F.when(F.size(items) > 0, F.transform(F.sequence(F.lit(1), F.size(items), length), lambda first: F.slice(items, first, length)))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+    split = F.coalesce(_with(items, parts), F.array())
+    return F.aggregate(split, start, joined, lambda done: F.struct(done["at"].alias("at"), F.flatten(done["out"]).alias("out")))
+
+
+SPAN = "struct<start:int,rule:int,end:int>"
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Start, order and end (code points) of a rule's matches: what lies between matches, and they, add up to positions."""
     between, matches = F.split(text, rule.pattern, -1), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     kept = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)) if rule.group else matches
-    none = F.array().cast("array<struct<start:int,rule:int,end:int>>")
+    none = F.array().cast(f"array<{SPAN}>")
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["between"])
+    def step(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["between"])
         end = start + F.length(part["match"])
         span = F.struct(start.alias("start"), F.lit(order).alias("rule"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(F.length(part["kept"]) >= rule.least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+        return end, F.when(F.length(part["kept"]) >= rule.least, F.array(span)).otherwise(none)
 
-    parts = F.arrays_zip(F.slice(between, 1, F.size(matches)).alias("between"), matches.alias("match"), kept.alias("kept"))
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]
-    return F.when(F.regexp_like(text, F.lit(rule.pattern)), found).otherwise(none)
+    parts = _with(matches, lambda found: F.arrays_zip(F.slice(between, 1, F.size(found)).alias("between"), found.alias("match"), kept.alias("kept")))
+    return F.when(F.regexp_like(text, F.lit(rule.pattern)), _fold(parts, SPAN, step)["out"]).otherwise(none)
 
 
 def scan(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + ISSUER_RULES) -> DataFrame:
@@ -151,7 +186,7 @@ def scan(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + ISSUER_RULES) -
     for order, rule in enumerate(rules):
         spans = _spans(text, rule, order)
         if trigram_query(rule.pattern):
-            spans = F.when(F.array_contains("_rules", rule.kind), spans).otherwise(F.array().cast("array<struct<start:int,rule:int,end:int>>"))
+            spans = F.when(F.array_contains("_rules", rule.kind), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
         found.append(spans)
     joined = docs.join(index, docs["doc_id"].eqNullSafe(index["_of"]), "left")
     return joined.select(*(docs[c] for c in docs.columns), F.array_sort(F.concat(*found)).alias("secrets"))
@@ -159,16 +194,22 @@ def scan(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + ISSUER_RULES) -
 
 def redact(docs: DataFrame, mark: str = "[secret]", rules: tuple[Rule, ...] = BASE_RULES + ISSUER_RULES) -> DataFrame:
     """Replaces every secret in `text` by `mark`; overlapping ones by a single mark. Other columns stay as they are."""
-    text, found = F.col("text"), scan(docs, rules)
+    found, block = scan(docs, rules), 1024
+
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        """Characters of a text held in blocks, so that a late one is not counted from the beginning."""
+        first = F.floor(start / block).cast("int")
+        held = F.slice(blocks, first + 1, F.greatest(F.lit(0), F.ceil(end / block).cast("int") - first))
+        return F.substring(F.array_join(held, ""), start - first * block + 1, F.greatest(F.lit(0), end - start))
+
+    def marked(blocks: Column) -> Column:
+        def step(at: Column, span: Column) -> tuple[Column, Column]:
+            return F.greatest(at, span["end"]), F.when(span["start"] >= at, F.array(cut(blocks, at, span["start"]), F.lit(mark))).otherwise(F.array().cast("array<string>"))
 
-    def step(done: Column, span: Column) -> Column:
-        new = span["start"] >= done["at"]
-        parts = F.concat(done["parts"], F.array(F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mark)))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(new, parts).otherwise(done["parts"]).alias("parts"))
+        return _with(_fold(F.col("secrets"), "string", step), lambda done: F.concat(F.array_join(done["out"], ""), cut(blocks, done["at"], F.length("text"))))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate("secrets", start, step, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(text)).drop("secrets")
+    clean = _with(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block}}}"), F.lit(0)), marked)
+    return found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))).drop("secrets")
 
 
 def corpus_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
