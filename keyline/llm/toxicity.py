@@ -43,22 +43,22 @@ def features(data: np.ndarray, offsets: np.ndarray, vocabulary: pa.Array) -> np.
     return out
 
 
-def telling_words(texts: list[bytes], targets: np.ndarray, size: int) -> pa.Array:
-    """The `size` words whose presence says most about some category (G-test), ties in byte order."""
+def telling_words(texts: list[bytes], targets: np.ndarray, size: int) -> list[pa.Array]:
+    """For each category, the `size` words whose presence says most about it (G-test), ties in byte order."""
     data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])])
     distinct, codes, *_, first = words(LOWER[data], offsets, WORD)
-    pairs = np.unique(np.repeat(np.arange(len(texts)), np.diff(first)) * max(1, len(distinct)) + codes)
-    text, word = np.divmod(pairs, max(1, len(distinct)))
-    having = np.bincount(word, minlength=len(distinct)).astype(float)
-    best = np.zeros(len(distinct))
+    if not len(distinct):
+        return [pa.array([], pa.large_binary())] * targets.shape[1]
+    pairs = np.unique(np.repeat(np.arange(len(texts)), np.diff(first)) * len(distinct) + codes)
+    text, word = np.divmod(pairs, len(distinct))
+    having, spelled, chosen = np.bincount(word, minlength=len(distinct)).astype(float), distinct.to_numpy(zero_copy_only=False).astype(bytes), []
     for target in targets.T:
         both, share = np.bincount(word, weights=target[text], minlength=len(distinct)), target.mean()
         gain = np.zeros(len(distinct))
         for seen, of, expected in ((both, having, share), (having - both, having, 1 - share), (target.sum() - both, len(texts) - having, share), ((1 - target).sum() - having + both, len(texts) - having, 1 - share)):
             gain += np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-9) / np.maximum(of * expected, 1e-9)), 0)
-        best = np.maximum(best, gain)
-    order = np.lexsort((distinct.to_numpy(zero_copy_only=False).astype(bytes), -best))[:size] if len(distinct) else []
-    return distinct.take(pa.array(order, pa.int64()))
+        chosen.append(distinct.take(pa.array(np.lexsort((spelled, -gain))[:size], pa.int64())))
+    return chosen
 
 
 def fit_linear(x: np.ndarray, target: np.ndarray, weight: np.ndarray, ridge: float = 0.2) -> np.ndarray:
@@ -76,12 +76,13 @@ def predict(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, categories: list[str], rows: int = 2000, longest: int = 50_000, vocabulary: int = 250, folds: int = 5) -> Chain:
+def fit(docs: DataFrame, labels: DataFrame, categories: list[str], rows: int = 2000, longest: int = 50_000, vocabulary: int = 125, folds: int = 5) -> Chain:
     """Learns the categories (0/1 label columns) in the order given, the last one deciding the sample.
 
     At most `rows` texts for each value of the last category, of up to `longest` characters, weighted back to its share
-    among all labels. A later model learns from probabilities that earlier ones gave to texts outside their own folds, so
-    it sees them as wrong as they will be on new texts. With no labels, every probability is one half.
+    among all labels. Each category has its own `vocabulary` words. A later model learns from probabilities that earlier
+    ones gave to texts outside their own folds, whose words were not chosen from those texts either, so it sees them as
+    wrong as they will be on new texts. With no labels, every probability is one half.
     """
     last = categories[-1]
     sample = labelled_texts(docs, labels, categories, last, rows, longest).collect()
@@ -92,17 +93,26 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], rows: int = 2
     share = labels.agg(F.avg(F.col(last).cast("double"))).first()[0]
     chosen = targets[:, -1].mean()
     weight = np.where(targets[:, -1] == 1, share / max(chosen, 1e-9), (1 - share) / max(1 - chosen, 1e-9))
-    telling = telling_words(texts, targets, vocabulary)
-    x = features(np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])]), telling)
-    fold, weights = np.arange(len(texts)) % folds, []
-    for target in targets.T:
-        weights.append(fit_linear(x, target, weight))
-        outside = np.zeros(len(texts))
-        for k in range(folds):
-            if (fold != k).any():
-                outside[fold == k] = predict(x[fold == k], fit_linear(x[fold != k], target[fold != k], weight[fold != k]))
+    fold = np.arange(len(texts)) % folds
+    parts = [np.ones(len(texts), bool), *(fold != k for k in range(folds) if 0 < (fold == k).sum() < len(texts))]
+    telling = [telling_words([texts[i] for i in np.flatnonzero(part)], targets[part], vocabulary) for part in parts]
+    known = pa.array(sorted({w for chosen in telling for own in chosen for w in own.to_pylist()}), pa.large_binary())
+    x = features(np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])]), known)
+    weights = []
+    for i, target in enumerate(targets.T):
+        outside = np.full(len(texts), target.mean())
+        for part, chosen in reversed([*zip(parts, telling)]):
+            # Earlier categories and shares of characters stand after the words.
+            columns = np.concatenate([pa.compute.index_in(chosen[i], known).to_numpy(zero_copy_only=False), np.arange(len(known), x.shape[1])]).astype(int)
+            own = fit_linear(x[part][:, columns], target[part], weight[part])
+            outside[~part] = predict(x[~part][:, columns], own)
+        # The last fit saw all texts and is the one to keep.
+        spread = np.zeros(x.shape[1] + 1)
+        spread[columns], spread[-1] = own[:-1], own[-1]
+        weights.append(spread)
         x = np.column_stack([x, outside])
-    return Chain(tuple(categories), tuple(telling.to_pylist()), tuple(weights))
+    used = np.flatnonzero(np.any([w[: len(known)] != 0 for w in weights], axis=0))
+    return Chain(tuple(categories), tuple(known.take(pa.array(used)).to_pylist()), tuple(np.concatenate([w[used], w[len(known) :]]) for w in weights))
 
 
 def probabilities(data: np.ndarray, offsets: np.ndarray, chain: Chain) -> np.ndarray:

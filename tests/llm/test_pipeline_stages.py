@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from keyline.llm import ngram_join
+from keyline.llm import ngram_join, toxicity
 from keyline.llm.pieces import PieceEncoder
 from keyline.session import StepTables
 
@@ -86,6 +86,14 @@ def test_toxic_texts_are_dropped(spark, tmp_path):
     assert {r.doc_id for r in kept.collect()} == {i for i in range(120) if i % 4}
 
 
+def test_held_out_toxic_texts_are_found(spark, data_dir):
+    scored = toxicity.corpus_toxicity(spark, f"{data_dir}/sf0.1").where("held_out")
+    known = scored.join(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").select("doc_id", "toxic").dropna(), "doc_id").collect()
+    toxic = [r.predicted for r in known if r.toxic]
+    clean = [r.predicted for r in known if not r.toxic]
+    assert sum(toxic) >= 0.9 * len(toxic) and sum(clean) <= 0.005 * len(clean)
+
+
 def test_pieces_keep_their_ids_when_the_cache_turns_over(monkeypatch):
     from keyline.llm import pieces
 
