@@ -1,12 +1,10 @@
 """Stream-to-table joins: lookup into a replicated table, and as-of a changelog.
 
-A lookup join reads a changelog as a table (last record per key, deletes
-removed) and enriches each stream record by a key expression. The table is
-materialised whole first (a reliable checkpoint, which also cuts lineage); its
-row count then decides the strategy: at most ``max_broadcast_rows`` rows are
-replicated to every task (a broadcast hash join, no shuffle of the stream),
-otherwise both sides are shuffled on the key and adaptive execution splits a
-skewed key's partition.
+A lookup join enriches each stream record by a key expression from a table with
+one row per key. Keys that hold a good share of the stream are found first; there
+can only be a few. Their records stay where they are and the table rows of those
+keys go to every task. All other records and rows meet in a join that Spark plans
+by its size statistics, where no key is hot any more.
 
 An as-of join gives each stream record the table row in force at its position:
 both inputs are merged in one order (table changes first on ties) and each
@@ -20,41 +18,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyline.operators.ordered import TimeSlices, last_seen
-from keyline.session import ensure_rdd_checkpoint_dir
 
-# Largest table replicated to every task: a row bound, checked before use.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+#: Keys with this share of a stream's records are joined apart. At most 1 / HOT_SHARE keys can have it.
+HOT_SHARE = 0.002
 
 
-def replicated_table(table: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialise ``table`` whole; mark it for broadcast only when its row count is in bound.
+def hot_keys(stream: DataFrame, key: Column, share: float = HOT_SHARE) -> list:
+    """Every key that holds at least ``share`` of the records, in one pass; a few others may be among them.
 
-    A table over the bound is hinted to a sort-merge join, so neither the
-    planner's size estimate nor adaptive re-planning replicates it anyway.
+    The list never has more than ``1 / share`` keys, whatever the stream's size.
     """
-    ensure_rdd_checkpoint_dir(table.sparkSession)
-    whole = table.checkpoint(eager=True)
-    rows = whole.count()
-    return F.broadcast(whole) if rows <= max_broadcast_rows else whole.hint("merge")
+    found = stream.select(key.alias("key")).where(F.col("key").isNotNull()).freqItems(["key"], share).first()
+    return list(found[0] or [])
 
 
 def lookup_join(
-    stream: DataFrame,
-    table: DataFrame,
-    stream_key: Column,
-    table_key: str = "key",
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    stream: DataFrame, table: DataFrame, stream_key: Column, table_key: str = "key", how: str = "left", share: float = HOT_SHARE
 ) -> DataFrame:
     """Join each stream record to the table row of ``stream_key`` (``how`` is inner or left).
 
-    Records whose lookup key is null find no row. The table's columns are added
-    under their own names, except its key.
+    Records whose lookup key is null find no row. The table has one row per key; its
+    columns are added under their own names, except its key. Which keys count as hot
+    decides where records are joined, never the result.
     """
-    rep = replicated_table(table, max_broadcast_rows)
-    renamed = rep.withColumnRenamed(table_key, "_kl_table_key")
-    joined = stream.join(renamed, stream_key == F.col("_kl_table_key"), how)
-    return joined.drop("_kl_table_key")
+    hot = hot_keys(stream, stream_key, share)
+    rows, row_key = table.withColumnRenamed(table_key, "_kl_table_key"), F.col("_kl_table_key")
+    # Records without a key would all be shuffled to one task too.
+    stays = F.coalesce(stream_key.isin(hot), F.lit(True))
+    apart = stream.where(stays).join(F.broadcast(rows.where(row_key.isin(hot))), stream_key == row_key, how)
+    rest = stream.where(~stays).join(rows.where(~row_key.isin(hot)), stream_key == row_key, how)
+    return apart.unionByName(rest).drop("_kl_table_key")
 
 
 def asof_join(

@@ -3,9 +3,8 @@
 Two deterministic forms of the stream-to-table join:
 
 - *lookup*: every purchase sees the final profile table, as a job started after
-  all profile changes would. The table is materialised whole first and
-  broadcast only when its row count is within a bound; otherwise the join
-  shuffles both sides and adaptive execution splits a hot buyer's partition.
+  all profile changes would. The table is materialised whole first; purchases of
+  hot buyers are joined where they are, the others by a shuffle.
 - *as-of*: every purchase sees the profile as it stood when it arrived. Both
   logs are merged in the order ``(timestamp, profile first, partition,
   offset)`` and each purchase takes the latest earlier profile record of its
@@ -26,6 +25,7 @@ from keyline.operators import joins
 from keyline.operators.ordered import DEFAULT_TIME_BUCKET_MS, time_bucket
 from keyline.plans.profiles import PROFILES, current_table, profile_records
 from keyline.plans.sqltext import distinct, utc, utf8
+from keyline.session import ensure_rdd_checkpoint_dir
 from keyline.sources.logs import LOG_ORDER, decoded, distinct_records, read_log, read_table_log
 from keyline.sources.sinks import write_table
 
@@ -47,8 +47,13 @@ def enriched_text(purchase: F.Column, profile: F.Column, matched: F.Column) -> F
 
 def lookup_join(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
     """Left join to the final profile table: key, partition, offset, profile, matched, text."""
-    table = current_table(profiles).select("key", F.col("value").alias("profile"))
-    j = joins.lookup_join(purchases, table, F.col("key"), "key", "left")
+    ensure_rdd_checkpoint_dir(profiles.sparkSession)
+    return table_join(purchases, current_table(profiles).select("key", "value").checkpoint())
+
+
+def table_join(purchases: DataFrame, table: DataFrame) -> DataFrame:
+    """Left join to a table of live profiles (``key, value``): same columns as :func:`lookup_join`."""
+    j = joins.lookup_join(purchases, table.select("key", F.col("value").alias("profile")), F.col("key"))
     matched = F.col("profile").isNotNull()
     return j.select(
         "key", "partition", "offset", "profile", matched.alias("matched"),

@@ -6,8 +6,11 @@
   keyed state function that holds each user's current profile, so each
   purchase is enriched with the profile in force when it arrived; a later
   profile change never revises earlier output.
-- ``start_enrich_lookup_stream``: purchases joined per micro-batch to the
-  profile table as it stands then, re-read from the profile log each batch.
+- ``start_profile_follower``: a stored profile table that takes up new records of
+  the profile log alone, one version for each micro-batch that has any.
+- ``start_enrich_lookup_stream``: purchases joined per micro-batch to the newest
+  version of that table. The version is noted before it is used, so a micro-batch
+  that runs again after a failure gives the same output.
 """
 
 from __future__ import annotations
@@ -18,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from keyline.operators.versions import Spec, VersionedTable
 from keyline.plans.profiles import PROFILES, profile_records
-from keyline.plans.purchases import PURCHASES, lookup_join, purchase_records
+from keyline.plans.purchases import PURCHASES, purchase_records, table_join
 from keyline.session import new_run_dir
-from keyline.sources.logs import read_log, read_log_stream, table_path
+from keyline.sources.logs import LOG_ORDER, read_log_stream
 from keyline.sources.sinks import write_batch
 from keyline.streaming.common import (
     latest_versions,
@@ -113,17 +117,51 @@ def start_enrich_asof_stream(
     return start(enriched_stream(purchases, profiles), checkpoint, batch_writer=_two_outputs(output_path), available_now=available_now)
 
 
+def followed_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The last record of every user; deletes stay, so that an older record that arrives later cannot bring a user back."""
+    return VersionedTable(spark, folder, Spec(
+        "key", "key string, last struct<timestamp: timestamp, partition: int, offset: bigint, value: string>",
+        lambda log: profile_records(log, dedupe=False).groupBy("key").agg(F.max(F.struct(*LOG_ORDER, "value")).alias("last")),
+        {"last": F.max("last")},
+    ))
+
+
+def start_profile_follower(log: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
+    """Keep the stored table below ``folder`` up to date with the profile log, read as a stream."""
+
+    def load(df: DataFrame, batch_id: int) -> None:
+        followed_table(df.sparkSession, folder).load(f"{batch_id:012d}", df)
+
+    return start(log, checkpoint, batch_writer=load, available_now=available_now)
+
+
 def start_enrich_lookup_stream(
-    purchases: DataFrame, profile_log_path: str, output_path: str, checkpoint: str, available_now: bool = True
+    purchases: DataFrame, profiles: DataFrame, output_path: str, checkpoint: str, available_now: bool = True
 ):
-    """Enrich live purchases from the profile table as of each micro-batch."""
-    pur = purchase_records(purchases)
+    """Enrich live purchases from a profile table that is brought up to date before each micro-batch.
+
+    Both inputs are streams. Old versions of the table below ``output_path/profiles`` may be deleted once the
+    micro-batches that used them are done.
+    """
+    folder, used = f"{output_path}/profiles", f"{output_path}/profiles_used"
 
     def write(df: DataFrame, batch_id: int) -> None:
-        profiles = profile_records(read_log(df.sparkSession, profile_log_path))
-        _two_outputs(output_path)(lookup_join(df, profiles).drop("profile"), batch_id)
+        spark = df.sparkSession
+        table, noted = followed_table(spark, folder), read_versioned(spark, used, "version string")
+        if noted.where(F.col("batch_id") == batch_id).isEmpty():
+            run(start_profile_follower(profiles, folder, f"{checkpoint}-profiles"))
+            newest = next(reversed(table.versions()), None)
+            write_batch(spark.createDataFrame([(newest,)], "version string"), used, batch_id)
+            noted = read_versioned(spark, used, "version string")
+        version = noted.where(F.col("batch_id") == batch_id).first()["version"]
+        live = table.read(version).select("key", "last.value") if version else spark.createDataFrame([], "key string, value string")
+        df.persist()
+        try:
+            _two_outputs(output_path)(table_join(df, live.where("value IS NOT NULL")).drop("profile"), batch_id)
+        finally:
+            df.unpersist()
 
-    return start(pur, checkpoint, batch_writer=write, available_now=available_now)
+    return start(purchase_records(purchases), checkpoint, batch_writer=write, available_now=available_now)
 
 
 def read_enriched(spark: SparkSession, output_path: str, which: str = "left") -> DataFrame:
@@ -148,6 +186,6 @@ def enrich_purchases_stream_asof(spark: SparkSession, tables_dir: str) -> DataFr
 def enrich_purchases_stream_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "enrich-purchases-stream-lookup")
     purchases = read_log_stream(spark, tables_dir, f"{PURCHASES}.parquet")
-    run(start_enrich_lookup_stream(purchases, table_path(tables_dir, PROFILES), f"{run_dir}/out",
-                                   f"{run_dir}/checkpoint"))
+    profiles = read_log_stream(spark, tables_dir, f"{PROFILES}.parquet")
+    run(start_enrich_lookup_stream(purchases, profiles, f"{run_dir}/out", f"{run_dir}/checkpoint"))
     return read_enriched(spark, f"{run_dir}/out")

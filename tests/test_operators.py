@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -126,17 +127,31 @@ def test_words_become_lower_case(spark, scratch):
     assert [(r.word, r["count"]) for r in hist] == [("kafka", 1), ("kafka", 2), ("kafka", 3)]
 
 
-def test_replicated_table_respects_row_bound(spark, capsys):
-    table = spark.createDataFrame([("a", 1), ("b", 2)], "key string, x long")
-    stream = spark.createDataFrame([("a",), ("c",), (None,)], "k string")
-    small = joins.lookup_join(stream, table, F.col("k"), "key", "left", max_broadcast_rows=10)
-    big = joins.lookup_join(stream, table, F.col("k"), "key", "left", max_broadcast_rows=1)
-    assert sorted(small.collect(), key=repr) == sorted(big.collect(), key=repr)
-    capsys.readouterr()
-    small.explain()
-    assert "BroadcastHashJoin" in capsys.readouterr().out
-    big.explain()
-    assert "BroadcastHashJoin" not in capsys.readouterr().out
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_hot_and_missing_lookup_keys_are_joined_where_they_are(spark, how):
+    """Half of the records have one key and a quarter none; no task gets much more than its share of either."""
+    stream = spark.range(0, 40_000, 1, 16).select("id", F.expr("CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 4 = 1 THEN 'k' || id % 3001 END").alias("k"))
+    table = spark.range(0, 2_000).select(F.concat(F.lit("k"), "id").alias("key"), F.col("id").alias("x")).union(spark.createDataFrame([("hot", -1)], "key string, x long"))
+    known = {r["key"]: r["x"] for r in table.collect()}
+    # So few rows would otherwise be broadcast or put into one task.
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in large}
+    for name, value in large.items():
+        spark.conf.set(name, value)
+    try:
+        joined = joins.lookup_join(stream, table, F.col("k"), "key", how).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    want = [(r["id"], r["k"], known.get(r["k"])) for r in stream.collect() if how == "left" or r["k"] in known]
+    assert sorted((r["id"], r["k"], r["x"]) for r in joined) == sorted(want)
+    assert max(Counter(r["task"] for r in joined).values()) < len(joined) / 5
+
+
+def test_lookup_in_empty_tables(spark):
+    stream, table = spark.createDataFrame([("a",), (None,)], "k string"), spark.createDataFrame([], "key string, x long")
+    assert sorted(joins.lookup_join(stream, table, F.col("k")).collect(), key=repr) == [("a", None), (None, None)]
+    assert joins.lookup_join(stream.limit(0), table, F.col("k")).collect() == []
 
 
 def test_range_slices_match_brute_force(spark, skewed):

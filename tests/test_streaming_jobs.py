@@ -4,6 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from keyline.plans import balances, colours, profiles, purchases
+from keyline.plans.profiles import profile_records
 from keyline.sources.logs import read_log_stream
 from keyline.streaming import balances as sbal
 from keyline.streaming import colours as scol
@@ -109,7 +110,7 @@ def test_enrichment_streams(spark, sf001, scratch):
     inner = sprof.read_enriched(spark, f"{out}/asof", "inner")
     assert inner.where("NOT matched").count() == 0
     assert inner.count() == sprof.read_enriched(spark, f"{out}/asof").where("matched").count()
-    run(sprof.start_enrich_lookup_stream(_stream(spark, src, "purchase_log"), f"{sf001}/profile_log.parquet",
+    run(sprof.start_enrich_lookup_stream(_stream(spark, src, "purchase_log"), _stream(spark, src, "profile_log"),
                                          f"{out}/lookup", f"{ckpt}/lookup"))
     assert_matches_sql(sprof.read_enriched(spark, f"{out}/lookup"), sf001, purchases.ENRICH_PURCHASES_LOOKUP_SQL)
 
@@ -127,6 +128,34 @@ def test_profiles_may_run_ahead_of_purchases(spark, sf001, scratch):
     assert_matches_sql(sprof.read_enriched(spark, f"{scratch}/out"), sf001, purchases.ENRICH_PURCHASES_ASOF_SQL)
 
 
+def test_profile_table_follows_its_log(spark, sf001, scratch):
+    """Profiles that were read once may vanish from the log, and a micro-batch that runs again sees the profiles it saw."""
+    src, kept = f"{scratch}/src", f"{scratch}/kept"
+    os.makedirs(src)
+    os.makedirs(kept)
+    parts = [split_log(f"{sf001}/{log}.parquet", scratch, log, 3) for log in ("profile_log", "purchase_log")]
+
+    def enrich():
+        run(sprof.start_enrich_lookup_stream(_stream(spark, src, "purchase_log"), _stream(spark, src, "profile_log"), f"{scratch}/out", f"{scratch}/ckpt"))
+        return sorted(sprof.read_enriched(spark, f"{scratch}/out").collect())
+
+    done = []
+    for i in (0, 1):
+        publish([p[i] for p in parts], src)
+        rows = enrich()
+        profiles = spark.read.parquet(*[f"{kept}/{n}" for n in os.listdir(kept)], f"{src}/profile_log-000{i}.parquet")
+        table = purchases.lookup_join(purchases.purchase_records(spark.read.parquet(f"{src}/purchase_log-000{i}.parquet")), profile_records(profiles))
+        earlier = {(r["partition"], r["offset"]) for r in done}
+        want = [r for r in table.drop("profile").collect() if (r["partition"], r["offset"]) not in earlier]
+        assert rows == sorted([*done, *want])
+        done = rows
+        os.replace(f"{src}/profile_log-000{i}.parquet", f"{kept}/profile_log-000{i}.parquet")
+    publish([parts[0][2]], src)
+    for name in ("1", ".1.crc"):  # as if the job had died before its last micro-batch was committed
+        os.remove(f"{scratch}/ckpt/commits/{name}")
+    assert enrich() == done
+
+
 def test_late_transactions_still_count(spark, sf001, scratch):
     """The later half of the log arrives first; every transaction gets its row, and replayed copies get none."""
     src = os.path.join(scratch, "src")
