@@ -220,6 +220,10 @@ def corpus_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["rule"]], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, i=i: s["rule"] == i)).cast("long").alias(f"n_{r.kind}") for i, r in enumerate(BASE_RULES)]
+    def count(order: int) -> Column:
+        # Spark gives a second parameter of the function, even one with a default, the item's position.
+        return F.size(F.filter("secrets", lambda s: s["rule"] == order)).cast("long")
+
+    counts = [count(i).alias(f"n_{r.kind}") for i, r in enumerate(BASE_RULES)]
     base = F.filter("secrets", lambda s: s["rule"] < len(BASE_RULES))
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
