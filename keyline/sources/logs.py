@@ -43,6 +43,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def archive_glob(tables_dir: str, name: str) -> str:
+    """:func:`table_path` as a pattern, for streams: it finds a single file as well as a folder of files.
+
+    Without a pattern, Spark takes a stream's path for a folder.
+    """
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a topic archive in the record frame (explicit schema, no inference)."""
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
@@ -89,8 +98,8 @@ def read_log_stream(
     """Read a folder of record-frame Parquet files as a stream.
 
     Files are taken in modification-time order; ``max_files_per_trigger`` bounds
-    the work of one micro-batch. A Parquet stream needs a folder, so a single
-    archive is selected with ``file_glob``.
+    the work of one micro-batch. ``file_glob`` picks files by name; for one archive
+    among others, give its :func:`archive_glob` as the folder.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if file_glob:

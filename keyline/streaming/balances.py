@@ -29,7 +29,7 @@ from keyline.plans.balances import (
     with_route,
 )
 from keyline.session import new_run_dir
-from keyline.sources.logs import read_log_stream
+from keyline.sources.logs import archive_glob, read_log_stream
 from keyline.sources.sinks import BATCH_COL, write_batch
 from keyline.streaming.carry import Carried
 from keyline.streaming.common import latest_versions, read_versioned, run, start, versioned_writer
@@ -137,7 +137,7 @@ def read_routes(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def _stream_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_log_stream(spark, tables_dir, f"{TXNS}.parquet")
+    return read_log_stream(spark, archive_glob(tables_dir, TXNS))
 
 
 def bank_balance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from keyline.operators.ordered import running, time_bucket
 from keyline.operators.tables import latest_per_key
 from keyline.plans.colours import VOTES, accepted_votes, read_choices, signed_changes, vote_records
 from keyline.session import new_run_dir
-from keyline.sources.logs import LOG_ORDER, read_log_stream, utf8_text
+from keyline.sources.logs import LOG_ORDER, archive_glob, read_log_stream, utf8_text
 from keyline.sources.sinks import BATCH_COL
 from keyline.streaming.carry import Carried
 from keyline.streaming.common import latest_versions, read_versioned, run, start, versioned_writer
@@ -106,7 +106,7 @@ def read_person_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def _votes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_log_stream(spark, tables_dir, f"{VOTES}.parquet")
+    return read_log_stream(spark, archive_glob(tables_dir, VOTES))
 
 
 def favourite_colour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

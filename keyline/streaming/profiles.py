@@ -25,7 +25,7 @@ from keyline.operators.versions import Spec, VersionedTable
 from keyline.plans.profiles import PROFILES, profile_records
 from keyline.plans.purchases import PURCHASES, purchase_records, table_join
 from keyline.session import new_run_dir
-from keyline.sources.logs import LOG_ORDER, read_log_stream
+from keyline.sources.logs import LOG_ORDER, archive_glob, read_log_stream
 from keyline.sources.sinks import write_batch
 from keyline.streaming.common import (
     latest_versions,
@@ -170,22 +170,22 @@ def read_enriched(spark: SparkSession, output_path: str, which: str = "left") ->
 
 def profile_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "profile-table-stream")
-    source = read_log_stream(spark, tables_dir, f"{PROFILES}.parquet")
+    source = read_log_stream(spark, archive_glob(tables_dir, PROFILES))
     run(start_profile_table_stream(source, f"{run_dir}/out", f"{run_dir}/checkpoint"))
     return read_profile_table(spark, f"{run_dir}/out")
 
 
 def enrich_purchases_stream_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "enrich-purchases-stream-asof")
-    purchases = read_log_stream(spark, tables_dir, f"{PURCHASES}.parquet")
-    profiles = read_log_stream(spark, tables_dir, f"{PROFILES}.parquet")
+    purchases = read_log_stream(spark, archive_glob(tables_dir, PURCHASES))
+    profiles = read_log_stream(spark, archive_glob(tables_dir, PROFILES))
     run(start_enrich_asof_stream(purchases, profiles, f"{run_dir}/out", f"{run_dir}/checkpoint"))
     return read_enriched(spark, f"{run_dir}/out")
 
 
 def enrich_purchases_stream_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "enrich-purchases-stream-lookup")
-    purchases = read_log_stream(spark, tables_dir, f"{PURCHASES}.parquet")
-    profiles = read_log_stream(spark, tables_dir, f"{PROFILES}.parquet")
+    purchases = read_log_stream(spark, archive_glob(tables_dir, PURCHASES))
+    profiles = read_log_stream(spark, archive_glob(tables_dir, PROFILES))
     run(start_enrich_lookup_stream(purchases, profiles, f"{run_dir}/out", f"{run_dir}/checkpoint"))
     return read_enriched(spark, f"{run_dir}/out")

@@ -16,7 +16,7 @@ from keyline.functions.codecs import bytes_to_long, long_to_bytes
 from keyline.operators.ordered import running, time_bucket
 from keyline.plans.words import LINES, count_words, tokens
 from keyline.session import new_run_dir
-from keyline.sources.logs import LOG_ORDER, decoded, read_log_stream
+from keyline.sources.logs import LOG_ORDER, archive_glob, decoded, read_log_stream
 from keyline.sources.sinks import BATCH_COL, write_batch
 from keyline.streaming.carry import Carried
 from keyline.streaming.common import latest_versions, read_versioned, run, start, versioned_writer
@@ -72,13 +72,13 @@ def read_word_history(spark: SparkSession, output_path: str) -> DataFrame:
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the word-count stream over the text log and return the latest count per word."""
     run_dir = new_run_dir(spark, "word-count-stream")
-    source = read_log_stream(spark, tables_dir, f"{LINES}.parquet")
+    source = read_log_stream(spark, archive_glob(tables_dir, LINES))
     run(start_word_count_stream(source, f"{run_dir}/out", f"{run_dir}/checkpoint"))
     return read_word_counts(spark, f"{run_dir}/out")
 
 
 def word_count_history_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "word-count-history-stream")
-    source = read_log_stream(spark, tables_dir, f"{LINES}.parquet")
+    source = read_log_stream(spark, archive_glob(tables_dir, LINES))
     run(start_word_count_history_stream(source, f"{run_dir}/out", f"{run_dir}/checkpoint"))
     return read_word_history(spark, f"{run_dir}/out")

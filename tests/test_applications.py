@@ -2,13 +2,16 @@
 
 import json
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from keyline.cli import main
 from keyline.plans import balances, colours
+from keyline.sources.logs import RECORD_SCHEMA
 from keyline.sources.topics import ArchiveTopic
 from keyline.streaming import applications
+from keyline.streaming.colours import favourite_colour_choices_stream
 from tests.oracle import assert_matches_sql, rows_of_sql
 from tests.streamkit import publish, split_logs_by_time
 
@@ -44,3 +47,14 @@ def test_the_last_record_of_a_key_stands(spark, scratch):
     topic.append(applications.records(rows, "key", F.col("text"), has_source=True), 1)
     topic.append(applications.records(rows.where("offset = 0"), "key", F.col("text"), has_source=True), 0)
     assert {bytes(r.key): r.value and bytes(r.value) for r in topic.standing(spark).collect()} == {b"a": b"2", b"b": None}
+
+
+def test_archives_may_be_folders_of_several_files(spark, scratch):
+    values = {
+        "line_log": ["one two", "two"], "vote_log": ["ann,white", "ann,yellow"], "profile_log": ["Ann", "Bo"], "purchase_log": ["a pear", "a plum"],
+        "txn_log": ['{"name":"k","amount":5,"time":"2024-03-01T00:00:00Z"}', '{"name":"k","amount":2,"time":"2024-03-02T00:00:00Z"}'],
+    }
+    for log, texts in values.items():
+        rows = [(b"k", text.encode(), log, 0, i, datetime(2024, 3, 1 + i), 0) for i, text in enumerate(texts)]
+        spark.createDataFrame(rows, RECORD_SCHEMA).repartition(2, "offset").write.parquet(f"{scratch}/{log}.parquet")
+    assert sorted(r.colour for r in favourite_colour_choices_stream(spark, scratch).collect()) == ["white", "yellow"]
