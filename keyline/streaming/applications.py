@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyline.functions.codecs import long_to_bytes
 from keyline.plans import balances, colours, profiles, purchases, words
 from keyline.session import new_run_dir
+from keyline.sources.logs import archive_glob
 from keyline.sources.topics import ArchiveTopic, Topic
 from keyline.streaming.balances import parsed_stream
 from keyline.streaming.colours import colour_writer, vote_stream
@@ -131,7 +132,7 @@ def standing_records(spark: SparkSession, topics: dict[str, ArchiveTopic]) -> Da
 def live_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run all applications over the archives until these are consumed; return what then stands in their output topics."""
     run_dir = new_run_dir(spark, "live-topics")
-    topics = archive_topics({name: ArchiveTopic(tables_dir, f"{log}.parquet") for name, log in INPUTS.items()}, f"{run_dir}/topics")
+    topics = archive_topics({name: ArchiveTopic(archive_glob(tables_dir, log), "*") for name, log in INPUTS.items()}, f"{run_dir}/topics")
     for query in start_applications(spark, topics, f"{run_dir}/checkpoints"):
         run(query)
     return standing_records(spark, topics)

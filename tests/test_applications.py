@@ -58,3 +58,8 @@ def test_archives_may_be_folders_of_several_files(spark, scratch):
         rows = [(b"k", text.encode(), log, 0, i, datetime(2024, 3, 1 + i), 0) for i, text in enumerate(texts)]
         spark.createDataFrame(rows, RECORD_SCHEMA).repartition(2, "offset").write.parquet(f"{scratch}/{log}.parquet")
     assert sorted(r.colour for r in favourite_colour_choices_stream(spark, scratch).collect()) == ["white", "yellow"]
+    standing = applications.live_topics(spark, scratch).groupBy("topic").count().collect()
+    assert {r.topic: r["count"] for r in standing} == {
+        "word-count-output": 2, "intermediate-favourite-colour": 1, "favourite-colour-output": 2, "bank-transactions-output": 1,
+        "user-purchased-enriched-left-join": 2, "user-purchased-enriched-inner-join": 2,
+    }
