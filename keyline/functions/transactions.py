@@ -70,18 +70,12 @@ def _fields(key: Column, value: Column, doc: Column) -> Column:
     )
 
 
-def parse_transaction(key: Column, value: Column) -> Column:
-    """Struct ``(reason, name, amount, time)`` of a transaction; ``reason`` is null when accepted.
+def with_parsed_transaction(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
+    """Add ``reason`` (null when accepted), ``name``, ``amount`` and ``time`` from text ``key``/``value``.
 
-    The document is parsed once and bound to a lambda variable, so the
-    expression stays a single parse even where the optimizer copies it, for
-    example into a filter pushed below a deduplication.
+    The fields are generated as a row: Spark repeats an expression in every filter on its
+    fields, but not a generator, so each document is parsed once.
     """
-    doc = F.from_json(_wrapped(value), TRANSACTION_SCHEMA, _JSON_OPTIONS)
-    return F.get(F.transform(F.array(doc), lambda d: _fields(key, value, d)), 0)
-
-
-def with_parsed_transaction(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
-    """Add ``reason`` (null when accepted), ``name``, ``amount`` and ``time`` from text ``key``/``value``."""
-    d = df.withColumn("_kl_txn", parse_transaction(F.col(key), F.col(value)))
-    return d.withColumns({c: F.col(f"_kl_txn.{c}") for c in ("reason", "name", "amount", "time")}).drop("_kl_txn")
+    doc = F.from_json(_wrapped(F.col(value)), TRANSACTION_SCHEMA, _JSON_OPTIONS)
+    fields = F.transform(F.array(doc), lambda d: _fields(F.col(key), F.col(value), d))
+    return df.drop("reason", "name", "amount", "time").select("*", F.inline(fields))

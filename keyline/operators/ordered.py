@@ -2,7 +2,7 @@
 
 A window partitioned by the key alone sends every row of a key to one task; a
 key holding a third of a log would then be sorted by a single task. These
-operators cut each key's rows into *slices* that are contiguous in the order
+operators cut such a key's rows into *slices* that are contiguous in the order
 and work in two levels:
 
 1. aggregate each ``(key, slice)`` (partial aggregation, small output), and carry
@@ -11,11 +11,9 @@ and work in two levels:
    partitioned by ``(key, slice)``, so one task holds one slice of one key.
 
 Slices are computed from the data alone, so a recomputed task gets the same
-slice. The default is a one-minute slice of log time (:class:`TimeSlices`); a
-key's minute holding more than ``max_rows`` rows is cut further at millisecond
-boundaries, by a running count over that minute's per-millisecond row counts,
-so a key bursting into one minute is still spread over many tasks. Only the
-rows of such hot minutes take the extra shuffle. Per-partition scans use runs
+slice. By default (:class:`TimeSlices`) only keys with more than ``max_rows`` rows
+are cut, at times found from their row counts; all other keys need no carries,
+and their rows are shuffled once. Per-partition scans use runs
 of offsets, which bound a slice to a fixed number of records by construction.
 *Range* slices (``bucket=None``) are the alternative for orders that do not
 start with a time: the rows are range-partitioned on ``(key, order)``, which cuts
@@ -37,29 +35,27 @@ from keyline.session import ensure_rdd_checkpoint_dir
 
 BUCKET = "_kl_bucket"
 
-# Default slicing for per-key scans: one minute of log time. ``None`` selects
-# balanced range slices.
+# The slice of keys that are not cut. Their scans need nothing from other slices.
+UNCUT = -(1 << 63)
+
+# A key that is cut has its rows counted by the minute of log time first. ``None``
+# selects balanced range slices.
 DEFAULT_TIME_BUCKET_MS = 60_000
 # Per-partition scans slice offsets into runs of this many offsets: a run holds
 # at most this many records whatever the data, so it needs no sampling.
 DEFAULT_OFFSET_BUCKET = 100_000
-# A time slice of one key with more rows than this is cut at millisecond
-# boundaries into pieces of about this many rows (one task's sort).
+# A key with more rows than this is cut into slices of about this many rows (one
+# task's sort).
 DEFAULT_MAX_SLICE_ROWS = 1_000_000
-# Slice and piece share one bigint, ``slice * MAX_PIECES + piece``, which keeps
-# their order and sorts and hashes faster than a struct. Pieces past the last
-# merge into it: that only makes the last piece larger. Slice numbers stay in
-# range for millisecond-wide slices until the year 2248.
-MAX_PIECES = 1 << 20
 
 
 @dataclass(frozen=True)
 class TimeSlices:
-    """Fixed-width slices of the time column ``ts`` (the first order column).
+    """Slices by the time column ``ts`` (the first order column), for keys with more than ``max_rows`` rows.
 
-    A key's slice with more than ``max_rows`` rows is split at millisecond
-    boundaries into consecutive pieces of about ``max_rows`` rows each (a piece
-    can exceed it only by the rows of a single millisecond).
+    Their rows are counted in spans of ``width_ms``, and in milliseconds where a
+    span alone has more than ``max_rows``. A slice has at most about twice
+    ``max_rows`` rows, or those of a single millisecond.
     """
 
     ts: str = "timestamp"
@@ -96,42 +92,50 @@ def range_slices(df: DataFrame, keys: list[str], order: list, slices: int | None
     return ranged.withColumn(BUCKET, F.spark_partition_id().cast("bigint")).checkpoint(eager=True)
 
 
+def _cuts(counts: DataFrame, within: list[str], at: str, max_rows: int) -> DataFrame:
+    """Where a running ``count`` ``within`` these columns passes another ``max_rows`` rows: values of ``at``."""
+    order = Window.partitionBy(*within).orderBy(at)
+    before = F.coalesce(F.sum("count").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    pieces = counts.withColumn("_kl_piece", F.floor(before / F.lit(max_rows)))
+    return pieces.withColumn("_kl_last", F.lag("_kl_piece").over(order)).where("_kl_piece > _kl_last")
+
+
 def split_time_slices(df: DataFrame, keys: list[str], slices: TimeSlices) -> DataFrame:
-    """Add ``BUCKET`` for ``(slice, piece)``: time slices, hot ones cut into pieces.
+    """Add ``BUCKET``: ``UNCUT``, or the number of cuts at or before the row's time for keys with too many rows.
 
     Sizes come from counts, so the assignment is the same however often a task
-    runs. Only rows of hot ``(key, slice)`` groups (at most rows / ``max_rows``
-    of them) reach the per-millisecond counts, and a hot slice has at most
-    ``width_ms`` of those, which is all one task holds for the running count.
-    The resulting cut table joins back by a left join that adaptive execution
-    broadcasts when its measured size is small; rows outside hot slices keep
-    piece 0.
+    runs. There are at most rows / ``max_rows`` keys to cut and about twice as
+    many cuts, so both go to every task.
     """
-    ms = F.unix_millis(F.col(slices.ts))
-    d = df.withColumns({"_kl_slice": F.floor(ms / F.lit(slices.width_ms)).cast("bigint"), "_kl_ms": ms}).where(
-        F.col("_kl_slice").isNotNull()
-    )
-    hot = d.groupBy(*keys, "_kl_slice").count().where(F.col("count") > slices.max_rows).drop("count")
-    per_ms = d.join(hot, on=[*keys, "_kl_slice"], how="left_semi").groupBy(*keys, "_kl_slice", "_kl_ms").count()
-    before = Window.partitionBy(*keys, "_kl_slice").orderBy("_kl_ms").rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum("count").over(before), F.lit(0))
-    cuts = per_ms.select(
-        *keys, "_kl_slice", "_kl_ms", F.floor(rows_before / F.lit(slices.max_rows)).cast("bigint").alias("_kl_piece")
-    )
-    out = d.join(cuts, on=[*keys, "_kl_slice", "_kl_ms"], how="left")
-    piece = F.least(F.coalesce(F.col("_kl_piece"), F.lit(0).cast("bigint")), F.lit(MAX_PIECES - 1))
-    return out.withColumn(BUCKET, F.col("_kl_slice") * F.lit(MAX_PIECES) + piece).drop(
-        "_kl_slice", "_kl_piece", "_kl_ms"
-    )
+    d = df.withColumn("_kl_ms", F.unix_millis(F.col(slices.ts))).where(F.col("_kl_ms").isNotNull())
+    hot = d.groupBy(*keys).count().where(F.col("count") > slices.max_rows).select(*keys)
+    span = F.floor(F.col("_kl_ms") / F.lit(slices.width_ms)).alias("_kl_span")
+    rows = d.select(*keys, "_kl_ms", span).join(F.broadcast(hot), keys, "left_semi")
+    spans = rows.groupBy(*keys, "_kl_span").count()
+    dense = spans.where(F.col("count") > slices.max_rows).select(*keys, "_kl_span")
+    per_ms = rows.join(F.broadcast(dense), [*keys, "_kl_span"], "left_semi").groupBy(*keys, "_kl_span", "_kl_ms").count()
+    between = _cuts(spans, keys, "_kl_span", slices.max_rows).select(*keys, (F.col("_kl_span") * slices.width_ms).alias("_kl_ms"))
+    cuts = between.unionByName(_cuts(per_ms, [*keys, "_kl_span"], "_kl_ms", slices.max_rows).select(*keys, "_kl_ms"))
+    cuts = cuts.groupBy(*keys).agg(F.sort_array(F.collect_set("_kl_ms")).alias("_kl_cuts"))
+    # Steps of a binary search: powers of two, from the first that is no less than the number of cuts.
+    powers = F.transform(F.sequence(F.ceil(F.log2(F.size("_kl_cuts"))).cast("int"), F.lit(0), F.lit(-1)), lambda k: F.pow(F.lit(2), k).cast("int"))
+    out = d.join(F.broadcast(cuts.withColumn("_kl_steps", powers)), keys, "left")
+
+    def search(at: Column, step: Column) -> Column:
+        return F.when(F.get("_kl_cuts", at + step - 1) <= F.col("_kl_ms"), at + step).otherwise(at)
+
+    cut = F.aggregate("_kl_steps", F.lit(0), search).cast("bigint")
+    return out.withColumn(BUCKET, F.when(F.col("_kl_cuts").isNotNull(), cut).otherwise(F.lit(UNCUT))).drop("_kl_ms", "_kl_cuts", "_kl_steps")
 
 
 def _sliced(df: DataFrame, keys: list[str], order: list, bucket: Column | TimeSlices | None) -> DataFrame:
     """Add the slice column (range slices when ``bucket`` is None).
 
-    Rows without an order position (null bucket) have no place in the scan;
+    Rows without a key or an order position (null bucket) have no place in the scan;
     filtering them here, once, keeps the two uses of the input identical, so Spark
     computes and shuffles it only once (exchange reuse).
     """
+    df = df.dropna(subset=keys)
     if bucket is None:
         return range_slices(df, keys, order)
     if isinstance(bucket, TimeSlices):
@@ -139,6 +143,16 @@ def _sliced(df: DataFrame, keys: list[str], order: list, bucket: Column | TimeSl
     return df.withColumn(BUCKET, bucket).where(F.col(BUCKET).isNotNull())
 
 
+def _cut(sliced: DataFrame) -> DataFrame:
+    """The rows of keys that have several slices."""
+    return sliced.where(F.col(BUCKET) != UNCUT)
+
+
+def _with_carry(sliced: DataFrame, carry: DataFrame, keys: list[str], bucket: Column | TimeSlices | None) -> DataFrame:
+    """Join what earlier (or later) slices hand on; time slices are few enough to go to every task."""
+    return sliced.join(F.broadcast(carry) if isinstance(bucket, TimeSlices) else carry, [*keys, BUCKET], "left")
+
+
 def slice_rows(
     df: DataFrame, keys: list[str], order: list, bucket: Column | TimeSlices | None, name: str = "slice"
 ) -> DataFrame:
@@ -181,7 +195,7 @@ def running(
     """
     staged = {f"_kl_m_{name}": expr for name, (_, expr) in measures.items()}
     d = _sliced(df, keys, order, bucket).withColumns(staged)
-    per_bucket = d.groupBy(*keys, BUCKET).agg(
+    per_bucket = _cut(d).groupBy(*keys, BUCKET).agg(
         *[_LOCAL[op](f"_kl_m_{name}").alias(f"_kl_t_{name}") for name, (op, _) in measures.items()]
     )
     before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -190,7 +204,7 @@ def running(
         BUCKET,
         *[_LOCAL[op](f"_kl_t_{name}").over(before).alias(f"_kl_c_{name}") for name, (op, _) in measures.items()],
     )
-    joined = d.join(carry, on=[*keys, BUCKET], how="inner")
+    joined = _with_carry(d, carry, keys, bucket)
     upto = -1 if exclusive else 0
     inside = Window.partitionBy(*keys, BUCKET).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upto)
     out = joined.withColumns(
@@ -220,11 +234,11 @@ def neighbour(
     d = _sliced(df, keys, order, bucket).withColumns({"_kl_pay": pay, "_kl_pos": pos})
     previous = direction == "previous"
     edge_agg = F.max_by if previous else F.min_by
-    edges = d.groupBy(*keys, BUCKET).agg(edge_agg("_kl_pay", "_kl_pos").alias("_kl_edge"))
+    edges = _cut(d).groupBy(*keys, BUCKET).agg(edge_agg("_kl_pay", "_kl_pos").alias("_kl_edge"))
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
     shift = F.lag if previous else F.lead
     carry = edges.select(*keys, BUCKET, shift("_kl_edge").over(by_bucket).alias("_kl_carry"))
-    joined = d.join(carry, on=[*keys, BUCKET], how="inner")
+    joined = _with_carry(d, carry, keys, bucket)
     inside = Window.partitionBy(*keys, BUCKET).orderBy(*_cols(order))
     near = F.coalesce(shift("_kl_pay").over(inside), F.col("_kl_carry"))
     out = joined.withColumn("_kl_near", near)
@@ -248,12 +262,12 @@ def last_seen(
     """
     pos = F.struct(*_cols(order))
     d = _sliced(df, keys, order, bucket).withColumns({"_kl_val": value, "_kl_pos": pos})
-    edges = d.groupBy(*keys, BUCKET).agg(
+    edges = _cut(d).groupBy(*keys, BUCKET).agg(
         F.max_by("_kl_val", F.when(F.col("_kl_val").isNotNull(), F.col("_kl_pos"))).alias("_kl_edge")
     )
     before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = edges.select(*keys, BUCKET, F.last("_kl_edge", ignorenulls=True).over(before).alias("_kl_carry"))
-    joined = d.join(carry, on=[*keys, BUCKET], how="inner")
+    joined = _with_carry(d, carry, keys, bucket)
     upto = -1 if exclusive else 0
     inside = Window.partitionBy(*keys, BUCKET).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, upto)
     out = joined.withColumn(name, F.coalesce(F.last("_kl_val", ignorenulls=True).over(inside), F.col("_kl_carry")))

@@ -23,6 +23,7 @@ from keyline.operators.ordered import DEFAULT_TIME_BUCKET_MS, running, time_buck
 from keyline.operators.records import branch
 from keyline.operators.tables import latest_per_key
 from keyline.plans.sqltext import distinct, utc, utf8
+from keyline.session import StepTables
 from keyline.sources.logs import LOG_ORDER, decoded, distinct_records, read_log, read_table_log
 from keyline.sources.sinks import write_records, write_table
 
@@ -115,6 +116,16 @@ def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted_transactions(_txns(spark, tables_dir))
 
 
+def parsed_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted transactions for jobs that read them several times.
+
+    Parsing costs more than all else in such a job, so its result is stored first. Rejected
+    records are only left out after that: a filter on a parsed field would parse once more.
+    """
+    parsed = _txns(spark, tables_dir).drop("value")
+    return accepted_transactions(StepTables(spark, "transactions").write(parsed, "parsed"))
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -139,7 +150,7 @@ def balance_as_of(spark: SparkSession, tables_dir: str, cutoff: str = "2024-03-1
 
 
 def bank_balance_history(spark: SparkSession, tables_dir: str, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
-    hist = running_balances(_accepted(spark, tables_dir), bucket_ms)
+    hist = running_balances(parsed_once(spark, tables_dir), bucket_ms)
     return hist.select("key", "partition", "offset", "count", "balance", F.col("time_after").alias("time"))
 
 

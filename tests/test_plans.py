@@ -1,10 +1,12 @@
 import contextlib
 import io
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from keyline.plans import activity, audit, balances, colours, forecasting, profiles, purchases, words
+from keyline.sources.logs import RECORD_SCHEMA
 
 # Batch jobs that must plan entirely on the JVM, without nested-loop or cartesian joins.
 BATCH_JOBS = [
@@ -82,3 +84,18 @@ def test_inner_join_is_matched_part_of_left(spark, sf001):
     assert lookup.where("matched").count() <= lookup.count()
     assert lookup.where("matched AND text LIKE '%,UserInfo=null'").count() == 0
     assert left.where("NOT matched AND text NOT LIKE '%,UserInfo=null'").count() == 0
+
+
+# Jobs that read the transactions several times.
+PARSED_ONCE = [balances.bank_balance_history]
+
+
+@pytest.mark.parametrize("job", PARSED_ONCE, ids=[j.__name__ for j in PARSED_ONCE])
+def test_repeated_reads_do_not_parse_again(spark, scratch, job):
+    rows = [(b"k", b'{"name":"k","amount":-5,"time":"2024-03-01T00:00:00Z"}', "t", 0, i, datetime(2024, 3, 2), 0) for i in range(3)]
+    for log in ("txn_log", "balance_log"):
+        spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{scratch}/{log}.parquet")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        job(spark, scratch).explain()
+    assert "VariantType" not in buf.getvalue()
