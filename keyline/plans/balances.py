@@ -173,7 +173,7 @@ def negative_balance_accounts(
 def late_transactions(spark: SparkSession, tables_dir: str, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
     """Transactions older than one already seen for the same account."""
     prior = running(
-        _accepted(spark, tables_dir),
+        parsed_once(spark, tables_dir),
         keys=["key"],
         order=LOG_ORDER,
         bucket=time_bucket("timestamp", bucket_ms),
