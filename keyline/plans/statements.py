@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keyline.functions.instants import utc_date
 from keyline.operators.ordered import running, time_bucket
 from keyline.operators.tables import latest_per_key
-from keyline.plans.balances import STORED_BALANCES, TRANSACTIONS_CTE_SQL, TXNS, accepted_transactions, transaction_records
+from keyline.plans.balances import STORED_BALANCES, TRANSACTIONS_CTE_SQL, parsed_once
 from keyline.plans.sqltext import distinct, utf8
 from keyline.sources.logs import LOG_ORDER, decoded, distinct_records, read_table_log
 
@@ -44,8 +44,7 @@ def statements(accepted: DataFrame, stored: DataFrame) -> DataFrame:
 
 def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's daily statements, opening with its stored balance."""
-    accepted = accepted_transactions(transaction_records(read_table_log(spark, tables_dir, TXNS)))
-    return statements(accepted, opening_balances(read_table_log(spark, tables_dir, STORED_BALANCES)))
+    return statements(parsed_once(spark, tables_dir), opening_balances(read_table_log(spark, tables_dir, STORED_BALANCES)))
 
 
 # ------------------------------------------------------ reference SQL (DuckDB)

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from keyline.plans import activity, audit, balances, colours, forecasting, profiles, purchases, words
+from keyline.plans import activity, audit, balances, colours, forecasting, profiles, purchases, statements, words
 from keyline.sources.logs import RECORD_SCHEMA
 
 # Batch jobs that must plan entirely on the JVM, without nested-loop or cartesian joins.
@@ -87,7 +87,7 @@ def test_inner_join_is_matched_part_of_left(spark, sf001):
 
 
 # Jobs that read the transactions several times.
-PARSED_ONCE = [balances.bank_balance_history, balances.negative_balance_accounts, balances.late_transactions]
+PARSED_ONCE = [balances.bank_balance_history, balances.negative_balance_accounts, balances.late_transactions, statements.account_statements]
 
 
 @pytest.mark.parametrize("job", PARSED_ONCE, ids=[j.__name__ for j in PARSED_ONCE])
