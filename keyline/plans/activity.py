@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.operators.ordered import DEFAULT_TIME_BUCKET_MS, neighbour, running, slice_rows, time_bucket
-from keyline.plans.balances import TRANSACTIONS_CTE_SQL, TXNS, accepted_transactions, transaction_records
+from keyline.plans.balances import TRANSACTIONS_CTE_SQL, TXNS, accepted_transactions, parsed_once, transaction_records
 from keyline.sources.logs import LOG_ORDER, read_table_log
 
 
@@ -49,8 +49,7 @@ def sessions(accepted: DataFrame, gap_minutes: int = 30, bucket_ms: int | None =
 
 def transaction_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Per account, runs of transactions with gaps of at most ``gap_minutes`` of record time."""
-    acc = accepted_transactions(transaction_records(read_table_log(spark, tables_dir, TXNS)))
-    return sessions(acc, gap_minutes)
+    return sessions(parsed_once(spark, tables_dir), gap_minutes)
 
 
 def hourly_transaction_volume(spark: SparkSession, tables_dir: str) -> DataFrame:

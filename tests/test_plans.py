@@ -87,7 +87,10 @@ def test_inner_join_is_matched_part_of_left(spark, sf001):
 
 
 # Jobs that read the transactions several times.
-PARSED_ONCE = [balances.bank_balance_history, balances.negative_balance_accounts, balances.late_transactions, statements.account_statements]
+PARSED_ONCE = [
+    balances.bank_balance_history, balances.negative_balance_accounts, balances.late_transactions, statements.account_statements,
+    activity.transaction_sessions,
+]
 
 
 @pytest.mark.parametrize("job", PARSED_ONCE, ids=[j.__name__ for j in PARSED_ONCE])
