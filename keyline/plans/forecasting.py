@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from keyline.functions.instants import utc_date
 from keyline.operators.ordered import DEFAULT_TIME_BUCKET_MS, running, time_bucket
-from keyline.plans.balances import accepted_transactions, transaction_records
+from keyline.plans.balances import accepted_transactions, parsed_once, transaction_records
 from keyline.sources.logs import LOG_ORDER, read_table_log
 
 TXNS = "txn_log"
@@ -102,5 +102,4 @@ def anomaly_scores(accepted: DataFrame, bucket_ms: int | None = DEFAULT_TIME_BUC
 
 
 def transaction_anomaly_scores(spark: SparkSession, tables_dir: str, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS) -> DataFrame:
-    acc = accepted_transactions(transaction_records(read_table_log(spark, tables_dir, TXNS)))
-    return anomaly_scores(acc, bucket_ms)
+    return anomaly_scores(parsed_once(spark, tables_dir), bucket_ms)

@@ -89,7 +89,7 @@ def test_inner_join_is_matched_part_of_left(spark, sf001):
 # Jobs that read the transactions several times.
 PARSED_ONCE = [
     balances.bank_balance_history, balances.negative_balance_accounts, balances.late_transactions, statements.account_statements,
-    activity.transaction_sessions,
+    activity.transaction_sessions, forecasting.transaction_anomaly_scores,
 ]
 
 
