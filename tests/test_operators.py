@@ -166,3 +166,16 @@ def test_range_slices_match_brute_force(spark, skewed):
     assert len(got) == len(skewed) and (got == want["s"].reindex(got.index)).all()
     w = want["prev_seq"].reindex(prev.index)
     assert ((prev.isna() & w.isna()) | (prev == w)).all()
+
+
+def test_time_sliced_scans_shuffle_their_rows_once(spark):
+    """What the slices add goes to every task, however large the rows are."""
+    df = spark.range(100).select((F.col("id") % 3).alias("key"), F.timestamp_millis("id").alias("ts"), F.col("id").alias("seq"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counted = running(df, ["key"], ["ts", "seq"], TimeSlices("ts", 50, 10), {"n": ("sum", F.lit(1))})
+        assert "SortMergeJoin" not in counted._jdf.queryExecution().executedPlan().toString()
+        assert counted.agg(F.sum("n")).first()[0] == sum(range(1, 35)) + 2 * sum(range(1, 34))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
