@@ -29,35 +29,58 @@ class Chain:
     weights: tuple[np.ndarray, ...]
 
 
+def shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each text, the shares of capitals, digits and marks."""
+    out = np.zeros((len(offsets) - 1, len(CHARACTER_KINDS)), np.float32)
+    for i, kind in enumerate(CHARACTER_KINDS):
+        held = np.concatenate([[0], np.cumsum(kind[data])])[offsets]
+        out[:, i] = np.diff(held) / np.maximum(1, np.diff(offsets))
+    return out
+
+
 def features(data: np.ndarray, offsets: np.ndarray, vocabulary: pa.Array) -> np.ndarray:
     """For each text: whether each word of the vocabulary occurs, and the shares of capitals, digits and marks."""
-    lower = LOWER[data]
-    distinct, codes, *_, first = words(lower, offsets, WORD)
+    distinct, codes, *_, first = words(LOWER[data], offsets, WORD)
     known = pa.compute.index_in(distinct, vocabulary).fill_null(-1).to_numpy(zero_copy_only=False)[codes] if len(distinct) else np.zeros(0, int)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    out = np.zeros((len(offsets) - 1, len(vocabulary) + len(CHARACTER_KINDS)), np.float32)
+    out = np.zeros((len(offsets) - 1, len(vocabulary)), np.float32)
     out[text[known >= 0], known[known >= 0]] = 1
-    for i, kind in enumerate(CHARACTER_KINDS):
-        held = np.concatenate([[0], np.cumsum(kind[data])])[offsets]
-        out[:, len(vocabulary) + i] = np.diff(held) / np.maximum(1, np.diff(offsets))
-    return out
+    return np.column_stack([out, shares(data, offsets)])
 
 
-def telling_words(texts: list[bytes], targets: np.ndarray, size: int) -> list[pa.Array]:
-    """For each category, the `size` words whose presence says most about it (G-test), ties in byte order."""
-    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-    distinct, codes, *_, first = words(LOWER[data], offsets, WORD)
-    if not len(distinct):
-        return [pa.array([], pa.large_binary())] * targets.shape[1]
-    pairs = np.unique(np.repeat(np.arange(len(texts)), np.diff(first)) * len(distinct) + codes)
-    text, word = np.divmod(pairs, len(distinct))
-    having, spelled, chosen = np.bincount(word, minlength=len(distinct)).astype(float), distinct.to_numpy(zero_copy_only=False).astype(bytes), []
-    for target in targets.T:
-        both, share = np.bincount(word, weights=target[text], minlength=len(distinct)), target.mean()
-        gain = np.zeros(len(distinct))
-        for seen, of, expected in ((both, having, share), (having - both, having, 1 - share), (target.sum() - both, len(texts) - having, share), ((1 - target).sum() - having + both, len(texts) - having, 1 - share)):
+def word_sets(texts: DataFrame) -> DataFrame:
+    """In place of each row's `text`: its distinct `words` and its `shares` of character kinds."""
+    others = [c for c in texts.columns if c != "text"]
+    types = ", ".join([*(f"{c} {texts.schema[c].dataType.simpleString()}" for c in others), "words array<binary>", "shares array<float>"])
+
+    def reduced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in blocks(batches, size=SCORED_BYTES):
+            distinct, codes, *_, first = words(LOWER[data], offsets, WORD)
+            text, word = np.divmod(np.unique(np.repeat(np.arange(rows.num_rows), np.diff(first)) * max(1, len(distinct)) + codes), max(1, len(distinct)))
+            ends = np.searchsorted(text, np.arange(rows.num_rows + 1)).astype(np.int32)
+            sets = pa.ListArray.from_arrays(pa.array(ends), distinct.take(pa.array(word)).cast(pa.binary()))
+            kinds = pa.ListArray.from_arrays(pa.array(np.arange(rows.num_rows + 1, dtype=np.int32) * len(CHARACTER_KINDS)), pa.array(shares(data, offsets).ravel()))
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in others), sets, kinds], [*others, "words", "shares"])
+
+    return texts.mapInArrow(reduced, types)
+
+
+def telling_words(text: np.ndarray, word: np.ndarray, rank: np.ndarray, targets: np.ndarray, part: np.ndarray, size: int) -> list[np.ndarray]:
+    """For each category, the `size` words whose presence says most about it (G-test) in the texts of `part`, ties by `rank`.
+
+    `text` and `word` are pairs: which text has which word.
+    """
+    inside = part[text]
+    text, word, texts, chosen = text[inside], word[inside], part.sum(), []
+    having = np.bincount(word, minlength=len(rank)).astype(float)
+    for column in targets.T:
+        target = column[part]
+        both, share = np.bincount(word, weights=column[text], minlength=len(rank)), target.mean()
+        gain = np.zeros(len(rank))
+        for seen, of, expected in ((both, having, share), (having - both, having, 1 - share), (target.sum() - both, texts - having, share), ((1 - target).sum() - having + both, texts - having, 1 - share)):
             gain += np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-9) / np.maximum(of * expected, 1e-9)), 0)
-        chosen.append(distinct.take(pa.array(np.lexsort((spelled, -gain))[:size], pa.int64())))
+        best = np.lexsort((rank, -gain))
+        chosen.append(best[having[best] > 0][:size])
     return chosen
 
 
@@ -85,34 +108,43 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str], rows: int = 2
     wrong as they will be on new texts. With no labels, every probability is one half.
     """
     last = categories[-1]
-    sample = labelled_texts(docs, labels, categories, last, rows, longest).collect()
-    if not sample:
+    # Tasks split the texts; only their word sets come here.
+    sample = word_sets(labelled_texts(docs, labels, categories, last, rows, longest).orderBy("text", *categories)).toArrow()
+    if not sample.num_rows:
         return Chain(tuple(categories), (), tuple(np.zeros(len(CHARACTER_KINDS) + i + 1) for i in range(len(categories))))
-    sample.sort(key=lambda r: r.text)
-    texts, targets = [r.text.encode() for r in sample], np.array([[r[c] for c in categories] for r in sample], float)
+    targets = np.column_stack([sample[c].to_numpy() for c in categories]).astype(float)
+    sets, more = sample["words"].combine_chunks(), sample["shares"].combine_chunks().flatten().to_numpy().reshape(len(targets), -1)
+    coded = sets.flatten().dictionary_encode()
+    text, word = np.repeat(np.arange(len(targets)), sets.value_lengths().to_numpy()), coded.indices.to_numpy()
+    rank = np.empty(len(coded.dictionary), int)
+    rank[pa.compute.sort_indices(coded.dictionary).to_numpy()] = np.arange(len(rank))
     share = labels.agg(F.avg(F.col(last).cast("double"))).first()[0]
     chosen = targets[:, -1].mean()
     weight = np.where(targets[:, -1] == 1, share / max(chosen, 1e-9), (1 - share) / max(1 - chosen, 1e-9))
-    fold = np.arange(len(texts)) % folds
-    parts = [np.ones(len(texts), bool), *(fold != k for k in range(folds) if 0 < (fold == k).sum() < len(texts))]
-    telling = [telling_words([texts[i] for i in np.flatnonzero(part)], targets[part], vocabulary) for part in parts]
-    known = pa.array(sorted({w for chosen in telling for own in chosen for w in own.to_pylist()}), pa.large_binary())
-    x = features(np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])]), known)
+    fold = np.arange(len(targets)) % folds
+    parts = [np.ones(len(targets), bool), *(fold != k for k in range(folds) if 0 < (fold == k).sum() < len(targets))]
+    telling = [telling_words(text, word, rank, targets, part, vocabulary) for part in parts]
+    known = np.unique(np.concatenate([own for chosen in telling for own in chosen]))
+    known = known[np.argsort(rank[known])]
+    place = np.full(len(rank), -1)
+    place[known] = np.arange(len(known))
+    present = np.zeros((len(targets), len(known)), bool)
+    present[text[place[word] >= 0], place[word][place[word] >= 0]] = True
     weights = []
     for i, target in enumerate(targets.T):
-        outside = np.full(len(texts), target.mean())
+        outside = np.full(len(targets), target.mean())
         for part, chosen in reversed([*zip(parts, telling)]):
-            # Earlier categories and shares of characters stand after the words.
-            columns = np.concatenate([pa.compute.index_in(chosen[i], known).to_numpy(zero_copy_only=False), np.arange(len(known), x.shape[1])]).astype(int)
-            own = fit_linear(x[part][:, columns], target[part], weight[part])
-            outside[~part] = predict(x[~part][:, columns], own)
-        # The last fit saw all texts and is the one to keep.
-        spread = np.zeros(x.shape[1] + 1)
-        spread[columns], spread[-1] = own[:-1], own[-1]
+            columns = place[chosen[i]]
+            x = np.column_stack([present[:, columns], more])
+            own = fit_linear(x[part], target[part], weight[part])
+            outside[~part] = predict(x[~part], own)
+        # The last fit saw all texts and is the one to keep. Shares and earlier categories stand after the words.
+        spread = np.zeros(len(known) + more.shape[1] + 1)
+        spread[columns], spread[len(known) :] = own[: len(columns)], own[len(columns) :]
         weights.append(spread)
-        x = np.column_stack([x, outside])
+        more = np.column_stack([more, outside])
     used = np.flatnonzero(np.any([w[: len(known)] != 0 for w in weights], axis=0))
-    return Chain(tuple(categories), tuple(known.take(pa.array(used)).to_pylist()), tuple(np.concatenate([w[used], w[len(known) :]]) for w in weights))
+    return Chain(tuple(categories), tuple(coded.dictionary.take(pa.array(known[used])).to_pylist()), tuple(np.concatenate([w[used], w[len(known) :]]) for w in weights))
 
 
 def probabilities(data: np.ndarray, offsets: np.ndarray, chain: Chain) -> np.ndarray:
