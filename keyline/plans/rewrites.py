@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyline.operators.ordered import running, time_bucket
+from keyline.operators.ordered import slice_rows, time_bucket
 from keyline.plans.balances import STORED_BALANCES, TXNS
 from keyline.plans.colours import VOTES
 from keyline.plans.profiles import PROFILES
 from keyline.plans.purchases import PURCHASES
 from keyline.plans.sqltext import distinct
 from keyline.plans.words import LINES
+from keyline.session import StepTables
 from keyline.sources.logs import LOG_ORDER, RECORD_COLUMNS, distinct_records, read_log, read_table_log
 from keyline.sources.sinks import write_records
 
 TOPIC_RECORD_ID = ["topic", "partition", "offset"]
 ALL_LOGS = (TXNS, LINES, VOTES, PROFILES, PURCHASES, STORED_BALANCES)
+#: Records of a new partition that one task numbers at once, so that sorting them fits its memory.
+SLICE_ROWS = 250_000
 
 
 def without_deleted_users(profiles: DataFrame, purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -37,16 +40,22 @@ def without_deleted_users(profiles: DataFrame, purchases: DataFrame) -> tuple[Da
 def repartitioned(log: DataFrame, partitions: int) -> DataFrame:
     """Every record with its old and its new position; a key has the same partition in every topic.
 
-    Records without a key are spread by their old position. New offsets run from 0 without gaps in log
-    order, counted by the two-level ordered scan, so a partition with a hot key is many tasks' work.
+    Records without a key are spread by their old position. New offsets run from 0 without gaps in log order.
+    Each record is shuffled once, to its slice of its new partition, so a partition with a hot key is many tasks' work.
+    Copies meet there too and are left out. The slices are stored with their own numbering; a slice's offsets then start
+    after the records of those before it.
     """
-    recs = distinct_records(log.select(*RECORD_COLUMNS), TOPIC_RECORD_ID)
-    recs = recs.withColumnsRenamed({"partition": "old_partition", "offset": "old_offset"})
+    recs = log.select(*RECORD_COLUMNS).withColumnsRenamed({"partition": "old_partition", "offset": "old_offset"})
     spread = F.when(F.col("key").isNull(), F.xxhash64("old_partition", "old_offset")).otherwise(F.xxhash64("key"))
     recs = recs.withColumn("partition", F.pmod(spread, F.lit(partitions)).cast("int"))
-    order = ["timestamp", "old_partition", "old_offset"]
-    one = {"offset": ("sum", F.lit(1).cast("bigint"))}
-    return running(recs, ["topic", "partition"], order, time_bucket("timestamp"), one, exclusive=True)
+    order, place = ["timestamp", "old_partition", "old_offset"], ["topic", "partition", "slice"]
+    sliced = slice_rows(recs, place[:2], order, time_bucket("timestamp", max_rows=SLICE_ROWS))
+    within, position = Window.partitionBy(*place).orderBy(*order), F.struct(*order)
+    numbers = {"offset": F.dense_rank().over(within).cast("bigint") - 1, "copy": F.lag(position).over(within).eqNullSafe(position)}
+    stored = StepTables(log.sparkSession, "repartition").write(sliced.withColumns(numbers).where("NOT copy").drop("copy"), "slices")
+    earlier = Window.partitionBy("topic", "partition").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.groupBy(*place).count().select(*place, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+    return stored.join(F.broadcast(starts), place).withColumn("offset", F.col("offset") + F.col("start")).drop("slice", "start")
 
 
 # ---------------------------------------------------------------- queries

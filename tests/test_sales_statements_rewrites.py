@@ -66,6 +66,18 @@ def test_repartitioned_logs_keep_keys_together_and_order(spark, sf0001):
     assert len(rows) == sum(log.distinct().count() for log in logs)
 
 
+def test_repartitioned_records_are_shuffled_once_and_numbered_across_slices(spark, monkeypatch):
+    """Many records of one key, each archived twice, and some at the same time."""
+    monkeypatch.setattr(rewrites, "SLICE_ROWS", 50)
+    start = datetime.datetime(2024, 3, 1)
+    rows = [(b"u", b"%d" % i, "t", i % 3, i // 3, start + datetime.timedelta(seconds=i // 2 * 7), 0) for i in range(600)]
+    found = rewrites.repartitioned(spark.createDataFrame(rows * 2, RECORD_SCHEMA), 4)
+    in_order = sorted(rows, key=lambda r: (r[5], r[3], r[4]))
+    assert [r["value"] for r in found.orderBy("offset").collect()] == [r[1] for r in in_order]
+    assert {r["offset"] for r in found.collect()} == set(range(600))
+    assert "old_offset" not in "".join(line for line in found._jdf.queryExecution().toString().splitlines() if "Exchange hash" in line)
+
+
 def test_erasing_again_removes_nothing_more(spark, sf0001, scratch):
     rewrites.run_erase_deleted_users(spark, f"{sf0001}/profile_log.parquet", f"{sf0001}/purchase_log.parquet", f"{scratch}/clean")
     cleaned = [spark.read.parquet(f"{scratch}/clean/{name}") for name in ("profiles", "purchases")]
