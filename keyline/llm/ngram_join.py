@@ -36,6 +36,8 @@ ID_BITS = 60
 #: Sets rank by their share of rare tokens, those with fewest best. The edges are parts of `Similarity.own`: two sets with
 #: ranks from OWN up that share no rare token cannot link, whatever frequent ones they share.
 RANKS, OWN = (0, 0, 0.125, 0.25, 0.5, 0.75, 1, 1.5), 6
+#: Entries of each kind by which two sets tell where they meet first.
+FIRST = 16
 
 
 @dataclass(frozen=True)
@@ -278,6 +280,31 @@ def meeting_points(entries: DataFrame) -> DataFrame:
     return same.agg(F.min("entry").alias("entry"), F.count(F.lit(1)).alias("alike")).select("entry", "best", "alike")
 
 
+def first_entries(met: DataFrame) -> DataFrame:
+    """(id, rare, frequent): the least entries of each set that others share, single tokens and pairs of frequent ones."""
+    kinds = {"rare": F.col("entry") % 2 == 0, "frequent": F.col("entry") % 2 != 0}
+    return met.groupBy("id").agg(*(F.slice(F.sort_array(F.collect_set(F.when(kind, F.col("entry")))), 1, FIRST).alias(name) for name, kind in kinds.items()))
+
+
+def pairs_apart(placed: DataFrame, like: Similarity) -> DataFrame:
+    """The pairs (a, b) of sets in different components that share an entry and may link by their sizes and signs.
+
+    Near copies that fall just short of a link share hundreds of entries. Whether two sets may link is the same at all of
+    them that are of one kind, so a pair is only made at the least that both know of: hardly ever more than once a kind.
+    """
+    # Texts on one template meet in its frequent tokens alone. Those with enough of their own are never paired there.
+    has_own, often = F.col("rank") >= OWN, F.col("entry") % 2 != 0
+    placed = placed.withColumn("first", F.when(often, F.col("frequent")).otherwise(F.col("rare"))).withColumn("apart", F.col("component") != F.col("of_best"))
+    columns = ("id", "n", "signs", "rank", "component", "first")
+    meets = F.when(often & has_own, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    one = placed.where("apart").select("entry", F.explode(meets).alias("has_own"), *(F.col(c).alias(f"{c}_a") for c in columns))
+    other = placed.select("entry", has_own.alias("has_own"), "apart", *(F.col(c).alias(f"{c}_b") for c in columns))
+    once = (F.col("component_a") != F.col("component_b")) & (~F.col("apart") | (F.col("id_a") > F.col("id_b")))
+    least = F.coalesce(F.array_min(F.array_intersect("first_a", "first_b")), F.col("entry")) >= F.col("entry")
+    pairs = one.join(other, ["entry", "has_own"]).where(once & similar_sizes(like) & similar_signs(like) & least)
+    return pairs.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     """doc_id, n_shingles (tokens of its set) and component_id of every document.
 
@@ -301,18 +328,11 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     links = linked(steps, "links", first, docs, known, like)
     labels = connected_components(links)
 
-    sizes = known.join(met.select("id").distinct(), "id").select("id", "n", "signs").dropDuplicates(["id"]).join(labels.withColumnRenamed("node", "id"), "id", "left")
-    sizes = steps.write(sizes.select("id", "n", "signs", F.coalesce("component", "id").alias("component")), "sizes")
-    placed = met.select("entry", "id", "rank", best.alias("best")).join(sizes, "id")
+    sizes = known.join(first_entries(met), "id").dropDuplicates(["id"]).join(labels.withColumnRenamed("node", "id"), "id", "left")
+    sizes = steps.write(sizes.select("id", "n", "signs", "rare", "frequent", F.coalesce("component", "id").alias("component")), "sizes")
     of_best = sizes.select(F.col("id").alias("best"), F.col("component").alias("of_best"))
-    columns = ("id", "n", "signs", "rank", "component")
-    # Texts on one template meet in its frequent tokens alone. Those with enough of their own are never paired there.
-    has_own = F.col("rank") >= OWN
-    meets = F.when((F.col("entry") % 2 != 0) & has_own, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    apart = placed.join(of_best, "best").where("component != of_best").select("entry", F.explode(meets).alias("has_own"), *(F.col(c).alias(f"{c}_a") for c in columns))
-    others = placed.select("entry", has_own.alias("has_own"), *(F.col(c).alias(f"{c}_b") for c in columns))
-    rest = apart.join(others, ["entry", "has_own"]).where((F.col("component_a") != F.col("component_b")) & similar_sizes(like) & similar_signs(like))
-    rest = steps.write(rest.select(F.greatest("id_a", "id_b").alias("a"), F.least("id_a", "id_b").alias("b")).distinct(), "apart")
+    placed = met.select("entry", "id", "rank", best.alias("best")).join(sizes, "id").join(of_best, "best")
+    rest = steps.write(pairs_apart(placed, like).distinct(), "apart")
     component = connected_components(links.unionByName(linked(steps, "late-links", rest, docs, known, like)))
 
     grouped = known.where("n > 0").join(component.withColumnRenamed("node", "id"), "id", "left").select("doc_id", "n", F.coalesce("component", "id").alias("component"))

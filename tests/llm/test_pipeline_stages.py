@@ -58,6 +58,29 @@ def test_texts_on_one_template_are_never_paired(spark, monkeypatch, percent):
     assert found(texts) == components(texts, like.words, percent)
 
 
+def test_copies_just_short_of_a_link_are_paired_once(spark, monkeypatch):
+    """Each of 20 edited copies shares dozens of index entries with every other one; most pairs fall just short of a link."""
+    rng, made, pairs_apart = random.Random(12), [], ngram_join.pairs_apart
+
+    def seen(placed, like):
+        pairs = pairs_apart(placed, like)
+        made.append((pairs.count(), pairs.distinct().count()))
+        return pairs
+
+    monkeypatch.setattr(ngram_join, "pairs_apart", seen)
+    base, texts = [f"word{i}" for i in range(300)], []
+    for copy in range(20):
+        edited = set(rng.sample(range(300), 19))
+        texts.append(" ".join(f"own{copy}x{i}" if i in edited else w for i, w in enumerate(base)))
+    texts.append(texts[7] + " more")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    like = ngram_join.Similarity(words=1, percent=80)
+    found = [r.component_id for r in ngram_join.near_duplicates(docs, like).orderBy("doc_id").collect()]
+    assert found == components(texts, like.words, like.percent) and 10 < len(set(found)) < 21
+    (rows, pairs), = made
+    assert pairs > 20 and rows <= 1.1 * pairs
+
+
 def test_stages_decide_row_by_row(spark, tmp_path):
     rng = random.Random(10)
     text = " ".join(made_up(rng, 120))
