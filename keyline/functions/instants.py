@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 # ``YYYY-MM-DDTHH:MM:SS`` with an optional fraction of 1-9 digits and a ``Z``.
 INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
-_PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X"
 
 MS_PER_DAY = 86_400_000
 
 
 def parse_instant(text: Column) -> Column:
     """Timestamp for a well-formed instant with valid calendar values, else null."""
-    parsed = F.try_to_timestamp(text, F.lit(_PARSE_FORMAT))
-    return F.when(text.rlike(INSTANT_PATTERN), parsed)
+    return F.when(text.rlike(INSTANT_PATTERN), text.try_cast("timestamp"))
 
 
 def epoch_millis(ts: Column) -> Column:

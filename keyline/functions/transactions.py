@@ -45,37 +45,41 @@ def _wrapped(value: Column) -> Column:
     return F.concat(F.lit('{"v":['), value, F.lit('],"_after_value":1}'))
 
 
-def _fields(key: Column, value: Column, doc: Column) -> Column:
-    is_object = (
-        value.rlike(r"^\s*\{") & doc.getField("_corrupt_record").isNull()
-        & (F.size(doc.getField("v")) == 1) & doc.getField("_after_value").eqNullSafe(1)
-        # A value that closes the wrapping array itself adds fields to the wrapper.
-        & (~value.rlike(r"\}\s*\]\s*,") | (F.size(F.json_object_keys(_wrapped(value))) == 2))
-    )
-    doc = F.get(doc.getField("v"), 0)
-    amount_v = doc.getField("amount")
-    ts = parse_instant(F.try_variant_get(doc.getField("time"), "$", "string"))
-    name_v = doc.getField("name")
-    name = F.when(F.schema_of_variant(name_v) == F.lit("STRING"), F.try_variant_get(name_v, "$", "string"))
-    reason = (
-        F.when(key.isNull(), F.lit("null_key"))
-        .when(value.isNull(), F.lit("null_value"))
-        .when(~is_object, F.lit("malformed_json"))
-        .when(amount_v.isNull(), F.lit("missing_amount"))
-        .when(ts.isNull(), F.lit("bad_time"))
-    )
-    return F.struct(
-        reason.alias("reason"), name.alias("name"), coerce_amount(amount_v).alias("amount"),
-        truncate_millis(ts).alias("time"),
-    )
+def _generated(*columns: Column) -> Column:
+    """The columns as a generated row.
+
+    Spark repeats an expression wherever its result is used, filters included, but not a generator.
+    """
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def with_parsed_transaction(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """Add ``reason`` (null when accepted), ``name``, ``amount`` and ``time`` from text ``key``/``value``.
 
-    The fields are generated as a row: Spark repeats an expression in every filter on its
-    fields, but not a generator, so each document is parsed once.
+    Each document, and then each instant, is parsed once, in compiled code (Spark interprets lambda functions).
     """
-    doc = F.from_json(_wrapped(F.col(value)), TRANSACTION_SCHEMA, _JSON_OPTIONS)
-    fields = F.transform(F.array(doc), lambda d: _fields(F.col(key), F.col(value), d))
-    return df.drop("reason", "name", "amount", "time").select("*", F.inline(fields))
+    df, text = df.drop("reason", "name", "amount", "time"), F.col(value)
+    parsed = df.select("*", _generated(F.from_json(_wrapped(text), TRANSACTION_SCHEMA, _JSON_OPTIONS).alias("_parsed")))
+    parsed_value, doc = F.col("_parsed"), F.get(F.col("_parsed.v"), F.lit(0))
+    instant = parse_instant(F.try_variant_get(doc.getField("time"), "$", "string"))
+    parsed = parsed.select("*", _generated(instant.alias("_instant")))
+    is_object = (
+        text.rlike(r"^\s*\{") & parsed_value.getField("_corrupt_record").isNull()
+        & (F.size(parsed_value.getField("v")) == 1) & parsed_value.getField("_after_value").eqNullSafe(1)
+        # A value that closes the wrapping array itself adds fields to the wrapper.
+        & (~text.rlike(r"\}\s*\]\s*,") | (F.size(F.json_object_keys(_wrapped(text))) == 2))
+    )
+    name, amount = doc.getField("name"), doc.getField("amount")
+    reason = (
+        F.when(F.col(key).isNull(), F.lit("null_key"))
+        .when(text.isNull(), F.lit("null_value"))
+        .when(~is_object, F.lit("malformed_json"))
+        .when(amount.isNull(), F.lit("missing_amount"))
+        .when(F.col("_instant").isNull(), F.lit("bad_time"))
+    )
+    return parsed.select(*df.columns, _generated(
+        reason.alias("reason"),
+        F.when(F.schema_of_variant(name) == F.lit("STRING"), F.try_variant_get(name, "$", "string")).alias("name"),
+        coerce_amount(amount).alias("amount"),
+        truncate_millis(F.col("_instant")).alias("time"),
+    ))

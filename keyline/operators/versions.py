@@ -12,12 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: In :attr:`Spec.merge`, tells new rows (true) from stored ones (false).
+#: In :attr:`Spec.merge`, true where the key has a new row, else null.
 FRESH = "fresh"
+_STORED = "stored"
 
 
 @dataclass(frozen=True)
@@ -25,16 +28,26 @@ class Spec:
     """How a stored table takes up new rows.
 
     ``fresh`` turns a log into at most one row per key with the table's columns. ``merge`` combines a key's stored and
-    new row, column by column. ``live`` tells which merged rows the table holds (default: all); the others are deletes.
+    new row, column by column; the values of a missing row are null. ``live`` tells which merged rows the table holds
+    (default: all); the others are deletes.
     """
 
     key: str
     schema: str
     fresh: Callable[[DataFrame], DataFrame]
-    merge: dict[str, Column]
+    merge: dict[str, Callable[[Column, Column], Column]]
     live: Column | None = None
 
 
+def newest(stored: Column, new: Column) -> Column:
+    """The new row's value, null included; the stored one where there is no new row."""
+    return F.when(F.col(FRESH), new).otherwise(stored)
+
+
+def added(stored: Column, new: Column) -> Column:
+    return F.coalesce(stored + new, stored, new)
+
+
 class VersionedTable:
     """The table of ``spec`` below ``folder``."""
 
@@ -69,28 +82,32 @@ class VersionedTable:
     def load(self, version: str, log: DataFrame) -> None:
         """Write ``version`` from the one before it and the records of ``log``, unless it exists.
 
-        One shuffle by key: stored rows and the log's partial aggregates meet in a second aggregate, so a hot key costs
-        one row per task. Loading an older version than the newest is an error, as later ones already build on its place.
+        Stored and new rows have one row per key each, so they meet in a join: every stored row is shuffled and sorted
+        once, and a hot key is no more than two rows. Loading an older version than the newest is an error, as later
+        ones already build on its place.
         """
         done = self.versions()
         if version in done:
             return
         if done and version < done[-1]:
             raise ValueError(f"{self.folder} already stands at {done[-1]}; {version} comes too late")
-        spec, columns = self.spec, list(self.spec.merge)
+        spec, key = self.spec, self.spec.key
+        stored = self.read(done[-1] if done else None).withColumn(_STORED, F.lit(True))
+        stored = stored.withColumnsRenamed({c: f"was_{c}" for c in (key, *spec.merge)})
+        both = stored.join(spec.fresh(log).withColumn(FRESH, F.lit(True)), F.col(f"was_{key}").eqNullSafe(F.col(key)), "full")
+        merged = both.select(
+            F.when(F.col(FRESH), F.col(key)).otherwise(F.col(f"was_{key}")).alias(key), _STORED,
+            *(F.col(f"was_{c}") for c in spec.merge), *(how(F.col(f"was_{c}"), F.col(c)).alias(c) for c, how in spec.merge.items()),
+        )
         live = F.lit(True) if spec.live is None else spec.live
-        stored = self.read(done[-1] if done else None).withColumn(FRESH, F.lit(False))
-        both = stored.unionByName(spec.fresh(log).withColumn(FRESH, F.lit(True)))
-        was = F.max(F.when(~F.col(FRESH), F.struct(*columns)))
-        merged = both.groupBy(spec.key).agg(was.alias("was"), *(how.alias(c) for c, how in spec.merge.items()))
-        now = F.struct(*columns)
+        same = reduce(and_, (F.col(f"was_{c}").eqNullSafe(F.col(c)) for c in spec.merge))
         change = (
-            F.when(F.col("was").isNull(), F.when(live, F.lit("inserted")).otherwise("never live"))
+            F.when(F.col(_STORED).isNull(), F.when(live, F.lit("inserted")).otherwise("never live"))
             .when(~live, F.lit("deleted"))
-            .when(~F.col("was").eqNullSafe(now), F.lit("updated"))
+            .when(~same, F.lit("updated"))
         )
         rows = merged.withColumn("change", change).where("change IS NULL OR change != 'never live'")
-        rows.select(spec.key, *columns, "change").write.mode("overwrite").parquet(f"{self.folder}/{version}")
+        rows.select(key, *spec.merge, "change").write.mode("overwrite").parquet(f"{self.folder}/{version}")
 
     def report(self, version: str) -> dict[str, int]:
         """Number of rows inserted, updated and deleted by a version, and the rows it holds (one small aggregate)."""

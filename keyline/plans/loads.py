@@ -14,31 +14,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions.instants import utc_date
-from keyline.operators.versions import FRESH, Spec, VersionedTable
+from keyline.operators.versions import Spec, VersionedTable, added, newest
 from keyline.plans import balances, colours, profiles, words
 from keyline.session import new_run_dir
-from keyline.sources.logs import distinct_records, read_log, read_table_log
+from keyline.sources.logs import RECORD_ID, distinct_records, read_log, read_table_log
+
+
+def _distinct_transactions(log: DataFrame) -> DataFrame:
+    """Accepted transactions, once per record; parsed first, as their fields take less room in the shuffle than the text."""
+    accepted = balances.accepted_transactions(balances.transaction_records(log, dedupe=False))
+    return distinct_records(accepted.select("partition", "offset", "key", "amount", "time"))
 
 
 def specs() -> dict[str, tuple[str, Spec]]:
-    """Each stored table's log and how it takes up new records."""
-    newest = {c: F.max_by(c, FRESH) for c in ("colour", "value")}  # a day's record is later than all stored ones
+    """Each stored table's log and how it takes up new records.
+
+    A day's record is later than all stored ones. Copies of a record do not change which record is a key's last, so
+    only counts and sums leave them out first.
+    """
     return {
         "words": (words.LINES, Spec(
             "word", "word string, count bigint", lambda log: words.count_words(words.tokens(words.line_records(log))),
-            {"count": F.sum("count")})),
+            {"count": added})),
         "voters": (colours.VOTES, Spec(
             "person", "person string, colour string",
-            lambda log: colours.current_colours(colours.accepted_votes(colours.vote_records(log))).select("person", "colour"),
-            {"colour": newest["colour"]})),
+            lambda log: colours.current_colours(colours.accepted_votes(colours.vote_records(log, dedupe=False))).select("person", "colour"),
+            {"colour": newest})),
         "accounts": (balances.TXNS, Spec(
             "key", "key string, count bigint, balance bigint, time timestamp",
-            lambda log: balances.fold_balances(balances.accepted_transactions(balances.transaction_records(log))),
-            {"count": F.sum("count"), "balance": F.sum("balance"), "time": F.max("time")})),
+            lambda log: balances.fold_balances(_distinct_transactions(log)),
+            {"count": added, "balance": added, "time": F.greatest})),
         "profiles": (profiles.PROFILES, Spec(
             "key", "key string, value string",
-            lambda log: profiles.last_records(profiles.profile_records(log)).select("key", "value"),
-            {"value": newest["value"]}, F.col("value").isNotNull())),
+            lambda log: profiles.last_records(profiles.profile_records(log, dedupe=False)).select("key", "value"),
+            {"value": newest}, F.col("value").isNotNull())),
     }
 
 
@@ -52,10 +61,18 @@ def load_day(spark: SparkSession, name: str, day: str, log: DataFrame, store: st
     return {"table_name": name, "day": day} | table.report(day)
 
 
+def by_day(log: DataFrame) -> DataFrame:
+    """A log once per record, with the UTC ``day`` of its record time, in up to 16 slices a day.
+
+    Copies of a record share its slice, so one shuffle serves both to find them and to bring each day's records together.
+    """
+    days = log.withColumns({"day": utc_date(F.col("timestamp")), "slice": F.pmod("offset", F.lit(16))})
+    return distinct_records(days.repartition("day", "slice"), ["day", "slice", *RECORD_ID]).drop("slice")
+
+
 def split_by_day(log: DataFrame, path: str) -> None:
     """Write a log once per record, with a folder for each UTC day of its record times."""
-    days = distinct_records(log).withColumn("day", utc_date(F.col("timestamp")))
-    days.repartition("day", F.pmod("offset", F.lit(16))).write.partitionBy("day").parquet(path)
+    by_day(log).write.partitionBy("day").parquet(path)
 
 
 def daily_table_loads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,7 +122,7 @@ def followed_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, folder, Spec(
         "key", "key string, last struct<timestamp: timestamp, partition: int, offset: bigint, value: string>",
         lambda log: profile_records(log, dedupe=False).groupBy("key").agg(F.max(F.struct(*LOG_ORDER, "value")).alias("last")),
-        {"last": F.max("last")},
+        {"last": F.greatest},
     ))
 
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from keyline.operators.versions import VersionedTable
+from keyline.operators.versions import Spec, VersionedTable, added, newest
 from keyline.plans import balances, colours, loads, profiles, words
 from keyline.sources.logs import RECORD_SCHEMA, read_log, read_table_log
 from tests.oracle import assert_matches_sql
@@ -36,6 +36,22 @@ def test_report_matches_sql(spark, first_days):
     assert_matches_sql(loads.daily_table_loads(spark, first_days), first_days, loads.DAILY_TABLE_LOADS_SQL)
 
 
+def test_splitting_a_log_shuffles_its_records_once(spark, first_days):
+    log = read_table_log(spark, first_days, balances.TXNS)
+    days = loads.by_day(log.unionByName(log))
+    assert days._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert days.count() == log.select("partition", "offset").distinct().count()
+
+
+def test_missing_keys_and_values_are_merged_like_others(spark, scratch):
+    spec = Spec("k", "k string, n bigint, v string", lambda log: log, {"n": added, "v": newest})
+    table = VersionedTable(spark, scratch, spec)
+    table.load("1", spark.createDataFrame([(None, 1, "a"), ("x", None, "b"), ("y", 3, None)], spec.schema))
+    table.load("2", spark.createDataFrame([(None, 2, None), ("x", 5, "b"), ("z", None, None)], spec.schema))
+    assert set(table.read().collect()) == {(None, 3, None), ("x", 5, "b"), ("y", 3, None), ("z", None, None)}
+    assert table.report("2") == {"inserted": 1, "updated": 2, "deleted": 0, "total": 4}
+
+
 @pytest.mark.parametrize("name", sorted(FULL))
 def test_tables_equal_the_full_jobs_though_earlier_records_are_gone(spark, first_days, scratch, name):
     log, spec = loads.specs()[name]

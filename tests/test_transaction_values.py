@@ -20,3 +20,9 @@ GOOD = '{"name":"a","amount":5,"time":"2024-03-01T00:00:00Z"'
 def test_only_single_objects_are_accepted(spark, value, reason):
     rows = with_parsed_transaction(spark.createDataFrame([("k", value)], "key string, value string"))
     assert rows.first().reason == reason
+
+
+def test_fields_are_read_in_compiled_code(spark):
+    """Spark interprets lambda functions, which takes about twice as long."""
+    rows = with_parsed_transaction(spark.createDataFrame([("k", GOOD + "}")], "key string, value string"))
+    assert "lambda" not in rows._jdf.queryExecution().optimizedPlan().toString()
