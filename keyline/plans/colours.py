favourite_colour_history: store votes and changes before they are scanned

Symptom: A log of 8 MB with 381,520 votes led to 557 MB written and 1872 MB read in shuffles; a driver of 1.5 GB ran out of memory on a tenth of that log while it planned the query.
Evidence: Each ordered scan refers to its input many times, and the scan by colour contained the one by person each time: 511 exchanges in the plan, which Spark reused only in part.
Fix: Accepted votes and the changes they make are each stored once, so the scans read columns of small tables. The votes are removed when the changes are there.
Effect: at 1 GB of input CPU 3843 -> 303 s, shuffle 6.38 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.52 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 145 -> 134 MB; at 6 GB of input CPU 16479 -> 839 s, shuffle 37.35 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 3.00 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 4016 -> 317 s, shuffle 6.38 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.52 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 145 -> 134 MB.

@@ -18,7 +18,7 @@ from keyline.operators.tables import latest_per_key
 from keyline.plans.sqltext import distinct, utc, utf8
 from keyline.plans.sqltext import lower as sql_lower
 from keyline.sources.logs import LOG_ORDER, distinct_records, read_log, read_table_log, utf8_text
-from keyline.session import new_run_dir
+from keyline.session import StepTables, new_run_dir
 from keyline.sources.sinks import write_table
 
 VOTES = "vote_log"
@@ -115,8 +115,15 @@ def colour_counts_as_of(spark: SparkSession, tables_dir: str, cutoff: str = "202
 def favourite_colour_history(
     spark: SparkSession, tables_dir: str, bucket_ms: int | None = DEFAULT_TIME_BUCKET_MS
 ) -> DataFrame:
-    """Every successive count of a colour, decrements and zeros included."""
-    changes = signed_changes(parse_votes(spark, tables_dir), bucket_ms)
+    """Every successive count of a colour, decrements and zeros included.
+
+    Both scans read their input several times, and the second would repeat the first each time, so the
+    accepted votes and the changes they make are stored first.
+    """
+    steps = StepTables(spark, "favourite-colour-history")
+    votes = steps.write(parse_votes(spark, tables_dir), "votes")
+    changes = steps.write(signed_changes(votes, bucket_ms).drop("person"), "changes")
+    steps.remove("votes")
     out = running(
         changes,
         keys=["colour"],

@@ -70,6 +70,27 @@ def test_retract_then_add_including_zero(spark, scratch):
     assert final == {"yellow": 1, "black": 0}
 
 
+def test_history_neither_parses_nor_looks_back_again(spark, scratch):
+    """Its last scan reads stored changes, however often it refers to them."""
+    _vote_log(spark, ["Test1,yellow", "Test1,black"], f"{scratch}/vote_log.parquet")
+    plan = colours.favourite_colour_history(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert "split_part" not in plan and "lag(" not in plan.replace("lag(_kl_piece", "")
+
+
+def test_history_of_odd_votes(spark, scratch):
+    """Missing values, unknown colours and replayed records leave no trace; a person may have no name."""
+    values = ["a,white", None, ",black", "a,pink", "A,WHITE", "", ",yellow"]
+    _vote_log(spark, values, f"{scratch}/once/vote_log.parquet")
+    log = spark.read.parquet(f"{scratch}/once/vote_log.parquet")
+    log.union(log.where("offset != 3")).write.parquet(f"{scratch}/twice/vote_log.parquet")
+    want = [(1, 1, "white", 1), (3, 1, "black", 1), (5, 0, "white", 0), (5, 1, "white", 1), (7, 0, "black", 0), (7, 1, "yellow", 1)]
+    for folder in ("once", "twice"):
+        hist = colours.favourite_colour_history(spark, f"{scratch}/{folder}").orderBy("offset", "step").collect()
+        assert [(r.offset, r.step, r.colour, r["count"]) for r in hist] == want
+    log.limit(0).write.parquet(f"{scratch}/none/vote_log.parquet")
+    assert colours.favourite_colour_history(spark, f"{scratch}/none").collect() == []
+
+
 def test_rejected_vote_changes_nothing(spark, scratch):
     _vote_log(spark, ["Test1,black", "Test1,pink", "Test1 black"], f"{scratch}/vote_log.parquet")
     final = {r.colour: r["count"] for r in colours.favourite_colour(spark, scratch).collect()}
