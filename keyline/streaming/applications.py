@@ -20,7 +20,7 @@ from keyline.sources.topics import ArchiveTopic, Topic
 from keyline.streaming.balances import parsed_stream
 from keyline.streaming.colours import colour_writer, vote_stream
 from keyline.streaming.common import run, start
-from keyline.streaming.profiles import enriched_stream
+from keyline.streaming.profiles import enriching_writer, merged_stream
 from keyline.streaming.records import new_records
 from keyline.streaming.words import line_stream
 
@@ -107,7 +107,7 @@ def start_applications(
         "words": lambda: go("words", words.count_words(words.tokens(line_stream(stream("word-count-input")))), append_words, "update"),
         "colours": lambda: go("colours", vote_stream(stream("favourite-colour-input")), colour_writer(f"{checkpoint}/colours", counts=append_colours, choices=append_choices)),
         "balances": lambda: go("balances", balances.fold_balances(parsed_stream(stream("bank-transaction"), balances.accepted_transactions).select("key", "amount", "time")), append_balances, "update"),
-        "enrichment": lambda: go("enrichment", enriched_stream(stream("user-purchases"), stream("user-table")), append_enriched),
+        "enrichment": lambda: go("enrichment", merged_stream(stream("user-purchases"), stream("user-table")), enriching_writer(f"{checkpoint}/enrichment", append_enriched)),
         "rejects": lambda: go("rejects", rejected_records({name: stream(name) for name in INPUTS}), append_rejects),
     }
     return [starts[name]() for name in only]

enrich_purchases_stream_asof: join whole micro-batches instead of calling Python for every user

Symptom: Over 28,000 purchases and 14,000 profile changes, the job took 338 seconds a GB in the JVM, 1343 in Python and 25 in garbage collection.
Evidence: One stage took nearly all task time; it called a Python state function once for each of the 4,696 keys, with 9 records on average.
Fix: Each micro-batch goes through the as-of join that the batch job uses, on top of the profile versions that later purchases may still meet. A very active user is now split over tasks too. The live enrichment of live_topics shares this. Checkpoints written before this change can't be resumed.
Effect: at 1 GB of input CPU 1542 -> 580 s, shuffle 0.48 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 4.34 GB, longest task 16 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 7582 -> 1054 s, shuffle 2.77 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 25.83 GB, longest task 47 -> 7 s, peak JVM execution memory of a task 134 -> 168 MB; with hot keys, at 1 GB of input CPU 1671 -> 566 s, shuffle 0.48 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 4.33 GB, longest task 13 -> 2 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -1,7 +1,7 @@
 """What earlier micro-batches add up to, for scans that go on from batch to batch.
 
 A history needs each key's state before the batch: its count so far, say, or its last value. Every micro-batch writes
-one row per key it changed. After every ``MERGE_EVERY`` batches these rows are merged into one table, so a batch never
+rows for the keys it changed. After every ``MERGE_EVERY`` batches these rows are merged into one table, so a batch never
 reads more folders than that. A batch that is replayed after a failure replaces its own rows and builds on the same ones.
 """
 
@@ -40,5 +40,5 @@ class Carried:
         return self._read(spark, merged, range(merged, batch_id))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Keep what a batch adds: one row per key."""
+        """Keep what a batch adds: one row per key, or several that ``merge`` combines."""
         write_batch(rows, f"{self.path}/parts", batch_id)

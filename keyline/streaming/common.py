@@ -6,15 +6,12 @@ Spark's file sink (append, exactly once through its own commit log) or a
 ``foreachBatch`` writer that replaces ``batch_id=N`` folders, so a batch that
 is replayed after a failure overwrites its own output instead of adding to it.
 
-Keyed state functions (``applyInPandasWithState``) get each record once: replayed
-copies are dropped before them by record id, never by position, so a record that
-arrives late still counts.
+Jobs that keep state get each record once: replayed copies are dropped before them
+by record id, never by position, so a record that arrives late still counts.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,26 +71,3 @@ def latest_versions(spark: SparkSession, path: str, schema: str, keys: list[str]
     versions = read_versioned(spark, path, schema)
     columns = [c for c in versions.columns if c not in keys and c != BATCH_COL]
     return latest_per_key(versions, keys, [BATCH_COL], columns)
-
-
-def rows_in_order(pdfs, order: list[str], ident: list[str]) -> dict[str, np.ndarray]:
-    """A group's rows as column arrays, sorted by ``order``, replayed copies removed.
-
-    ``ident`` must be part of ``order``, so copies of one record end up adjacent.
-    Works on NumPy arrays: state functions run once per key and micro-batch, and
-    per-call pandas overhead would dominate for the many small groups.
-    """
-    chunks = list(pdfs)
-    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    cols = {c: pdf[c].to_numpy() for c in pdf.columns}
-    n = len(pdf)
-    if n > 1:
-        idx = np.lexsort([cols[c] for c in reversed(order)])
-        cols = {c: a[idx] for c, a in cols.items()}
-        dup = np.ones(n - 1, dtype=bool)
-        for c in ident:
-            dup &= cols[c][1:] == cols[c][:-1]
-        if dup.any():
-            keep = np.concatenate([[True], ~dup])
-            cols = {c: a[keep] for c, a in cols.items()}
-    return cols

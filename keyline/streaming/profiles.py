@@ -2,10 +2,10 @@
 
 - ``start_profile_table_stream``: latest profile per user in the state store;
   changed users are emitted per micro-batch, deletes as null values.
-- ``start_enrich_asof_stream``: purchases and profile changes merged into one
-  keyed state function that holds each user's current profile, so each
-  purchase is enriched with the profile in force when it arrived; a later
-  profile change never revises earlier output.
+- ``start_enrich_asof_stream``: purchases and profile changes come as one stream;
+  each micro-batch is joined like a batch log, on top of each user's current
+  profile, so each purchase is enriched with the profile in force when it
+  arrived; a later profile change never revises earlier output.
 - ``start_profile_follower``: a stored profile table that takes up new records of
   the profile log alone, one version for each micro-batch that has any.
 - ``start_enrich_lookup_stream``: purchases joined per micro-batch to the newest
@@ -15,30 +15,28 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyline.operators.versions import Spec, VersionedTable
 from keyline.plans.profiles import PROFILES, profile_records
-from keyline.plans.purchases import PURCHASES, purchase_records, table_join
+from keyline.plans.purchases import PURCHASES, asof_join, purchase_records, table_join
 from keyline.session import new_run_dir
 from keyline.sources.logs import LOG_ORDER, archive_glob, read_log_stream
 from keyline.sources.sinks import write_batch
+from keyline.streaming.carry import Carried
 from keyline.streaming.common import (
     latest_versions,
     read_versioned,
-    rows_in_order,
     run,
     start,
     versioned_writer,
 )
 
 ENRICHED_SCHEMA = "key string, partition int, offset bigint, matched boolean, text string"
-_ENRICH_STATE = "ts array<bigint>, partition array<int>, offset array<bigint>, value array<string>"
-_MERGED_ORDER = ["ts", "side", "partition", "offset"]
+_VERSION = "struct<timestamp: timestamp, partition: int, offset: bigint, value: string>"
 
 
 def start_profile_table_stream(source: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
@@ -53,35 +51,10 @@ def read_profile_table(spark: SparkSession, output_path: str) -> DataFrame:
     return latest_versions(spark, output_path, "key string, value string", ["key"])
 
 
-def _enrich(key, pdfs, state):
-    """Purchases of one user with the profile in force at each one's position.
-
-    The state keeps the versions that later purchases may still need: the one in force at the newest purchase and all
-    after it. So the profile log may run ahead of the purchases by any number of micro-batches.
-    """
-    names = ["ts", "partition", "offset", "value"]
-    chunks = [pdf[[*names, "side"]] for pdf in pdfs]
-    if state.exists:
-        chunks.append(pd.DataFrame(dict(zip(names, map(list, state.get)))).assign(side=0))
-    rows = rows_in_order(chunks, _MERGED_ORDER, ["side", "partition", "offset"])
-    n = len(rows["ts"])
-    if n:
-        is_profile = rows["side"] == 0
-        last_profile_row = np.maximum.accumulate(np.where(is_profile, np.arange(n), -1))
-        values = rows["value"].astype(object)
-        in_force = np.where(last_profile_row >= 0, values[np.maximum(last_profile_row, 0)], None)
-        buys = ~is_profile
-        oldest = max(0, int(last_profile_row[np.flatnonzero(buys)[-1]])) if buys.any() else 0
-        versions = np.flatnonzero(is_profile[oldest:]) + oldest
-        if len(versions):
-            state.update(tuple(rows[c][versions].tolist() for c in names))
-        if buys.any():
-            seen = in_force[buys]
-            matched = np.array([v is not None for v in seen], dtype=bool)
-            text = [f"Purchase={p},UserInfo=[{v}]" if m else f"Purchase={p},UserInfo=null"
-                    for p, v, m in zip(values[buys], seen, matched)]
-            yield pd.DataFrame({"key": key[0], "partition": rows["partition"][buys].astype("int32"),
-                                "offset": rows["offset"][buys], "matched": matched, "text": text})
+def _needed(versions: Column, bought: Column) -> Column:
+    """What later purchases of a user may meet: the version in force at the newest purchase so far, and all after it."""
+    in_force = F.array_max(F.filter(versions, lambda v: v["timestamp"] <= bought))
+    return F.when(in_force.isNull(), versions).otherwise(F.filter(versions, lambda v: v >= in_force))
 
 
 def _two_outputs(output_path: str):
@@ -96,25 +69,47 @@ def _two_outputs(output_path: str):
     return write
 
 
-def enriched_stream(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Live purchases with the text that the live profile changelog gives them, one row for each.
+def merged_stream(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Live purchases, each once, and the live profile changelog in one stream, told apart by ``is_purchase``."""
+    columns = ["key", "value", *LOG_ORDER]
+    pur = purchase_records(purchases).select(*columns, F.lit(True).alias("is_purchase"))
+    return pur.unionByName(profile_records(profiles, dedupe=False).select(*columns, F.lit(False).alias("is_purchase")))
+
+
+def enriching_writer(checkpoint: str, write: Callable[[DataFrame, int], None]):
+    """Hands on each micro-batch's purchases with the text that the profile in force gives them, one row for each.
 
-    Both come in log order, the profiles never behind the purchases; how either is cut into micro-batches is free.
+    Purchases and profiles come in log order, the profiles never behind the purchases; how either is cut into
+    micro-batches is free, so the profile log may run ahead by any number of them.
     """
-    pur = purchase_records(purchases).select(
-        "key", F.col("value"), F.unix_micros("timestamp").alias("ts"), F.lit(1).alias("side"), "partition", "offset")
-    pro = profile_records(profiles, dedupe=False).select(
-        "key", F.col("value"), F.unix_micros("timestamp").alias("ts"), F.lit(0).alias("side"), "partition", "offset")
-    return pur.unionByName(pro).groupBy("key").applyInPandasWithState(
-        _enrich, ENRICHED_SCHEMA, _ENRICH_STATE, "append", GroupStateTimeout.NoTimeout
+    known = Carried(
+        f"{checkpoint}/profiles", f"key string, versions array<{_VERSION}>, bought timestamp", ["key"],
+        # In this order, as the versions are picked by the times before they are merged.
+        lambda: {"versions": _needed(F.array_distinct(F.flatten(F.collect_list("versions"))), F.max("bought")), "bought": F.max("bought")},
     )
 
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        new = batch.where("NOT is_purchase").drop("is_purchase")
+        changes = known.before(batch.sparkSession, batch_id).select("key", F.inline("versions")).unionByName(new).persist()
+        try:
+            write(asof_join(batch.where("is_purchase"), changes).drop("profile"), batch_id)
+            bought = batch.where("is_purchase").groupBy("key").agg(F.max("timestamp").alias("bought"))
+            versions = new.select("key", F.array(F.struct(*LOG_ORDER, "value")).alias("versions"))
+            known.write(versions.unionByName(bought, allowMissingColumns=True), batch_id)
+        finally:
+            changes.unpersist()
+            batch.unpersist()
+
+    return enrich
+
 
 def start_enrich_asof_stream(
     purchases: DataFrame, profiles: DataFrame, output_path: str, checkpoint: str, available_now: bool = True
 ):
-    """Enrich live purchases from the live profile changelog; see :func:`enriched_stream`."""
-    return start(enriched_stream(purchases, profiles), checkpoint, batch_writer=_two_outputs(output_path), available_now=available_now)
+    """Enrich live purchases from the live profile changelog; see :func:`enriching_writer`."""
+    writer = enriching_writer(checkpoint, _two_outputs(output_path))
+    return start(merged_stream(purchases, profiles), checkpoint, batch_writer=writer, available_now=available_now)
 
 
 def followed_table(spark: SparkSession, folder: str) -> VersionedTable:

@@ -115,6 +115,13 @@ def test_enrichment_streams(spark, sf001, scratch):
     assert_matches_sql(sprof.read_enriched(spark, f"{out}/lookup"), sf001, purchases.ENRICH_PURCHASES_LOOKUP_SQL)
 
 
+def test_enrichment_runs_on_the_jvm(spark, sf001):
+    """No user costs a call of Python."""
+    logs = [read_log_stream(spark, f"{sf001}/{log}.parque[t]") for log in ("purchase_log", "profile_log")]
+    plan = sprof.merged_stream(*logs)._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in plan and "InPandas" not in plan
+
+
 def test_profiles_may_run_ahead_of_purchases(spark, sf001, scratch):
     """The profile log comes whole, the purchases in five parts, so profiles are known long before most purchases."""
     src = os.path.join(scratch, "src")

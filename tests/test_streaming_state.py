@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from keyline.sources.logs import RECORD_SCHEMA, read_log_stream
 from keyline.streaming import carry
 from keyline.streaming.common import read_versioned, run, start, versioned_writer
+from keyline.streaming.profiles import ENRICHED_SCHEMA, enriching_writer
 from keyline.streaming.records import new_records
 from tests.streamkit import publish
 
@@ -62,3 +63,30 @@ def test_carried_totals_survive_replays(spark, scratch, monkeypatch, merge_every
         before = {r.word: r.n for r in kept.before(spark, batch).collect()}
         assert before == ({"all": batch} | {f"w{i}": 1 for i in range(batch)} if batch else {})
         kept.write(spark.createDataFrame([("all", 1), (f"w{batch}", 1)], "word string, n bigint"), batch)
+
+
+@pytest.mark.parametrize("merge_every", [1, 50])
+def test_purchases_meet_profiles_of_earlier_batches(spark, scratch, monkeypatch, merge_every):
+    """Made-up users: profiles come long before the purchases, twice, or are deleted; versions that no purchase can meet go."""
+    monkeypatch.setattr(carry, "MERGE_EVERY", merge_every)
+    batches = [
+        [("ann", "p1", 1, False), ("ann", "p2", 3, False), ("ann", "p2", 3, False), ("ann", "p3", 9, False), ("bo", "b1", 2, False)],
+        [("ann", "pear", 2, True), ("bo", "fig", 2, True), ("cy", "nut", 2, True), ("bo", None, 5, False)],
+        [("ann", "plum", 4, True), ("bo", "kiwi", 4, True), ("bo", "date", 6, True), ("cy", "c1", 7, False)],
+        [("ann", "lime", 9, True), ("bo", "", 9, True), ("cy", "", 9, True)],
+        [("ann", "p4", 12, False)],
+    ]
+    enrich = enriching_writer(f"{scratch}/ckpt", versioned_writer(f"{scratch}/out"))
+    for i in (0, 1, 1, 2, 3, 3, 4):  # two of them run again after a failure
+        rows = [(k, v, datetime.datetime(2024, 3, at), 0, at, buys) for k, v, at, buys in batches[i]]
+        enrich(spark.createDataFrame(rows, "key string, value string, timestamp timestamp, partition int, offset bigint, is_purchase boolean"), i)
+    found = read_versioned(spark, f"{scratch}/out", ENRICHED_SCHEMA).orderBy("key", "offset")
+    assert [(r.key, r.text, r.matched) for r in found.collect()] == [
+        ("ann", "Purchase=pear,UserInfo=[p1]", True), ("ann", "Purchase=plum,UserInfo=[p2]", True), ("ann", "Purchase=lime,UserInfo=[p3]", True),
+        ("bo", "Purchase=fig,UserInfo=[b1]", True), ("bo", "Purchase=kiwi,UserInfo=[b1]", True), ("bo", "Purchase=date,UserInfo=null", False),
+        ("bo", "Purchase=,UserInfo=null", False), ("cy", "Purchase=nut,UserInfo=null", False), ("cy", "Purchase=,UserInfo=[c1]", True),
+    ]
+    if merge_every == 1:
+        enrich(spark.createDataFrame([], "key string, value string, timestamp timestamp, partition int, offset bigint, is_purchase boolean"), 5)
+        kept = spark.read.parquet(f"{scratch}/ckpt/profiles/merged/batch_id=5").select("key", F.inline("versions"))
+        assert sorted((r.key, r.value or "deleted") for r in kept.collect()) == [("ann", "p3"), ("ann", "p4"), ("bo", "deleted"), ("cy", "c1")]
