@@ -3,11 +3,14 @@
 Word counts, colour counts, account balances and enriched purchases each run as a query of their own, with their own
 checkpoint, and resume from it after a stop. Every update is appended to an output topic. Four of these are tables, in
 which a key's last record stands; the two enriched ones hold a record for every purchase. Records that no application can
-use go to a topic of rejects, with the reason.
+use go to a topic of rejects, with the reason: votes and transactions from the applications that parse them, so that each is
+read and parsed once, and records without a key or value from a small query of their own.
 """
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +20,7 @@ from keyline.plans import balances, colours, profiles, purchases, words
 from keyline.session import new_run_dir
 from keyline.sources.logs import archive_glob
 from keyline.sources.topics import ArchiveTopic, Topic
-from keyline.streaming.balances import parsed_stream
+from keyline.streaming.balances import balance_writer, parsed_stream
 from keyline.streaming.colours import colour_writer, vote_stream
 from keyline.streaming.common import run, start
 from keyline.streaming.profiles import enriching_writer, merged_stream
@@ -44,24 +47,31 @@ def records(rows: DataFrame, key: str, value: Column, timestamp: Column | None =
     )
 
 
-def rejected_records(streams: dict[str, DataFrame]) -> DataFrame:
-    """Every record of the input topics that cannot be used: topic, partition, offset, key, value, reason."""
-    lacking = F.when(F.col("key").isNull(), "null_key")
-    reasons = {
-        "word-count-input": F.when(F.col("value").isNull(), "null_value"),
-        "user-table": lacking,
-        "user-purchases": lacking.when(F.col("value").isNull(), "null_value"),
-    }
-    found = [streams[topic].select(F.lit(topic).alias("topic"), "partition", "offset", "key", "value", reason.alias("reason")) for topic, reason in reasons.items()]
-    for topic, parsed in (
-        ("favourite-colour-input", colours.vote_records(streams["favourite-colour-input"], dedupe=False).withColumn("key", F.lit(None))),
-        ("bank-transaction", balances.transaction_records(streams["bank-transaction"], dedupe=False)),
-    ):
-        found.append(parsed.select(F.lit(topic).alias("topic"), "partition", "offset", F.col("key").cast("binary"), F.col("value").cast("binary"), "reason"))
-    rows = found[0]
-    for more in found[1:]:
-        rows = rows.unionByName(more)
-    return new_records(rows.where("reason IS NOT NULL"), within=("topic", "partition"))
+def rejected(topic: str, rows: DataFrame, reason: Column, key: str | None = "key") -> DataFrame:
+    """The records of an input topic that have a ``reason`` not to be used: topic, partition, offset, key, value, reason."""
+    found = rows.select(
+        F.lit(topic).alias("topic"), "partition", "offset", (F.col(key) if key else F.lit(None)).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"), reason.alias("reason"),
+    )
+    return found.where("reason IS NOT NULL")
+
+
+def incomplete_records(streams: dict[str, DataFrame]) -> DataFrame:
+    """The lines, profiles and purchases that lack a key or value they need, each once."""
+    no_key, no_value = F.when(F.col("key").isNull(), "null_key"), F.col("value").isNull()
+    reasons = {"word-count-input": F.when(no_value, "null_value"), "user-table": no_key, "user-purchases": no_key.when(no_value, "null_value")}
+    rows = reduce(DataFrame.unionByName, (rejected(topic, streams[topic], reason) for topic, reason in reasons.items()))
+    return new_records(rows, within=("topic", "partition"))
+
+
+def with_reason(parsed: DataFrame) -> DataFrame:
+    """Parsed records, usable or not; only those that can't be used need their text."""
+    return parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
+def timed_with_reason(parsed: DataFrame) -> DataFrame:
+    """The same for transactions. Pandas would round all times to floats if an unusable record had none."""
+    return with_reason(parsed).withColumn("time", F.coalesce("time", balances.epoch()))
 
 
 def start_applications(
@@ -69,7 +79,8 @@ def start_applications(
 ) -> list[StreamingQuery]:
     """Start the live applications (or ``only`` some of them) between the named ``topics``.
 
-    Logs should arrive in log order, and profiles no later than the purchases that they belong to.
+    Logs should arrive in log order, and profiles no later than the purchases that they belong to. ``rejects`` keeps the
+    incomplete lines, profiles and purchases; ``colours`` and ``balances`` always keep the votes and transactions they can't use.
     """
 
     def stream(name: str) -> DataFrame:
@@ -99,16 +110,24 @@ def start_applications(
         finally:
             rows.unpersist()
 
-    def append_rejects(rows: DataFrame, batch: int) -> None:
+    def append_rejects(application: str, rows: DataFrame, batch: int) -> None:
         value = F.to_json(F.struct("topic", "reason", F.base64("value").alias("value")))
-        topics[REJECTS].append(records(rows, "key", value, has_source=True), batch)
+        # Several applications append to this topic, so each has batch numbers of its own there.
+        number = batch * len(APPLICATIONS) + APPLICATIONS.index(application)
+        topics[REJECTS].append(records(rows, "key", value, has_source=True), number)
+
+    def reject_votes(votes: DataFrame, batch: int) -> None:
+        append_rejects("colours", rejected("favourite-colour-input", votes, F.col("reason"), key=None), batch)
+
+    def reject_transactions(found: DataFrame, batch: int) -> None:
+        append_rejects("balances", rejected("bank-transaction", found, F.col("reason")), batch)
 
     starts = {
         "words": lambda: go("words", words.count_words(words.tokens(line_stream(stream("word-count-input")))), append_words, "update"),
-        "colours": lambda: go("colours", vote_stream(stream("favourite-colour-input")), colour_writer(f"{checkpoint}/colours", counts=append_colours, choices=append_choices)),
-        "balances": lambda: go("balances", balances.fold_balances(parsed_stream(stream("bank-transaction"), balances.accepted_transactions).select("key", "amount", "time")), append_balances, "update"),
+        "colours": lambda: go("colours", vote_stream(stream("favourite-colour-input"), with_reason), colour_writer(f"{checkpoint}/colours", counts=append_colours, choices=append_choices, rejects=reject_votes)),
+        "balances": lambda: go("balances", parsed_stream(stream("bank-transaction"), timed_with_reason), balance_writer(f"{checkpoint}/balances", append_balances, reject_transactions)),
         "enrichment": lambda: go("enrichment", merged_stream(stream("user-purchases"), stream("user-table")), enriching_writer(f"{checkpoint}/enrichment", append_enriched)),
-        "rejects": lambda: go("rejects", rejected_records({name: stream(name) for name in INPUTS}), append_rejects),
+        "rejects": lambda: go("rejects", incomplete_records({name: stream(name) for name in ("word-count-input", "user-table", "user-purchases")}), partial(append_rejects, "rejects")),
     }
     return [starts[name]() for name in only]
 

@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,27 @@ def start_bank_balance_stream(source: DataFrame, output_path: str, checkpoint: s
     return [q1, q2]
 
 
+def balance_writer(checkpoint: str, balances: Callable[[DataFrame, int], None], rejects: Callable[[DataFrame, int], None]):
+    """Hands on, for each micro-batch of parsed transactions, its accounts' new balances and the records it can't use."""
+    known = Carried(
+        f"{checkpoint}/totals", "key string, count bigint, balance bigint, time timestamp", ["key"],
+        lambda: {"count": F.sum("count"), "balance": F.sum("balance"), "time": F.max("time")},
+    )
+
+    def write(parsed: DataFrame, batch_id: int) -> None:
+        parsed.persist()
+        added = fold_balances(accepted_transactions(parsed)).persist()
+        try:
+            known.write(added, batch_id)
+            balances(known.before(parsed.sparkSession, batch_id + 1).join(added.select("key"), "key", "left_semi"), batch_id)
+            rejects(rejected_transactions(parsed), batch_id)
+        finally:
+            added.unpersist()
+            parsed.unpersist()
+
+    return write
+
+
 def read_balances(spark: SparkSession, output_path: str) -> DataFrame:
     """Latest emitted balance per account."""
     latest = latest_versions(spark, f"{output_path}/balances", BALANCE_SCHEMA, ["key"])

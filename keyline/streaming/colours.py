@@ -29,22 +29,28 @@ CHOICE_LOG_SCHEMA = "key binary, value binary, partition int, offset bigint, tim
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def vote_stream(source: DataFrame) -> DataFrame:
-    """The accepted votes of a live log, each once."""
-    return new_records(accepted_votes(vote_records(source, dedupe=False)))
+def vote_stream(source: DataFrame, choose=accepted_votes) -> DataFrame:
+    """What ``choose`` takes from the parsed votes of a live log (default: the accepted ones), each once."""
+    return new_records(choose(vote_records(source, dedupe=False)))
 
 
-def colour_writer(checkpoint: str, counts: BatchWriter | None = None, history: BatchWriter | None = None, choices: BatchWriter | None = None):
-    """Hands on, for each micro-batch of votes, the colours' new counts, every count on the way there, or the votes."""
+def colour_writer(
+    checkpoint: str, counts: BatchWriter | None = None, history: BatchWriter | None = None, choices: BatchWriter | None = None, rejects: BatchWriter | None = None
+):
+    """Hands on, for each micro-batch of votes, the colours' new counts, every count on the way there, or the votes.
+
+    With ``rejects``, the votes come with their ``reason``, and those that have one are handed on there.
+    """
     # By batch, not by time: a vote that arrives late has replaced the person's colour in the counts.
     people = Carried(f"{checkpoint}/people", "person string, stood string, batch bigint", ["person"],
                      lambda: {"stood": F.max_by("stood", "batch"), "batch": F.max("batch")})
     totals = Carried(f"{checkpoint}/totals", "colour string, before bigint", ["colour"], lambda: {"before": F.sum("before")})
 
-    def write(votes: DataFrame, batch_id: int) -> None:
-        spark = votes.sparkSession
-        votes.persist()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
         try:
+            votes = accepted_votes(batch) if rejects else batch
             changes = signed_changes(votes, earlier=people.before(spark, batch_id).select("person", "stood"))
             added = changes.groupBy("colour").agg(F.sum("delta").alias("before"))
             if history:
@@ -60,8 +66,10 @@ def colour_writer(checkpoint: str, counts: BatchWriter | None = None, history: B
                 counts(changed.withColumnRenamed("before", "count"), batch_id)
             if choices:
                 choices(votes, batch_id)
+            if rejects:
+                rejects(batch.where("reason IS NOT NULL"), batch_id)
         finally:
-            votes.unpersist()
+            batch.unpersist()
 
     return write
 

@@ -12,6 +12,7 @@ from keyline.sources.logs import RECORD_SCHEMA
 from keyline.sources.topics import ArchiveTopic
 from keyline.streaming import applications
 from keyline.streaming.colours import favourite_colour_choices_stream
+from keyline.streaming.common import run
 from tests.oracle import assert_matches_sql, rows_of_sql
 from tests.streamkit import publish, split_logs_by_time
 
@@ -63,3 +64,46 @@ def test_archives_may_be_folders_of_several_files(spark, scratch):
         "word-count-output": 2, "intermediate-favourite-colour": 1, "favourite-colour-output": 2, "bank-transactions-output": 1,
         "user-purchased-enriched-left-join": 2, "user-purchased-enriched-inner-join": 2,
     }
+
+
+class CountedTopic(ArchiveTopic):
+    """An archive that notes how often it is read as a stream."""
+
+    opened: list[str] = []
+
+    def stream(self, spark):
+        self.opened.append(self.folder)
+        return super().stream(spark)
+
+
+def test_votes_and_transactions_are_read_once(spark, scratch):
+    """Made-up records: unusable ones are kept with their reason by the application that parses them, copies once.
+
+    The far time stands next to records without one, and must stay exact to the millisecond.
+    """
+    far = "9999-12-31T23:59:59.999Z"
+    values = {
+        "line_log": [b"one", None], "vote_log": [b"ann,white", b"ann,pink", b"ann", None], "profile_log": [b"Ann"], "purchase_log": [b"a pear", None],
+        "txn_log": [b'{"name":"k","amount":9007199254740993,"time":"%s"}' % far.encode(), b"{", None, b'{"name":"k","amount":1,"time":"never"}'],
+    }
+    for log, found in values.items():
+        rows = [(b"k", value, log, 0, i, datetime(2024, 3, 1 + i), 0) for i, value in enumerate(found)]
+        spark.createDataFrame([*rows, *rows], RECORD_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{log}")
+    nameless = [(None, b"Bo", "profile_log", 0, 9, datetime(2024, 3, 9), 0)]
+    spark.createDataFrame(nameless, RECORD_SCHEMA).write.mode("append").parquet(f"{scratch}/in/profile_log")
+    CountedTopic.opened.clear()
+    inputs = {name: CountedTopic(f"{scratch}/in/{log}") for name, log in applications.INPUTS.items()}
+    topics = applications.archive_topics(inputs, f"{scratch}/out")
+    for query in applications.start_applications(spark, topics, f"{scratch}/ckpt"):
+        run(query)
+    read = [os.path.basename(folder) for folder in CountedTopic.opened]
+    assert read.count("vote_log") == read.count("txn_log") == 1
+
+    rejects = [json.loads(bytes(r.value)) | {"offset": r.source_offset} for r in topics[applications.REJECTS].appended(spark).collect()]
+    assert sorted((r["topic"], r["offset"], r["reason"]) for r in rejects) == [
+        ("bank-transaction", 1, "malformed_json"), ("bank-transaction", 2, "null_value"), ("bank-transaction", 3, "bad_time"),
+        ("favourite-colour-input", 1, "bad_colour"), ("favourite-colour-input", 2, "no_comma"), ("favourite-colour-input", 3, "null_value"),
+        ("user-purchases", 1, "null_value"), ("user-table", 9, "null_key"), ("word-count-input", 1, "null_value"),
+    ]
+    balance = topics["bank-transactions-output"].standing(spark).first()
+    assert json.loads(bytes(balance.value)) == {"count": 1, "balance": 9007199254740993, "time": far}
